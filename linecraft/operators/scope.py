@@ -5,34 +5,18 @@ from __future__ import annotations
 import datetime as dt
 import re
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linecraft.functions.sequence import number_rows
 from linecraft.sports import BOOKMAKERS, SportSpec
 
 
-def dense_sequence(df: DataFrame, order: list[Column], name: str = "seq") -> DataFrame:
-    """Number rows 1..n in a total order without moving them into one task.
-
-    Rows are range-partitioned and sorted on the order columns; each
-    partition numbers its rows locally and adds the row count of all earlier
-    partitions (a table of one row per partition).
-    """
-    parted = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    local = parted.withColumn("_part", F.spark_partition_id()).withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
-    counts = local.groupBy("_part").agg(F.count("*").alias("_n"))
-    offsets = counts.select("_part", (F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")).alias("_offset"))
-    return (local.join(F.broadcast(offsets), "_part")
-            .withColumn(name, (F.col("_offset") + F.col("_local")).cast("int"))
-            .drop("_part", "_local", "_offset"))
-
-
 def upcoming_games(games: DataFrame, sport_key: str, as_of: dt.datetime) -> DataFrame:
     """One sport's games from midnight (UTC) of ``as_of`` onward, numbered in start order."""
     day_start = F.date_trunc("day", F.lit(as_of).cast("timestamp"))
     chosen = games.where((F.col("sport") == sport_key) & (F.col("commence_time") >= day_start))
-    seq = dense_sequence(chosen, [F.col("commence_time"), F.col("game_id")])
+    seq = number_rows(chosen, [], [F.col("commence_time"), F.col("game_id")])
     return seq.select("seq", "game_id", "commence_time", "home_team", "away_team")
 
 
