@@ -1,11 +1,11 @@
-"""Gap-free numbering of rows in a total order, without one task per group.
+"""Running totals and gap-free numbering without one task per group.
 
-``row_number()`` over a window needs every row of a group in one task. For
-groups that can grow with the data (all scored props of a day, all games
-after a date) rows are instead range-partitioned on (group, order) and
-sorted; each partition numbers its rows locally, and a small table of row
-counts per (partition, group) supplies the offset of every earlier
-partition holding the same group.
+A window over a whole group needs every row of the group in one task. For
+groups that grow with the data (all scored props of a day, all games after a
+date, all values of a column) rows are instead range-partitioned on
+(group, order) and sorted; each partition accumulates locally, and a small
+table of totals per (partition, group) supplies the offset contributed by
+every earlier partition holding the same group.
 """
 
 from __future__ import annotations
@@ -14,16 +14,25 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def number_rows(df: DataFrame, group: list[str], order: list[Column], name: str = "seq") -> DataFrame:
-    """Adds ``name`` = 1..n per group following ``order`` (which must be total)."""
+def running_total(df: DataFrame, group: list[str], order: list[Column], weight: Column, name: str) -> DataFrame:
+    """Adds ``name`` = sum of ``weight`` over rows up to and including this one, per group."""
     keys = [F.col(g) for g in group] + list(order)
     parted = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
     part_group = ["_part", *group]
-    local = parted.withColumn("_part", F.spark_partition_id()).withColumn(
-        "_local", F.row_number().over(Window.partitionBy(*part_group).orderBy(*order)))
-    counts = local.groupBy(*part_group).agg(F.count("*").alias("_n"))
+    frame = Window.partitionBy(*part_group).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = (parted.withColumn("_part", F.spark_partition_id()).withColumn("_w", weight)
+             .withColumn("_local", F.sum("_w").over(frame)))
+    totals = local.groupBy(*part_group).agg(F.sum("_w").alias("_n"))
     w = Window.partitionBy(*group).orderBy("_part") if group else Window.orderBy("_part")
-    offsets = counts.select(*part_group, (F.sum("_n").over(w) - F.col("_n")).alias("_offset"))
-    joined = local.join(F.broadcast(offsets), part_group) if not group else local.join(offsets, part_group)
-    return (joined.withColumn(name, (F.col("_offset") + F.col("_local")).cast("int"))
-            .drop("_part", "_local", "_offset"))
+    offsets = totals.select(*part_group, (F.sum("_n").over(w) - F.col("_n")).alias("_offset"))
+    # without groups the offsets table has one row per partition, a known bound;
+    # with groups its size follows the number of groups, so the planner decides
+    side = F.broadcast(offsets) if not group else offsets
+    return (local.join(side, part_group)
+            .withColumn(name, F.col("_offset") + F.col("_local"))
+            .drop("_part", "_local", "_offset", "_w"))
+
+
+def number_rows(df: DataFrame, group: list[str], order: list[Column], name: str = "seq") -> DataFrame:
+    """Adds ``name`` = 1..n per group following ``order`` (which must be total)."""
+    return running_total(df, group, order, F.lit(1), name).withColumn(name, F.col(name).cast("int"))

@@ -65,9 +65,12 @@ def integrity_audit(tables: Tables) -> DataFrame:
             F.lit(f"unique({', '.join(key)})").alias("check_name"), F.lit(table).alias("table_name"),
             F.col("violations").cast("bigint").alias("violations")))
     for table, cols in REQUIRED:
-        t = tables.__getattr__(table)
-        for c in cols:
-            checks.append(_check(t.where(F.col(c).isNull()), f"not_null({c})", table))
+        # one scan per table counts the nulls of every required column
+        counts = tables.__getattr__(table).agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols])
+        stacked = counts.select(F.explode(F.array(*[
+            F.struct(F.lit(f"not_null({c})").alias("check_name"), F.col(c).alias("violations")) for c in cols]))
+            .alias("r")).select("r.check_name", F.lit(table).alias("table_name"), F.col("r.violations").cast("bigint").alias("violations"))
+        checks.append(stacked)
     for child, ccol, parent, pcol in FOREIGN_KEYS:
         c = tables.__getattr__(child).select(F.col(ccol).alias("_k")).where(F.col("_k").isNotNull())
         p = tables.__getattr__(parent).select(F.col(pcol).alias("_k")).distinct()

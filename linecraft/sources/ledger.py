@@ -68,20 +68,26 @@ def union_layouts(*frames: DataFrame) -> DataFrame:
     return out
 
 
-def replace_day(ledger: DataFrame, new_picks: DataFrame, sport: str, game_date: dt.date) -> DataFrame:
-    """The ledger with one (sport, date) replaced by new picks.
+def day_rows(new_picks: DataFrame, sport: str, game_date: dt.date) -> DataFrame:
+    """New picks of one (sport, date) in the ledger layout: outcome ``Over``, unsettled."""
+    return upgrade_ledger(new_picks.withColumn("sport", F.lit(sport))
+                          .withColumn("game_date", F.lit(game_date).cast("date"))
+                          .withColumn("outcome", F.lit("Over"))
+                          .withColumn("actual_result", F.lit(None).cast("boolean"))
+                          .withColumn("actual_stat_value", F.lit(None).cast("decimal(10,2)"))
+                          .withColumn("settled_at", F.lit(None).cast("timestamp")))
 
-    New picks are ranked 1..n by the caller; they enter unsettled with outcome
-    ``Over`` and probabilities as (6,4) decimals.
-    """
+
+def replace_day(ledger: DataFrame, new_picks: DataFrame, sport: str, game_date: dt.date) -> DataFrame:
+    """The whole ledger with one (sport, date) replaced by new picks (ranked 1..n by the caller)."""
     day = (F.col("sport") == sport) & (F.col("game_date") == F.lit(game_date).cast("date"))
     keep = ledger.where(~day | F.col("sport").isNull() | F.col("game_date").isNull())
-    fresh = upgrade_ledger(new_picks.withColumn("sport", F.lit(sport)).withColumn(
-        "game_date", F.lit(game_date).cast("date")).withColumn("outcome", F.lit("Over"))
-        .withColumn("actual_result", F.lit(None).cast("boolean"))
-        .withColumn("actual_stat_value", F.lit(None).cast("decimal(10,2)"))
-        .withColumn("settled_at", F.lit(None).cast("timestamp")))
-    return upgrade_ledger(keep).unionByName(fresh)
+    return upgrade_ledger(keep).unionByName(day_rows(new_picks, sport, game_date))
+
+
+def publish_day(new_picks: DataFrame, sport: str, game_date: dt.date, path: str) -> None:
+    """Replaces only the (sport, date) partition of a stored ledger; rescoring clears its settlement."""
+    write_partitions(day_rows(new_picks, sport, game_date), path)
 
 
 def write_partitions(rows: DataFrame, path: str) -> None:
