@@ -307,3 +307,44 @@ def backtest(spark: SparkSession, tables_dir: str, dates: list) -> DataFrame:
 
 def top10_hit_rate_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return backtest(spark, tables_dir, backtest_dates(spark, tables_dir))
+
+
+def _features_sql() -> str:
+    from linecraft.plans.features import ALL_FEATURES_SQL
+    return ALL_FEATURES_SQL
+
+
+FEATURE_BACKFILL_SQL = _features_sql()
+
+_LABELLED_SQL = f"(SELECT * FROM ({_features_sql()}) WHERE actual_result IS NOT NULL)"
+
+FEATURES_READ_LABELED_SQL = f"""
+SELECT player_id, game_date, prop_type, bookmaker, line, implied_prob_over, line_movement, rolling_avg_5g,
+       rolling_avg_10g, rolling_avg_20g, rolling_std_10g, is_home, rest_days, actual_result
+FROM {_LABELLED_SQL}
+"""
+
+IMPUTE_FEATURES_SQL = f"""
+WITH l AS {_LABELLED_SQL},
+m AS (SELECT median(line_movement) AS lm, median(rolling_avg_5g) AS a5, median(rolling_avg_10g) AS a10,
+             median(rolling_avg_20g) AS a20, median(rolling_std_10g) AS s10,
+             median(CAST(rest_days AS DOUBLE)) AS rd FROM l)
+SELECT player_id, game_date, prop_type, bookmaker, implied_prob_over, coalesce(line_movement, m.lm) AS line_movement,
+       coalesce(rolling_avg_5g, m.a5) AS rolling_avg_5g, coalesce(rolling_avg_10g, m.a10) AS rolling_avg_10g,
+       coalesce(rolling_avg_20g, m.a20) AS rolling_avg_20g, coalesce(rolling_std_10g, m.s10) AS rolling_std_10g,
+       CASE WHEN is_home IS NULL THEN 0.5 WHEN is_home THEN 1.0 ELSE 0.0 END AS is_home,
+       coalesce(CAST(rest_days AS DOUBLE), m.rd) AS rest_days, actual_result
+FROM l, m
+"""
+
+TIME_SPLIT_SQL = f"""
+WITH l AS {_LABELLED_SQL},
+c AS (SELECT prop_type, CAST(max(game_date) - INTERVAL 2 DAY AS DATE) AS cutoff FROM l GROUP BY prop_type),
+s AS (SELECT c.prop_type, c.cutoff, count(*) FILTER (WHERE l.game_date <= c.cutoff) AS train_rows,
+             count(*) FILTER (WHERE l.game_date > c.cutoff) AS val_rows
+      FROM l JOIN c ON c.prop_type = l.prop_type GROUP BY c.prop_type, c.cutoff)
+SELECT prop_type, cutoff, train_rows, val_rows,
+       CASE WHEN train_rows + val_rows >= 50 AND train_rows > 0 AND val_rows > 0 THEN 'ok' ELSE 'insufficient' END
+         AS status
+FROM s
+"""
