@@ -58,10 +58,51 @@ def lcs_length(a: str, b: str) -> Column:
     """)
 
 
-def similarity(a: str, b: str) -> Column:
-    """``200 * LCS / (len a + len b)``; 0 when both are empty."""
+# Longest key handled by the one-word bit-parallel LCS (the sum of two 62-bit values fits in a bigint).
+BIT_PARALLEL_MAX = 62
+
+
+def char_masks(b: str) -> Column:
+    """Map from each character of ``b`` to the bitmask of its positions (for bit-parallel LCS)."""
+    return F.expr(f"""
+      map_from_arrays(
+        array_distinct(split({b}, '')),
+        transform(array_distinct(split({b}, '')),
+          c -> aggregate(sequence(0, length({b}) - 1), CAST(0 AS BIGINT),
+                 (m, j) -> IF(substring({b}, j + 1, 1) = c, m | shiftleft(CAST(1 AS BIGINT), j), m))))
+    """)
+
+
+def lcs_bit_parallel(a: str, b: str, masks: str) -> Column:
+    """LCS length with one machine word per row of the dynamic program.
+
+    For each character of ``a``: ``U = V & M[c]; V = (V + U) | (V - U)``,
+    starting from all ones over ``len(b)`` bits; the LCS length is the number
+    of zero bits left (Hyyro, 2004). ``masks`` is ``char_masks(b)``; ``b``
+    must be at most 62 characters long.
+    """
+    return F.expr(f"""
+      length({b}) - bit_count(
+        aggregate(split({a}, ''), shiftleft(CAST(1 AS BIGINT), length({b})) - 1,
+          (v, c) -> (((v + (v & coalesce({masks}[c], CAST(0 AS BIGINT))))
+                      | (v - (v & coalesce({masks}[c], CAST(0 AS BIGINT)))))
+                     & (shiftleft(CAST(1 AS BIGINT), length({b})) - 1))))
+    """)
+
+
+def similarity(a: str, b: str, masks: str | None = None) -> Column:
+    """``200 * LCS / (len a + len b)``; 0 when both are empty.
+
+    With ``masks`` (``char_masks`` of ``b``), keys of ``b`` up to 62
+    characters use the bit-parallel LCS; longer keys fall back to the
+    dynamic program.
+    """
     total = F.length(F.col(a)) + F.length(F.col(b))
-    return F.when(total == 0, F.lit(0.0)).otherwise(F.lit(200.0) * lcs_length(a, b) / total)
+    lcs = lcs_length(a, b)
+    if masks is not None:
+        lcs = F.when((F.length(F.col(b)) <= BIT_PARALLEL_MAX) & (F.length(F.col(a)) > 0) & (F.length(F.col(b)) > 0),
+                     lcs_bit_parallel(a, b, masks)).otherwise(lcs)
+    return F.when(total == 0, F.lit(0.0)).otherwise(F.lit(200.0) * lcs / total)
 
 
 def lcs_python(a: str, b: str) -> int:

@@ -27,7 +27,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linecraft.functions.names import name_key, similarity
+from linecraft.functions.names import char_masks, name_key, similarity
 from linecraft.sports import NAME_MATCH_THRESHOLD, SportSpec
 
 
@@ -71,7 +71,7 @@ def _roster_segments(roster: DataFrame) -> DataFrame:
 
 def _best(pairs: DataFrame) -> DataFrame:
     """Best roster player per name key: highest score, ties to the lowest id."""
-    scored = pairs.withColumn("score", similarity("a", "b"))
+    scored = pairs.withColumn("score", similarity("a", "b", "masks"))
     return scored.groupBy("a").agg(
         F.max_by(F.struct("player_id", "score"), F.struct("score", -F.col("player_id"))).alias("best")
     ).select("a", F.col("best.player_id").alias("best_player_id"), F.col("best.score").alias("score"))
@@ -84,18 +84,20 @@ def best_matches(name_keys: DataFrame, roster: DataFrame, threshold: float = NAM
     ``name_key`` and ``player_id`` (distinct keys). Returns ``a``,
     ``best_player_id``, ``score`` and ``accepted``.
     """
-    keys = name_keys.select("a").distinct()
-    rost = roster.select(F.col("name_key").alias("b"), "player_id")
+    # distinct keys and the best near matches feed several joins below: keep them once
+    keys = name_keys.select("a").distinct().persist()
+    rost = roster.select(F.col("name_key").alias("b"), "player_id").persist()
+    masks = rost.select("b", char_masks("b").alias("masks"))
     near = (_name_segments(keys).join(_roster_segments(rost), ["la", "lb", "seg"])
-            .select("a", "b", "player_id").distinct())
-    near_best = _best(near).where(F.col("score") >= F.lit(threshold))
+            .select("a", "b", "player_id").distinct().join(masks, "b"))
+    near_best = _best(near).where(F.col("score") >= F.lit(threshold)).persist()
     left = keys.join(near_best.select("a"), "a", "left_anti")
     a_chars = left.select("a", F.explode(F.array_distinct(F.split("a", ""))).alias("c")).where(F.col("c") != "")
     b_chars = rost.select("b", "player_id", F.explode(F.array_distinct(F.split("b", ""))).alias("c")).where(
         F.col("c") != "")
-    shared = a_chars.join(b_chars, "c").select("a", "b", "player_id").distinct()
+    shared = a_chars.join(b_chars, "c").select("a", "b", "player_id").distinct().join(masks, "b")
     far_best = _best(shared)
-    found = near_best.unionByName(far_best)
+    found = near_best.unionByName(far_best).persist()
     lowest = rost.agg(F.min("player_id").alias("lowest_id")).select("lowest_id", F.lit(1).alias("_one"))
     rest = (keys.join(found.select("a"), "a", "left_anti").withColumn("_one", F.lit(1))
             .join(F.broadcast(lowest), "_one", "left")
@@ -108,7 +110,7 @@ def match_names(names: DataFrame, roster: DataFrame, name_col: str = "player_nam
                 roster_name: str = "full_name") -> DataFrame:
     """Best roster match and score for every distinct non-null name in ``names``."""
     distinct = names.select(name_col).where(F.col(name_col).isNotNull()).distinct()
-    keyed = distinct.withColumn("a", name_key(F.col(name_col)))
+    keyed = distinct.withColumn("a", name_key(F.col(name_col))).persist()
     best = best_matches(keyed, roster_keys(roster, roster_id, roster_name), threshold)
     return keyed.join(best, "a", "left").select(
         F.col(name_col).alias("player_name"), "best_player_id", "score",

@@ -47,3 +47,14 @@ def test_similarity_matches_python(spark):
     assert got[("shohei otani", "shohei ohtani")] >= 95
     assert got[("nikola jokic", "nikola jovic")] == pytest.approx(91.6666, rel=1e-4)
     assert got[("a" * 20, "a" * 19 + "b")] == pytest.approx(95.0)
+
+
+def test_bit_parallel_lcs_matches_dynamic_program(spark):
+    import random
+    from linecraft.functions.names import char_masks, lcs_bit_parallel
+    rng = random.Random(3)
+    pairs = [("".join(rng.choice("abcde ") for _ in range(rng.randint(1, 80))),
+              "".join(rng.choice("abcde ") for _ in range(rng.randint(1, 62)))) for _ in range(300)]
+    df = spark.createDataFrame(pairs, "a string, b string").withColumn("m", char_masks("b"))
+    got = df.select("a", "b", lcs_bit_parallel("a", "b", "m").alias("l")).collect()
+    assert all(r.l == lcs_python(r.a, r.b) for r in got)
