@@ -228,9 +228,10 @@ def fit_one(labelled: DataFrame, prop_type: str, params: dict | None = None) ->
         sides.unpersist()
         raise InsufficientData(f"{prop_type}: {train_n} train and {val_n} validation rows")
     assembled = assemble(sides, unified)
-    train = assembled.where(F.col("side") == "train")
+    # the boosting loop re-reads its input every iteration: give it a plain checkpointed scan
+    train = assembled.where(F.col("side") == "train").select("features", "label").checkpoint()
     clf = GBTClassifier(featuresCol="features", labelCol="label", **params).fit(train)
-    val = raw_probability(clf, assembled.where(F.col("side") == "validation")).persist()
+    val = raw_probability(clf, assembled.where(F.col("side") == "validation")).checkpoint()
     cal = fit_calibrator(val)
     calibrated = calibrate(cal, val)
     metrics = evaluate(calibrated.withColumn("_g", F.lit(prop_type)), "calibrated", group=["_g"]).first().asDict()

@@ -246,7 +246,8 @@ def _scored_day(spark: SparkSession, tables_dir: str, day=None, before=None) ->
     t = Tables(spark, tables_dir)
     day = day or latest_scoring_date(spark, tables_dir)
     rows = feat.build_features(t.player_props, t.games, t.player_game_logs, game_date=day)
-    return score_features(spark, rows, run.registry)
+    # model inference feeds ranking, which reads its input more than once: score once
+    return score_features(spark, rows, run.registry).checkpoint()
 
 
 def score_props(spark: SparkSession, tables_dir: str) -> DataFrame:

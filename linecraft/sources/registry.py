@@ -43,6 +43,7 @@ class ModelRegistry:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self._loaded = {}
 
     def _path(self, *parts) -> str:
         return os.path.join(self.root, *parts)
@@ -103,6 +104,13 @@ class ModelRegistry:
         return model_summary(self.runs(), self.aliases())
 
     def load(self, model_name: str, version: int):
+        """Classifier and calibrator (None when not fitted) of one saved version; loaded once per registry."""
+        key = (model_name, int(version))
+        if key not in self._loaded:
+            self._loaded[key] = self._load(model_name, version)
+        return self._loaded[key]
+
+    def _load(self, model_name: str, version: int):
         base = self._path("models", model_name, f"v{version}")
         clf = GBTClassificationModel.load(os.path.join(base, "classifier"))
         cal_path = os.path.join(base, "calibrator")
