@@ -20,8 +20,9 @@ def running_total(df: DataFrame, group: list[str], order: list[Column], weight:
     parted = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
     part_group = ["_part", *group]
     frame = Window.partitionBy(*part_group).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # both the totals and the final join must see the same partition ids: read one checkpointed copy
     local = (parted.withColumn("_part", F.spark_partition_id()).withColumn("_w", weight)
-             .withColumn("_local", F.sum("_w").over(frame)))
+             .withColumn("_local", F.sum("_w").over(frame))).checkpoint()
     totals = local.groupBy(*part_group).agg(F.sum("_w").alias("_n"))
     w = Window.partitionBy(*group).orderBy("_part") if group else Window.orderBy("_part")
     offsets = totals.select(*part_group, (F.sum("_n").over(w) - F.col("_n")).alias("_offset"))

@@ -154,7 +154,10 @@ def trailing_history(requests: DataFrame, logs: DataFrame) -> DataFrame:
         stat_cols.append(F.stddev_samp(v).over(order.rowsBetween(-(STD_WINDOW - 1), 0))
                          .alias(f"{s}_std{STD_WINDOW}"))
     names = [f"{s}_avg{n}" for s in NBA_STATS for n in WINDOWS] + [f"{s}_std{STD_WINDOW}" for s in NBA_STATS]
-    per_log = logs.select("player_id", "game_date", "nba_game_id", *NBA_STATS).select(
+    # only players with a request need their history (a day's slate touches a small share of players)
+    wanted = requests.select("player_id").distinct()
+    per_log = logs.join(wanted, "player_id", "left_semi").select(
+        "player_id", "game_date", "nba_game_id", *NBA_STATS).select(
         "player_id", "game_date", "nba_game_id", *stat_cols)
     log_side = per_log.select(
         "player_id", "game_date", F.lit(1).alias("kind"), F.col("nba_game_id"),
