@@ -16,15 +16,17 @@ Matching never compares every name with every player:
 * The few names left without any pair at 95 still need their exact best
   score for the review queue. A pair that shares no character scores 0, so
   candidates are the pairs sharing at least one character (again an
-  equi-join); names sharing none score 0 against everyone, whose best player
-  is then the lowest player id.
+  equi-join on the character); shared character counts bound each pair's
+  LCS, and only pairs whose bound reaches the exact score of the name's best
+  few bounded pairs are scored. Names sharing no character with anyone score
+  0 against everyone, whose best player is then the lowest player id.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linecraft.functions.names import char_masks, name_key, similarity
@@ -69,6 +71,33 @@ def _roster_segments(roster: DataFrame) -> DataFrame:
     return with_la.select("b", "player_id", "la", "lb", F.explode(segs).alias("seg")).distinct()
 
 
+def _char_counts(df: DataFrame, col: str, *extra: str) -> DataFrame:
+    chars = df.select(col, *extra, F.explode(F.split(col, "")).alias("c")).where(F.col("c") != "")
+    return chars.groupBy(col, *extra, "c").agg(F.count("*").alias(f"n_{col}"))
+
+
+def _bounded_pairs(left: DataFrame, rost: DataFrame, probe: int = 3) -> DataFrame:
+    """Pairs that can still hold a leftover name's best score.
+
+    Pairs sharing no character score 0 and never appear. For the others the
+    shared character counts bound the LCS from above. The exact scores of each
+    name's ``probe`` best-bounded pairs give a floor; only pairs whose bound
+    reaches that floor can be (or tie) the best, so only they are kept.
+    """
+    ca = _char_counts(left, "a")
+    cb = _char_counts(rost, "b", "player_id")
+    overlap = (ca.join(cb, "c").groupBy("a", "b", "player_id")
+               .agg(F.sum(F.least("n_a", "n_b")).alias("overlap")))
+    total = F.length("a") + F.length("b")
+    bounded = overlap.withColumn("bound", F.lit(200.0) * F.col("overlap") / total).persist()
+    by_bound = Window.partitionBy("a").orderBy(F.col("bound").desc(), F.col("player_id"))
+    probes = bounded.withColumn("_r", F.row_number().over(by_bound)).where(F.col("_r") <= probe)
+    masks = rost.select("b", char_masks("b").alias("masks"))
+    floor = (probes.join(masks, "b").withColumn("score", similarity("a", "b", "masks"))
+             .groupBy("a").agg(F.max("score").alias("floor")))
+    return bounded.join(floor, "a").where(F.col("bound") >= F.col("floor")).select("a", "b", "player_id")
+
+
 def _best(pairs: DataFrame) -> DataFrame:
     """Best roster player per name key: highest score, ties to the lowest id."""
     scored = pairs.withColumn("score", similarity("a", "b", "masks"))
@@ -92,11 +121,7 @@ def best_matches(name_keys: DataFrame, roster: DataFrame, threshold: float = NAM
             .select("a", "b", "player_id").distinct().join(masks, "b"))
     near_best = _best(near).where(F.col("score") >= F.lit(threshold)).persist()
     left = keys.join(near_best.select("a"), "a", "left_anti")
-    a_chars = left.select("a", F.explode(F.array_distinct(F.split("a", ""))).alias("c")).where(F.col("c") != "")
-    b_chars = rost.select("b", "player_id", F.explode(F.array_distinct(F.split("b", ""))).alias("c")).where(
-        F.col("c") != "")
-    shared = a_chars.join(b_chars, "c").select("a", "b", "player_id").distinct().join(masks, "b")
-    far_best = _best(shared)
+    far_best = _best(_bounded_pairs(left, rost).join(masks, "b"))
     found = near_best.unionByName(far_best).persist()
     lowest = rost.agg(F.min("player_id").alias("lowest_id")).select("lowest_id", F.lit(1).alias("_one"))
     rest = (keys.join(found.select("a"), "a", "left_anti").withColumn("_one", F.lit(1))
