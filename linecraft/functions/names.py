@@ -106,7 +106,7 @@ def similarity(a: str, b: str, masks: str | None = None) -> Column:
 
 
 def lcs_python(a: str, b: str) -> int:
-    """Reference dynamic program used by tests."""
+    """Plain dynamic program, used to check the Spark expressions."""
     prev = [0] * (len(b) + 1)
     for ca in a:
         cur = [0]

@@ -24,14 +24,14 @@ WINDOWS = (5, 10, 20)
 STD_WINDOW = 10
 
 
-def _current_key() -> Column:
-    """Ordering key of the current snapshot: a null time counts as latest."""
-    return F.struct(F.col("last_update").isNull().alias("n"), F.col("last_update").alias("t"),
-                    F.col("id").alias("i"))
+def snapshot_order() -> Column:
+    """Ordering key of quote snapshots.
 
-
-def _opening_key() -> Column:
-    """Ordering key of the opening snapshot: earliest non-null time, then lowest id."""
+    ``max_by`` on it picks the current snapshot: rows without a time first
+    (a replay without a time counts as latest), then the latest time, then
+    the highest id. ``min_by`` picks the opening one: the earliest time, then
+    the lowest id, or the lowest id when no row has a time.
+    """
     return F.struct(F.col("last_update").isNull().alias("n"), F.col("last_update").alias("t"),
                     F.col("id").alias("i"))
 
@@ -54,8 +54,8 @@ def line_movement(props: DataFrame, keys: tuple = ("player_id", "game_id", "book
     content, so they never change the result.
     """
     grouped = props.groupBy(*keys, *extra_keys).agg(
-        F.max_by(F.struct("point", "price", "player_name"), _current_key()).alias("cur"),
-        F.min_by(F.col("point"), _opening_key()).alias("opening_line"),
+        F.max_by(F.struct("point", "price", "player_name"), snapshot_order()).alias("cur"),
+        F.min_by(F.col("point"), snapshot_order()).alias("opening_line"),
     )
     return grouped.select(
         *keys, *extra_keys,
