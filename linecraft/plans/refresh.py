@@ -37,8 +37,9 @@ class RunResult:
     reports: dict = field(default_factory=dict)
 
     def write(self, out_dir: str) -> None:
+        """Writes every table as a new version under ``out_dir``; an existing table folder is an error."""
         for name, df in self.tables.items():
-            df.write.mode("overwrite").parquet(os.path.join(out_dir, f"{name}.parquet"))
+            df.write.mode("errorifexists").parquet(os.path.join(out_dir, f"{name}.parquet"))
 
 
 def newest_rows(raw: DataFrame, endpoint: str) -> DataFrame:
@@ -281,7 +282,17 @@ def batter_lines(raw: DataFrame, start, end) -> DataFrame:
         "triples", F.col("homeRuns").alias("home_runs"), "rbi", "runs", F.col("baseOnBalls").alias("walks"),
         F.col("strikeOuts").alias("strikeouts"), F.col("stolenBases").alias("stolen_bases"),
         F.col("totalBases").alias("total_bases"), order.alias("_order"))
-    return merge.first_per_key(rows, ["player_id", "mlb_game_pk"], F.col("_order")).select(*BATTER_COLUMNS)
+    return merge.first_per_key(rows.where(F.col("player_id").isNotNull()), ["player_id", "mlb_game_pk"],
+                               F.col("_order")).select(*BATTER_COLUMNS)
+
+
+def batter_rejects(raw: DataFrame) -> DataFrame:
+    """Box-score batters that cannot be stored: no person id or no game key."""
+    box = pl.boxscore_batters(raw).where(F.col("has_batting") & (F.col("plateAppearances") > 0))
+    reason = (F.when(F.col("mlb_game_pk").isNull(), F.lit("missing_game_key"))
+              .when(F.col("player_id").isNull(), F.lit("missing_player_id")))
+    return box.select("mlb_game_pk", "side", "player_pos", reason.alias("reject_reason")).where(
+        F.col("reject_reason").isNotNull())
 
 
 def mlb_stats_run(spark: SparkSession, t: Tables, start, end) -> RunResult:
@@ -291,7 +302,8 @@ def mlb_stats_run(spark: SparkSession, t: Tables, start, end) -> RunResult:
     lines = batter_lines(raw, start, end)
     new_maps, props = entities.resolve_mlb_names(t.player_props, t.games, raw)
     return RunResult(tables={"mlb_teams": teams, "mlb_players": players, "mlb_player_game_logs": lines,
-                             "mlb_player_name_mappings": new_maps, "player_props": props})
+                             "mlb_player_name_mappings": new_maps, "player_props": props},
+                     reports={"rejected_batter_lines": batter_rejects(raw)})
 
 
 MLB_WINDOW = (dt.date(2024, 3, 1), dt.date(2025, 11, 30))
