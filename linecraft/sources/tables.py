@@ -27,13 +27,24 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """Attribute access to the stored tables of one folder: ``Tables(spark, d).games``."""
+    """Attribute access to the stored tables of one folder: ``Tables(spark, d).games``.
 
-    def __init__(self, spark: SparkSession, tables_dir: str):
+    ``replace(games=df, ...)`` gives a view in which some tables are
+    DataFrames (for example the output of an earlier job) and the rest are
+    still read from the folder.
+    """
+
+    def __init__(self, spark: SparkSession, tables_dir: str, overrides: dict | None = None):
         self.spark = spark
         self.tables_dir = tables_dir
+        self._overrides = dict(overrides or {})
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)
+        if name in self._overrides:
+            return self._overrides[name]
         return read_table(self.spark, self.tables_dir, name)
+
+    def replace(self, **tables: DataFrame) -> "Tables":
+        return Tables(self.spark, self.tables_dir, {**self._overrides, **tables})
