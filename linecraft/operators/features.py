@@ -66,6 +66,23 @@ def line_movement(props: DataFrame, keys: tuple = ("player_id", "game_id", "book
     )
 
 
+def game_line_movement(odds: DataFrame) -> DataFrame:
+    """Current and opening quote per game, bookmaker, market and outcome of the game-level history.
+
+    Same snapshot rules as ``line_movement``; spreads and totals move by
+    point, moneylines (no point) by price.
+    """
+    keys = ["game_id", "bookmaker", "market_type", "outcome_name"]
+    agg = odds.groupBy(*keys).agg(
+        F.max_by(F.struct("point", "price"), snapshot_order()).alias("cur"),
+        F.min_by(F.struct("point", "price"), snapshot_order()).alias("open"),
+        F.count("*").alias("snapshots"))
+    return agg.select(
+        *keys, F.col("cur.point").alias("point"), F.col("cur.price").alias("price"),
+        (F.col("cur.point") - F.col("open.point")).alias("point_movement"),
+        (F.col("cur.price") - F.col("open.price")).alias("price_movement"), "snapshots")
+
+
 def game_dates(games: DataFrame, sport_key: str | None = NBA.sport_key) -> DataFrame:
     """``game_id`` and its New York ``game_date``, optionally for one sport."""
     g = games if sport_key is None else games.where(F.col("sport") == sport_key)
