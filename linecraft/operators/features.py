@@ -8,8 +8,8 @@ label from the same-day box score.
 Everything covers any number of dates at once, so one job serves a single
 day or a whole backfill. Quote history is reduced with one grouped aggregate
 (map-side partial aggregation collapses hot games before the shuffle); the
-as-of lookups into the player's history are a single sorted window per
-player instead of a join per date.
+as-of lookups into the player's history are range-partitioned scans instead
+of a join per date, and never put one player's whole history in one task.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linecraft.functions.columns import implied_probability, is_home, new_york_date, stat_for_prop
+from linecraft.functions.sequence import number_rows, running_max
 from linecraft.sports import NBA, NBA_PROP_STATS, NBA_STATS
 
 WINDOWS = (5, 10, 20)
@@ -148,7 +149,13 @@ def history_requests(eligible: DataFrame) -> DataFrame:
     return eligible.select("player_id", "game_date").distinct()
 
 
-def trailing_history(requests: DataFrame, logs: DataFrame) -> DataFrame:
+# Rows per chunk of one player's history; a player's logs are split into chunks so no window task
+# holds more than this many rows plus the halo, however many logs one player has.
+HISTORY_CHUNK = 4096
+HALO = max(WINDOWS) - 1
+
+
+def trailing_history(requests: DataFrame, logs: DataFrame, chunk: int = HISTORY_CHUNK) -> DataFrame:
     """Strict as-of lookup of each player's history before each requested date.
 
     Returns, per request, the trailing 5/10/20-game means and 10-game sample
@@ -156,13 +163,31 @@ def trailing_history(requests: DataFrame, logs: DataFrame) -> DataFrame:
     averaged) and the date of the last earlier game, all from logs strictly
     before the date.
 
-    Each log row carries its trailing statistics *including* itself. Requests
-    and logs are unioned, ordered per player by date with requests before the
-    logs of the same date, and the last log's statistics are carried forward
-    to each request. The whole struct is carried, so a null statistic never
-    picks up an older value.
+    No step keys a task on the player alone, so one player with a large share
+    of all logs is spread over many tasks:
+
+    1. Logs are numbered per player in (date, game) order with a
+       range-partitioned running count.
+    2. Trailing statistics *including* each log are windows over fixed-size
+       chunks of that numbering; each chunk also receives the last 19 logs of
+       the chunk before it (a halo), so every 20-row frame is complete.
+    3. Requests and logs are put in one order per player (requests before the
+       logs of the same date) and a range-partitioned running maximum of the
+       log number gives each request the number of its latest earlier log,
+       whose statistics it takes (the whole struct, so a null statistic never
+       picks up an older value).
     """
-    order = Window.partitionBy("player_id").orderBy("game_date", "nba_game_id")
+    if chunk <= HALO:
+        raise ValueError(f"chunk must hold more than {HALO} rows")
+    wanted = requests.select("player_id").distinct()
+    base = logs.join(wanted, "player_id", "left_semi").select("player_id", "game_date", "nba_game_id", *NBA_STATS)
+    numbered = number_rows(base, ["player_id"], [F.col("game_date"), F.col("nba_game_id")], "k")
+    idx = F.col("k") - 1
+    home = numbered.withColumn("chunk", F.floor(idx / chunk)).withColumn("halo", F.lit(False))
+    spill = (numbered.where(idx % chunk >= chunk - HALO)
+             .withColumn("chunk", F.floor(idx / chunk) + 1).withColumn("halo", F.lit(True)))
+    framed = home.unionByName(spill)
+    order = Window.partitionBy("player_id", "chunk").orderBy("k")
     stat_cols = []
     for s in NBA_STATS:
         v = F.col(s).cast("double")
@@ -171,24 +196,15 @@ def trailing_history(requests: DataFrame, logs: DataFrame) -> DataFrame:
         stat_cols.append(F.stddev_samp(v).over(order.rowsBetween(-(STD_WINDOW - 1), 0))
                          .alias(f"{s}_std{STD_WINDOW}"))
     names = [f"{s}_avg{n}" for s in NBA_STATS for n in WINDOWS] + [f"{s}_std{STD_WINDOW}" for s in NBA_STATS]
-    # only players with a request need their history (a day's slate touches a small share of players)
-    wanted = requests.select("player_id").distinct()
-    per_log = logs.join(wanted, "player_id", "left_semi").select(
-        "player_id", "game_date", "nba_game_id", *NBA_STATS).select(
-        "player_id", "game_date", "nba_game_id", *stat_cols)
-    log_side = per_log.select(
-        "player_id", "game_date", F.lit(1).alias("kind"), F.col("nba_game_id"),
-        F.struct(F.col("game_date").alias("last_game_date"), *names).alias("hist"))
-    hist_type = "struct<last_game_date:date," + ",".join(f"{c}:double" for c in names) + ">"
-    req_side = requests.select(
-        "player_id", "game_date", F.lit(0).alias("kind"), F.lit(None).cast("string").alias("nba_game_id"),
-        F.lit(None).cast(hist_type).alias("hist"))
-    carry = (Window.partitionBy("player_id").orderBy("game_date", "kind", "nba_game_id")
-             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    both = log_side.unionByName(req_side)
-    carried = both.select("player_id", "game_date", "kind",
-                          F.last("hist", ignorenulls=True).over(carry).alias("hist"))
-    return carried.where(F.col("kind") == 0).select("player_id", "game_date", "hist")
+    per_log = (framed.select("player_id", "k", "halo", "game_date", *stat_cols).where(~F.col("halo"))
+               .select("player_id", "k", F.struct(F.col("game_date").alias("last_game_date"), *names).alias("hist")))
+    events = numbered.select("player_id", "game_date", F.lit(1).alias("kind"), "nba_game_id", "k").unionByName(
+        requests.select("player_id", "game_date", F.lit(0).alias("kind"), F.lit(None).cast("string").alias("nba_game_id"),
+                        F.lit(None).cast("int").alias("k")))
+    carried = running_max(events, ["player_id"], [F.col("game_date"), F.col("kind"), F.col("nba_game_id")],
+                          F.col("k"), "k_last")
+    asked = carried.where(F.col("kind") == 0).select("player_id", "game_date", F.col("k_last").alias("k"))
+    return asked.join(per_log, ["player_id", "k"], "left").select("player_id", "game_date", "hist")
 
 
 def rolling_form(history: DataFrame) -> DataFrame:

@@ -69,3 +69,34 @@ def test_label_is_strict(spark):
     logs = _logs(spark, [(7, "g9", dt.date(2024, 3, 26), "AAA vs. BBB", 20, 1, 1, 1, 1)])
     r = feat.label_props(lines, logs).first()
     assert r.actual_stat_value == 20.0 and r.actual_result == 0
+
+
+def test_history_is_the_same_for_any_chunk_size(spark):
+    import random
+    rng = random.Random(11)
+    rows = []
+    start = dt.date(2023, 1, 1)
+    for player, n in ((1, 230), (2, 15), (3, 1)):  # player 1 holds most logs
+        for i in range(n):
+            day = start + dt.timedelta(days=i // 2 if player == 1 else i * 3)  # two games on some days
+            stat = None if rng.random() < 0.1 else rng.randint(0, 40)
+            rows.append((player, f"g{i:04d}", day, "AAA vs. BBB", stat, rng.randint(0, 15), rng.randint(0, 12), 1, 2))
+    logs = _logs(spark, rows)
+    reqs = spark.createDataFrame([(p, start + dt.timedelta(days=d)) for p in (1, 2, 3, 4) for d in (0, 5, 40, 90, 130)],
+                                 "player_id bigint, game_date date")
+    small = sorted(tuple(r) for r in feat.rolling_form(feat.trailing_history(reqs, logs, chunk=25)).collect())
+    large = sorted(tuple(r) for r in feat.rolling_form(feat.trailing_history(reqs, logs)).collect())
+    assert small == large
+    rest_small = sorted(tuple(r) for r in feat.rest_days(feat.trailing_history(reqs, logs, chunk=25)).collect())
+    rest_large = sorted(tuple(r) for r in feat.rest_days(feat.trailing_history(reqs, logs)).collect())
+    assert rest_small == rest_large
+    by_player = {}
+    for r in rows:
+        by_player.setdefault(r[0], []).append(r)
+    for p, d in ((1, 40), (2, 40)):
+        day = start + dt.timedelta(days=d)
+        prior = sorted([r for r in by_player[p] if r[2] < day], key=lambda r: (r[2], r[1]))[-20:]
+        vals = [r[4] for r in prior if r[4] is not None]
+        want = sum(vals) / len(vals) if vals else None
+        got = [x for x in large if x[0] == p and x[1] == day and x[2] == "pts"][0][5]
+        assert (got is None and want is None) or abs(got - want) < 1e-9
