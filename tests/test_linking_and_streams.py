@@ -84,3 +84,37 @@ def test_current_lines_stream_matches_batch_and_restarts(spark):
     got = sorted(tuple(r) for r in streams.read_current_lines(spark, out).collect())
     want = sorted(tuple(r) for r in feat.line_movement(feat.over_quotes(df_all)).drop("player_name").collect())
     assert got == want
+
+
+def test_raw_props_stream_lands_each_payload_once(spark, data_root):
+    from linecraft.operators import payloads as pl
+    from linecraft.sources.tables import Tables
+    tables_dir = os.path.join(data_root, "sf0.001")
+    raw = Tables(spark, tables_dir).raw_api_responses
+    out = tempfile.mkdtemp(prefix="linecraft-raw-out-")
+    ckpt = tempfile.mkdtemp(prefix="linecraft-raw-ckpt-")
+
+    def src():
+        return streams.stream_table(spark, tables_dir, "raw_api_responses.parquet", raw.schema)
+
+    streams.run_raw_props(src(), out, ckpt)
+    streams.run_raw_props(src(), out, ckpt)  # a restart with nothing new lands nothing twice
+    got = sorted(tuple(r) for r in streams.read_landed_props(spark, out).collect())
+    want = sorted(tuple(r) for r in pl.flatten_props(raw).drop("fetched_at", "ingest").collect())
+    assert got == want
+    games = streams.read_landed_games(spark, out, Tables(spark, tables_dir).games)
+    assert games.count() >= Tables(spark, tables_dir).games.count()
+
+
+def test_linking_with_team_names(spark):
+    t0 = dt.datetime(2024, 1, 10, 0, 30)
+    games = [("c", "Los Angeles Lakers", "Boston Celtics", t0, "basketball_nba", None)]
+    logs = [("004", dt.date(2024, 1, 9), "LAL vs. BOS")]
+    teams = spark.createDataFrame([("LAL", "Los Angeles Lakers"), ("BOS", "Boston Celtics")],
+                                  "abbreviation string, full_name string")
+    gdf = spark.createDataFrame(games, GAMES)
+    ldf = spark.createDataFrame(logs, TEAM_LOGS)
+    plain, _ = linking.link_games(spark, gdf, ldf)
+    assert plain.first().nba_game_id is None
+    named, unlinked = linking.link_games(spark, gdf, ldf, teams=teams)
+    assert named.first().nba_game_id == "004" and unlinked.count() == 0
