@@ -47,7 +47,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     On a cluster the folder must be configured (a shared file system); a
     machine-local default is only taken for local-mode sessions.
     """
-    current = spark.conf.get(CHECKPOINT_CONF, None)
+    current = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not current:
         master = spark.sparkContext.master
         if not master.startswith("local"):
