@@ -195,10 +195,10 @@ def late_rows(spark: SparkSession, t: Tables, as_of: dt.date, days: int = SCORE_
 
 
 def lookback_date(spark: SparkSession, tables_dir: str) -> dt.date:
-    """Run date for the registered lookback query: the day after the newest landed log record."""
+    """Run date of the registered lookback query: the UTC day the newest player-log payload was fetched."""
     t = Tables(spark, tables_dir)
-    d = valid_player_logs(t.raw_api_responses, t.players).agg(F.max("game_date")).first()[0]
-    return d + dt.timedelta(days=1)
+    ok = rawlog.successes(t.raw_api_responses, "nba_api/player_game_logs")
+    return ok.agg(F.max(F.to_date("fetched_at"))).first()[0]
 
 
 def late_data_lookback(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -311,3 +311,29 @@ MLB_WINDOW = (dt.date(2024, 3, 1), dt.date(2025, 11, 30))
 
 def mlb_stats_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mlb_stats_run(spark, Tables(spark, tables_dir), *MLB_WINDOW).tables["mlb_player_game_logs"]
+
+
+LATE_DATA_LOOKBACK_SQL = """
+WITH d AS (SELECT max(CAST(fetched_at AS DATE)) AS as_of FROM raw_api_responses
+           WHERE status = 'success' AND endpoint = 'nba_api/player_game_logs'),
+r AS (
+  SELECT id AS raw_id, fetched_at, unnest(arr) AS t, generate_subscripts(arr, 1) AS pos FROM (
+    SELECT id, fetched_at, from_json(response, '[{"player_id":"VARCHAR","nba_game_id":"VARCHAR","season":"VARCHAR",
+        "game_date":"VARCHAR","matchup":"VARCHAR","team_id":"VARCHAR","pts":"VARCHAR","reb":"VARCHAR","ast":"VARCHAR",
+        "fg3m":"VARCHAR","fg3a":"VARCHAR"}]') AS arr
+    FROM raw_api_responses WHERE status = 'success' AND endpoint = 'nba_api/player_game_logs')),
+typed AS (
+  SELECT raw_id, fetched_at, pos, TRY_CAST(t.player_id AS BIGINT) AS player_id, t.nba_game_id, t.season,
+         TRY_CAST(t.game_date AS DATE) AS game_date, t.matchup, TRY_CAST(t.team_id AS BIGINT) AS team_id,
+         TRY_CAST(t.pts AS INTEGER) AS pts, TRY_CAST(t.reb AS INTEGER) AS reb, TRY_CAST(t.ast AS INTEGER) AS ast,
+         TRY_CAST(t.fg3m AS INTEGER) AS fg3m, TRY_CAST(t.fg3a AS INTEGER) AS fg3a FROM r),
+valid AS (
+  SELECT typed.* FROM typed, d
+  WHERE player_id IN (SELECT player_id FROM players) AND nba_game_id IS NOT NULL AND season IS NOT NULL
+    AND game_date IS NOT NULL AND game_date BETWEEN d.as_of - INTERVAL 3 DAY AND d.as_of - INTERVAL 1 DAY),
+firsts AS (SELECT *, row_number() OVER (PARTITION BY player_id, nba_game_id ORDER BY fetched_at, raw_id, pos) AS rn
+           FROM valid)
+SELECT player_id, nba_game_id, season, game_date, matchup, team_id, pts, reb, ast, fg3m, fg3a FROM firsts f
+WHERE rn = 1 AND NOT EXISTS (SELECT 1 FROM player_game_logs s
+                             WHERE s.player_id = f.player_id AND s.nba_game_id = f.nba_game_id)
+"""

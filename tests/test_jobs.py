@@ -28,3 +28,14 @@ def test_team_season_merge_keeps_first_name(spark, data_root):
     merged = refresh.entities.merge_team_season(t.raw_api_responses)
     keys = merged.groupBy("team_id", "season").count().where("count > 1").count()
     assert keys == 0
+
+
+def test_late_rows_land_exactly_once(spark, data_root):
+    from pyspark.sql import functions as F
+    t = Tables(spark, os.path.join(data_root, "sf0.1"))
+    as_of = refresh.lookback_date(spark, os.path.join(data_root, "sf0.1"))
+    added = refresh.late_rows(spark, t, as_of).checkpoint()
+    assert added.count() > 0
+    stored = t.player_game_logs
+    after = stored.unionByName(added.withColumn("id", F.xxhash64("player_id", "nba_game_id")).select(*stored.columns))
+    assert refresh.late_rows(spark, t.replace(player_game_logs=after), as_of).count() == 0
