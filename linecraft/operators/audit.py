@@ -91,3 +91,22 @@ def approx_stat_quantiles(logs: DataFrame, stats=("pts", "reb", "ast"), accuracy
     q = F.percentile_approx("v", [0.25, 0.5, 0.75], accuracy)
     return long.groupBy("player_id", "stat").agg(F.count("*").alias("n"), q.alias("q")).select(
         "player_id", "stat", "n", F.col("q")[0].alias("q25"), F.col("q")[1].alias("q50"), F.col("q")[2].alias("q75"))
+
+
+def integrity_audit_sql() -> str:
+    """The same checks as ``integrity_audit`` written as one SQL statement over the stored tables."""
+    parts = []
+    for table, key in UNIQUE_KEYS:
+        cols = ", ".join(key)
+        nn = " AND ".join(f"{k} IS NOT NULL" for k in key)
+        parts.append(f"SELECT 'unique({cols})' AS check_name, '{table}' AS table_name, "
+                     f"CAST(coalesce(sum(n), 0) AS BIGINT) AS violations FROM "
+                     f"(SELECT count(*) AS n FROM {table} WHERE {nn} GROUP BY {cols} HAVING count(*) > 1)")
+    for table, cols in REQUIRED:
+        for c in cols:
+            parts.append(f"SELECT 'not_null({c})', '{table}', CAST(count(*) AS BIGINT) FROM {table} WHERE {c} IS NULL")
+    for child, ccol, parent, pcol in FOREIGN_KEYS:
+        parts.append(f"SELECT 'foreign_key({ccol} -> {parent}.{pcol})', '{child}', CAST(count(*) AS BIGINT) "
+                     f"FROM {child} c WHERE c.{ccol} IS NOT NULL AND NOT EXISTS "
+                     f"(SELECT 1 FROM {parent} p WHERE p.{pcol} = c.{ccol})")
+    return "SELECT * FROM (" + "\nUNION ALL\n".join(parts) + ") WHERE violations > 0"

@@ -207,5 +207,8 @@ def integrity_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.integrity_audit(Tables(spark, tables_dir))
 
 
+INTEGRITY_AUDIT_SQL = audit.integrity_audit_sql()
+
+
 def approx_stat_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.approx_stat_quantiles(Tables(spark, tables_dir).player_game_logs)

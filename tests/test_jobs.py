@@ -39,3 +39,22 @@ def test_late_rows_land_exactly_once(spark, data_root):
     stored = t.player_game_logs
     after = stored.unionByName(added.withColumn("id", F.xxhash64("player_id", "nba_game_id")).select(*stored.columns))
     assert refresh.late_rows(spark, t.replace(player_game_logs=after), as_of).count() == 0
+
+
+def test_integrity_audit_counts_injected_violations(spark, data_root):
+    from pyspark.sql import functions as F
+    from linecraft.operators.audit import integrity_audit
+    t = Tables(spark, os.path.join(data_root, "sf0.001"))
+    games = t.games
+    two = games.orderBy("game_id").limit(2)
+    bad_games = games.unionByName(two)  # two duplicated game ids: 4 offending rows
+    null_key_logs = t.player_game_logs.limit(2).withColumn("player_id", F.lit(None).cast("bigint"))
+    logs = t.player_game_logs.unionByName(null_key_logs)  # null keys never collide, but violate not-null
+    ghost = t.player_props.limit(3).withColumn("game_id", F.lit("no-such-game"))
+    props = t.player_props.unionByName(ghost)
+    report = {(r.check_name, r.table_name): r.violations for r in
+              integrity_audit(t.replace(games=bad_games, player_game_logs=logs, player_props=props)).collect()}
+    assert report[("unique(game_id)", "games")] == 4
+    assert report[("not_null(player_id)", "player_game_logs")] == 2
+    assert ("unique(player_id, nba_game_id)", "player_game_logs") not in report
+    assert report[("foreign_key(game_id -> games.game_id)", "player_props")] == 3
