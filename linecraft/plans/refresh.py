@@ -24,9 +24,8 @@ from linecraft.sources.tables import Tables
 from linecraft.sports import NBA, SportSpec
 
 GAME_COLUMNS = ["game_id", "home_team", "away_team", "commence_time", "season", "sport", "nba_game_id"]
-PROP_COLUMNS = ["id", "game_id", "bookmaker", "player_name", "prop_type", "outcome", "price", "point",
-                "nba_player_id", "last_update", "fetched_at", "mlb_player_id"]
-SCORE_WINDOW_DAYS = 3
+# Days a daily run re-reads to catch late log rows.
+LOOKBACK_DAYS = 3
 BACKFILL_SCORE_WINDOW_DAYS = 30
 
 
@@ -186,7 +185,7 @@ def nba_stats_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     return nba_stats_backfill_run(spark, Tables(spark, tables_dir), *SEASONS).tables["player_game_logs"]
 
 
-def late_rows(spark: SparkSession, t: Tables, as_of: dt.date, days: int = SCORE_WINDOW_DAYS) -> DataFrame:
+def late_rows(spark: SparkSession, t: Tables, as_of: dt.date, days: int = LOOKBACK_DAYS) -> DataFrame:
     """Log rows from the last ``days`` days before ``as_of`` that are not stored yet (late arrivals)."""
     lo = F.date_sub(F.lit(as_of).cast("date"), days)
     hi = F.date_sub(F.lit(as_of).cast("date"), 1)
