@@ -58,3 +58,24 @@ def test_integrity_audit_counts_injected_violations(spark, data_root):
     assert report[("not_null(player_id)", "player_game_logs")] == 2
     assert ("unique(player_id, nba_game_id)", "player_game_logs") not in report
     assert report[("foreign_key(game_id -> games.game_id)", "player_props")] == 3
+
+
+def test_approximate_quartiles_stay_within_rank_error(spark, data_root):
+    import math
+    from linecraft.operators.audit import approx_stat_quantiles
+    logs = Tables(spark, os.path.join(data_root, "sf0.1")).player_game_logs
+    values = {}
+    for r in logs.select("player_id", "pts", "reb", "ast").collect():
+        for s in ("pts", "reb", "ast"):
+            if r[s] is not None:
+                values.setdefault((r.player_id, s), []).append(float(r[s]))
+    got = approx_stat_quantiles(logs).collect()
+    assert len(got) == len(values)
+    for row in got:
+        vals = sorted(values[(row.player_id, row.stat)])
+        n = len(vals)
+        assert row.n == n
+        for q, v in ((0.25, row.q25), (0.5, row.q50), (0.75, row.q75)):
+            exact_rank = max(1, math.ceil(q * n))
+            ranks = [i + 1 for i, x in enumerate(vals) if x == v]
+            assert ranks and min(abs(k - exact_rank) for k in ranks) <= 0.01 * n + 1e-9
