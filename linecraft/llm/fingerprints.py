@@ -14,7 +14,7 @@ All of it is built-in column functions: no row leaves the JVM and nothing is shu
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MODULUS = 1 << 32
@@ -38,22 +38,40 @@ def _high(h: Column) -> Column:
     return F.shiftrightunsigned(h, 32)
 
 
-def fingerprint(text: Column, hashes: Column) -> Column:
-    """The fingerprint (array of long) of a text, given its ``passage_hashes`` as a column of their own."""
-    again = lambda h: F.xxhash64(h, F.lit("second"))
-    paragraphs = F.length(F.regexp_replace(F.coalesce(text, F.lit("")), r"[^\n]", "")).cast("long") + 1
-    dense = [paragraphs % MODULUS, F.size(hashes).cast("long"),
-             _sum(hashes, _high), _sum(hashes, lambda h: h.bitwiseAND(MODULUS - 1)),
-             _sum(hashes, lambda h: _high(again(h))), _sum(hashes, lambda h: again(h).bitwiseAND(MODULUS - 1))]
+def _in_stratum(s: int):
+    """Whether a hash falls into stratum s, by its lowest bits."""
+    low, high = (4 ** (STRATA - 2 - s) if s < STRATA - 1 else 0), 4 ** (STRATA - 1 - s)
     place = lambda h: h.bitwiseAND(4 ** (STRATA - 1) - 1)
-    sparse = []
-    for s in range(STRATA):
-        low, high = (4 ** (STRATA - 2 - s) if s < STRATA - 1 else 0), 4 ** (STRATA - 1 - s)
-        own = F.filter(hashes, lambda h: (place(h) >= low) & (place(h) < high))
-        for lane in range(LANES):
-            sparse.append(_sum(own, lambda h: F.when(F.shiftright(h, 8).bitwiseAND(LANES - 1) == lane, _high(h))
-                               .otherwise(F.lit(0).cast("long"))))
-    return F.array(*dense, *sparse)
+    return lambda h: (place(h) >= low) & (place(h) < high)
+
+
+def _in_lane(lane: int):
+    """What a hash adds to a sparse lane: its high half if the next bits name that lane, else nothing."""
+    return lambda h: F.when(F.shiftright(h, 8).bitwiseAND(LANES - 1) == lane, _high(h)).otherwise(F.lit(0).cast("long"))
+
+
+def add_fingerprints(df: DataFrame, columns: dict[str, str]) -> DataFrame:
+    """``df`` with the fingerprint (array of long) of each text column of ``columns`` under the name given to it.
+
+    Null is an empty text. Rows are neither moved nor merged, so repeated rows stay; a column that has one of the new
+    names is replaced. Hashes and strata are columns of their own on the way: each is computed once for all its lanes.
+    """
+    again = lambda h: F.xxhash64(h, F.lit("second"))
+    kept = [c for c in df.columns if c not in columns.values() or c in columns]
+    hashed = df.select(*kept, *(passage_hashes(F.col(t)).alias(f"_hashes_{n}") for t, n in columns.items()))
+    split = hashed.select("*", *(F.filter(f"_hashes_{n}", _in_stratum(s)).alias(f"_stratum_{s}_{n}")
+                                 for n in columns.values() for s in range(STRATA)))
+
+    def fingerprint(text: str, name: str) -> Column:
+        hashes = F.col(f"_hashes_{name}")
+        paragraphs = F.length(F.regexp_replace(F.coalesce(text, F.lit("")), r"[^\n]+", "")).cast("long") + 1
+        dense = [paragraphs % MODULUS, F.size(hashes).cast("long"),
+                 _sum(hashes, _high), _sum(hashes, lambda h: h.bitwiseAND(MODULUS - 1)),
+                 _sum(hashes, lambda h: _high(again(h))), _sum(hashes, lambda h: again(h).bitwiseAND(MODULUS - 1))]
+        sparse = [_sum(F.col(f"_stratum_{s}_{name}"), _in_lane(lane)) for s in range(STRATA) for lane in range(LANES)]
+        return F.array(*dense, *sparse)
+
+    return split.select(*(c for c in kept if c not in columns.values()), *(fingerprint(t, n).alias(n) for t, n in columns.items()))
 
 
 def combine(left: Column, right: Column, sign: int = 1) -> Column:
@@ -67,7 +85,10 @@ def as_hex(fingerprint_: Column) -> Column:
 
 
 def likeness(left: Column, right: Column) -> Column:
-    """Estimated share of passages in common, 0 to 1; exactly 1 for equal fingerprints."""
+    """Estimated share of passages in common, 0 to 1; exactly 1 for equal fingerprints.
+
+    The standard error is about a quarter of the share not in common.
+    """
     changed = F.zip_with(F.slice(left, DENSE + 1, STRATA * LANES), F.slice(right, DENSE + 1, STRATA * LANES), lambda a, b: a != b)
 
     def stratum(s: int) -> Column:

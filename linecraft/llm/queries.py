@@ -62,23 +62,25 @@ def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Personal data in every document: counts by kind, a digest of the pattern matches, and all spans."""
     found = personal_data.personal_spans(read_table(spark, tables_dir, "documents"))
     base = F.filter("spans", lambda s: s["kind"] < 4)
-    counts = [F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name}")
-              for k, name in enumerate(personal_data.KINDS[:4])]
+    of_kind = lambda k: F.filter("spans", lambda s: s["kind"] == k)
+    counts = [F.size(of_kind(k)).cast("long").alias(f"n_{name}") for k, name in enumerate(personal_data.KINDS[:4])]
     return found.select("doc_id", *counts, F.sha2(personal_data.listed(base), 256).alias("base_sha256"),
                         personal_data.listed(F.col("spans")).alias("spans"))
 
 
-def edit_report(pairs: DataFrame) -> DataFrame:
-    """Fingerprints of texts and of their edited versions, and how alike they and the next texts look.
+def with_fingerprints(docs: DataFrame) -> DataFrame:
+    """Documents with the fingerprint of their text as ``mark``."""
+    return fingerprints.add_fingerprints(docs, {"text": "mark"})
 
-    ``pairs`` has doc_id, text, edited_text and next_text.
+
+def edit_report(edits: DataFrame) -> DataFrame:
+    """How alike documents are to their edited versions and to other documents, by their fingerprints.
+
+    ``edits`` has doc_id, n_chars, ``mark`` (the document's fingerprint), edited_text and ``next_mark`` (the other's).
     """
-    texts = {"": "text", "edited_": "edited_text", "next_": "next_text"}
-    hashed = pairs.select("*", *(fingerprints.passage_hashes(F.col(t)).alias(f"{p}hashes") for p, t in texts.items()))
-    marked = hashed.select("doc_id", F.length(F.coalesce("text", F.lit(""))).cast("long").alias("n_chars"),
-                           F.sha2(F.coalesce("edited_text", F.lit("")), 256).alias("edited_sha256"),
-                           *(fingerprints.fingerprint(F.col(t), F.col(f"{p}hashes")).alias(f"{p}mark") for p, t in texts.items()))
-    return marked.select("doc_id", "n_chars", "edited_sha256", fingerprints.as_hex(F.col("mark")).alias("fingerprint"),
+    marked = fingerprints.add_fingerprints(edits, {"edited_text": "edited_mark"})
+    return marked.select("doc_id", "n_chars", F.sha2("edited_text", 256).alias("edited_sha256"),
+                         fingerprints.as_hex(F.col("mark")).alias("fingerprint"),
                          fingerprints.as_hex(F.col("edited_mark")).alias("edited_fingerprint"),
                          fingerprints.likeness(F.col("mark"), F.col("edited_mark")).alias("near_edited"),
                          fingerprints.likeness(F.col("mark"), F.col("next_mark")).alias("near_next"))

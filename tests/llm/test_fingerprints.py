@@ -8,8 +8,8 @@ from tests.llm.rows import ODD_TEXTS
 
 
 def marks(spark, texts):
-    df = spark.createDataFrame(list(enumerate(texts)), "i int, text string").withColumn("h", fp.passage_hashes(F.col("text")))
-    return df.select("i", fp.fingerprint(F.col("text"), F.col("h")).alias("m"))
+    df = spark.createDataFrame([(i, t, "other") for i, t in enumerate(texts)], "i int, text string, m string")
+    return fp.add_fingerprints(df, {"text": "m"}).select("i", "m")
 
 
 def test_order_does_not_matter_and_paragraphs_can_be_added_and_taken_away(spark):
@@ -34,7 +34,7 @@ def test_likeness_follows_the_share_of_passages_in_common(spark):
     left, right = marks(spark, [p[2] for p in pairs]), marks(spark, [p[3] for p in pairs]).withColumnRenamed("m", "o")
     got = {r.i: r.x for r in left.join(right, "i").select("i", fp.likeness(F.col("m"), F.col("o")).alias("x")).collect()}
     for i, (n, kept, *_) in enumerate(pairs):
-        assert abs(got[i] - kept) < 0.3, (n, kept, got[i])
+        assert abs(got[i] - kept) < 0.05 + 0.5 * (1 - kept), (n, kept, got[i])
 
 
 def test_odd_texts(spark):
