@@ -2,10 +2,10 @@
 
 Preparation and metrics are DataFrame jobs: exact medians and the exact
 ROC-AUC are computed from value counts with distributed running totals, so
-no column or score list ever sits in one task. Fitting uses MLlib's
-gradient-boosted trees and isotonic regression on cached input; the models
-of different prop types are fitted concurrently from driver threads, each a
-distributed MLlib job.
+no column or score list ever sits in one task. Boosted trees are grown in one
+task per prop type on a bounded sample of its labelled rows (FIT_ROWS);
+calibration is MLlib's isotonic regression. Different prop types are fitted
+concurrently.
 """
 
 from __future__ import annotations
@@ -15,13 +15,14 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from functools import reduce
 
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+import numpy as np
+import pandas as pd
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from linecraft.functions.boosting import BoostedTrees, grow
 from linecraft.functions.columns import map_lookup
 from linecraft.functions.sequence import running_total
 from linecraft.sports import (IMPUTED_FEATURES, MIN_ROWS_PER_PROP, MIN_ROWS_UNIFIED, MODEL_FEATURES,
@@ -30,8 +31,9 @@ from linecraft.sports import (IMPUTED_FEATURES, MIN_ROWS_PER_PROP, MIN_ROWS_UNIF
 UNIFIED = "unified"
 
 # Boosted-tree settings of the production models.
-GBT_PARAMS = dict(maxIter=300, maxDepth=5, stepSize=0.05, subsamplingRate=0.8, featureSubsetStrategy="0.8",
-                  lossType="logistic", seed=42)
+TREE_PARAMS = dict(trees=300, depth=5, rate=0.05, row_share=0.8, input_share=0.8, seed=42)
+# Most labelled training rows that one fit sees, chosen by a hash of their content.
+FIT_ROWS = 500_000
 
 
 def encode_prop_type(prop_type) -> "F.Column":
@@ -127,19 +129,38 @@ def input_columns(unified: bool) -> list[str]:
 
 
 def assemble(df: DataFrame, unified: bool = False) -> DataFrame:
-    """Feature vector (remaining nulls as 0, since trees reject NaN) and a double label."""
+    """Array of model inputs (remaining nulls as 0) and a double label."""
     cols = input_columns(unified)
     if unified:
         df = df.withColumn("prop_type_encoded", encode_prop_type(F.col("prop_type")).cast("double"))
-    filled = df.select("*", *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(f"_f_{c}") for c in cols])
-    vec = VectorAssembler(inputCols=[f"_f_{c}" for c in cols], outputCol="features").transform(filled)
-    return vec.drop(*[f"_f_{c}" for c in cols]).withColumn("label", F.col("actual_result").cast("double"))
+    inputs = F.array(*(F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in cols))
+    return df.withColumn("features", inputs).withColumn("label", F.col("actual_result").cast("double"))
 
 
-def raw_probability(model: GBTClassificationModel, assembled: DataFrame) -> DataFrame:
-    out = model.transform(assembled)
-    return out.withColumn("raw_prob", vector_to_array("probability")[1]).drop(
-        "rawPrediction", "probability", "prediction")
+def fit_trees(train: DataFrame, rows: int, params: dict) -> BoostedTrees:
+    """Grows the trees in one task, on at most about FIT_ROWS of the ``rows`` training rows."""
+    if rows > FIT_ROWS:
+        share = int((1 << 20) * FIT_ROWS / rows)
+        train = train.where(F.pmod(F.xxhash64("features", "label"), F.lit(1 << 20)) < share)
+
+    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
+        # arrival order differs from run to run, and the trees sample rows by position
+        table = np.column_stack([np.vstack(pdf["features"].to_list()), pdf["label"].to_numpy()])
+        table = table[np.lexsort(table.T)]
+        return pd.DataFrame({"model": [grow(table[:, :-1], table[:, -1], **params).to_json()]})
+
+    return BoostedTrees.from_json(train.select("features", "label", F.lit(1).alias("_one")).groupBy("_one")
+                                  .applyInPandas(fit, "model string").first()[0])
+
+
+def raw_probability(model: BoostedTrees, assembled: DataFrame) -> DataFrame:
+    """Adds ``raw_prob``, the trees' probability of label 1."""
+
+    @F.pandas_udf(T.DoubleType())
+    def probability(features: pd.Series) -> pd.Series:
+        return pd.Series(model.probability(np.vstack(features.to_list())) if len(features) else [], dtype=float)
+
+    return assembled.withColumn("raw_prob", probability("features"))
 
 
 def fit_calibrator(scored: DataFrame) -> IsotonicRegressionModel | None:
@@ -199,7 +220,7 @@ class TrainedModel:
     prop_type: str
     model_name: str
     unified: bool
-    classifier: GBTClassificationModel
+    classifier: BoostedTrees
     calibrator: IsotonicRegressionModel | None
     train_rows: int
     val_rows: int
@@ -214,7 +235,7 @@ class InsufficientData(ValueError):
 
 def fit_one(labelled: DataFrame, prop_type: str, params: dict | None = None) -> TrainedModel:
     """Trains and calibrates one classifier on labelled features of one prop type (or all: ``unified``)."""
-    params = {**GBT_PARAMS, **(params or {})}
+    params = {**TREE_PARAMS, **(params or {})}
     unified = prop_type == UNIFIED
     rows = labelled if unified else labelled.where(F.col("prop_type") == prop_type)
     rows = rows.withColumn("_g", F.lit(prop_type))
@@ -228,14 +249,12 @@ def fit_one(labelled: DataFrame, prop_type: str, params: dict | None = None) ->
         sides.unpersist()
         raise InsufficientData(f"{prop_type}: {train_n} train and {val_n} validation rows")
     assembled = assemble(sides, unified)
-    # the boosting loop re-reads its input every iteration: give it a plain checkpointed scan
-    train = assembled.where(F.col("side") == "train").select("features", "label").checkpoint()
-    clf = GBTClassifier(featuresCol="features", labelCol="label", **params).fit(train)
+    clf = fit_trees(assembled.where(F.col("side") == "train"), train_n, params)
     val = raw_probability(clf, assembled.where(F.col("side") == "validation")).checkpoint()
     cal = fit_calibrator(val)
     calibrated = calibrate(cal, val)
     metrics = evaluate(calibrated.withColumn("_g", F.lit(prop_type)), "calibrated", group=["_g"]).first().asDict()
-    importances = list(zip(input_columns(unified), [float(x) for x in clf.featureImportances.toArray()]))
+    importances = list(zip(input_columns(unified), clf.importances()))
     sides.unpersist()
     return TrainedModel(prop_type, model_name(prop_type), unified, clf, cal, train_n, val_n, metrics,
                         calibrated, importances)
@@ -255,6 +274,7 @@ def fit_many(labelled: DataFrame, prop_types: list[str], params: dict | None = N
     with ThreadPoolExecutor(max_workers=max(1, min(max_parallel, len(prop_types)))) as pool:
         results = list(pool.map(run, prop_types))
     models = [m for m, _ in results if m is not None]
+    labelled.unpersist()
     skipped = {p: why for p, (m, why) in zip(prop_types, results) if m is None}
     return models, skipped
 

@@ -1,15 +1,12 @@
 """Feature files, model training, scoring and backtests over stored tables.
 
-The registered queries share one training run per tables folder and
-training cutoff within a session: training is deterministic (fixed seed), so
-later queries read the models the first one saved in the registry instead
-of fitting them again.
+Training is deterministic (fixed seed). A registry folder outlives a run: new
+models are compared with the production models that it names.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +14,7 @@ from pyspark.sql import functions as F
 from linecraft.operators import features as feat
 from linecraft.operators import model as mdl
 from linecraft.operators import picks
-from linecraft.session import scratch_path
+from linecraft.session import ensure_checkpoint_dir, scratch_path
 from linecraft.sources import feature_store as store
 from linecraft.sources import ledger as ledger_store
 from linecraft.sources.registry import ModelRegistry, model_report as report_rows, promotion_candidates as tag_runs
@@ -123,43 +120,41 @@ def time_split(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- training ------------------------------------------------------------------------------
 
-_RUNS: dict = {}
+class TrainingRun:
+    """Models fitted on labelled features before a date (all history when None), saved in a registry.
 
+    ``registry_path`` names a registry kept from earlier runs, whose production models the new ones must beat; without
+    it the run starts a new one.
+    """
 
-class TrainingRun:
-    """Models fitted on labelled features before a date (all history when None), saved in a registry."""
-
-    def __init__(self, spark: SparkSession, tables_dir: str, before=None, prop_types=PROP_TYPES):
-        self.before = before
-        self.registry = ModelRegistry(spark, scratch_path(spark, "models"))
-        labelled = labelled_features(spark, tables_dir, before)
-        self.models, self.skipped = mdl.fit_many(labelled, list(prop_types))
-        self.runs = self.registry.record(self.models, mdl.GBT_PARAMS, logged_at=TRAINED_AT)
-        # tag against the registry state before this run; promotion is a separate step
-        self.candidates = tag_runs(self.runs, self.registry.summary().where(F.lit(False))).persist()
-        self.promoted = False
+    def __init__(self, spark: SparkSession, tables_dir: str, before=None, prop_types=PROP_TYPES,
+                 registry_path: str | None = None, params: dict | None = None, trained_at: dt.datetime = TRAINED_AT):
+        self.trained_at = trained_at
+        self.registry = ModelRegistry(spark, registry_path or scratch_path(spark, "models"))
+        production = self.registry.summary()
+        known = spark.createDataFrame(production.collect(), production.schema)  # one row for each model, before this run
+        self.models, self.skipped = mdl.fit_many(labelled_features(spark, tables_dir, before), list(prop_types), params)
+        self.runs = self.registry.record(self.models, {**mdl.TREE_PARAMS, **(params or {})}, logged_at=trained_at)
+        self.candidates = tag_runs(self.runs, known)
 
     def promote_candidates(self) -> None:
         """Points the production alias at every candidate of this run."""
-        if not self.promoted:
-            chosen = self.candidates.where(F.col("is_candidate")).select("model_name", "version")
-            self.registry.set_alias(chosen, set_at=TRAINED_AT)
-            self.promoted = True
+        chosen = self.candidates.where(F.col("is_candidate")).select("model_name", "version")
+        self.registry.set_alias(chosen, set_at=self.trained_at)
 
 
-def training_run(spark: SparkSession, tables_dir: str, before=None) -> TrainingRun:
-    key = (spark.sparkContext.applicationId, os.path.abspath(tables_dir), before)
-    if key not in _RUNS:
-        _RUNS[key] = TrainingRun(spark, tables_dir, before)
-    return _RUNS[key]
+def _points_model(spark: SparkSession, tables_dir: str) -> mdl.TrainedModel:
+    run = TrainingRun(spark, tables_dir, prop_types=["player_points"])
+    if not run.models:
+        raise mdl.InsufficientData(run.skipped["player_points"])
+    return run.models[0]
 
 
-def _points_model(spark: SparkSession, tables_dir: str) -> mdl.TrainedModel:
-    run = training_run(spark, tables_dir)
-    for m in run.models:
-        if m.prop_type == "player_points":
-            return m
-    raise mdl.InsufficientData(run.skipped.get("player_points", "player_points was not trained"))
+def production_run(spark: SparkSession, tables_dir: str, before=None, params: dict | None = None) -> TrainingRun:
+    """Trains all prop models and puts the candidates into production."""
+    run = TrainingRun(spark, tables_dir, before, params=params)
+    run.promote_candidates()
+    return run
 
 
 def train_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -175,40 +170,38 @@ def calibrate_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return mdl.importance_rows(spark, training_run(spark, tables_dir).models)
+    return mdl.importance_rows(spark, TrainingRun(spark, tables_dir).models)
 
 
 def weekly_model_training(spark: SparkSession, tables_dir: str) -> DataFrame:
-    run = training_run(spark, tables_dir)
+    run = TrainingRun(spark, tables_dir)
     return run.runs.join(run.candidates.select("model_name", "version", "is_candidate"), ["model_name", "version"]).select(
         "model_name", "prop_type", "train_rows", "val_rows", "auc", "accuracy", "precision", "recall", "brier",
         "is_candidate")
 
 
 def model_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    run = training_run(spark, tables_dir)
-    run.promote_candidates()
-    return run.registry.summary()
+    return production_run(spark, tables_dir).registry.summary()
 
 
 def promotion_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return training_run(spark, tables_dir).candidates
+    return TrainingRun(spark, tables_dir).candidates
 
 
 def model_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return report_rows(training_run(spark, tables_dir).candidates)
+    return report_rows(TrainingRun(spark, tables_dir).candidates)
 
 
 # --- scoring -------------------------------------------------------------------------------
 
 class NothingScored(RuntimeError):
-    """No prop type of the day has a production model."""
+    """No row of the day belongs to a prop type with a production model."""
 
 
 def score_features(spark: SparkSession, day_features: DataFrame, registry: ModelRegistry) -> DataFrame:
     """Scores a day's feature rows with each prop type's production model.
 
-    Inputs are imputed with this batch's medians per prop type. Prop types
+    Inputs are imputed with the medians of each day's rows per prop type. Prop types
     without a production model are skipped; none scored is an error.
     """
     prod = registry.summary().where(F.col("production_version").isNotNull()).collect()
@@ -219,7 +212,7 @@ def score_features(spark: SparkSession, day_features: DataFrame, registry: Model
         prop = f"player_{suffix}"
         rows = day_features.where(F.col("prop_type") == prop)
         trained = mdl.TrainedModel(prop, r["model_name"], False, clf, cal, 0, 0, {}, rows)
-        prepared = mdl.impute(rows, ["prop_type"])
+        prepared = mdl.impute(rows, ["prop_type", "game_date"])
         out = mdl.score_with(trained, prepared).select(
             *day_features.columns, F.col("calibrated").alias("model_prob"),
             F.lit(f"{r['model_name']}@v{r['production_version']}").alias("model_version"))
@@ -240,27 +233,31 @@ def latest_scoring_date(spark: SparkSession, tables_dir: str):
     return latest_feature_date(spark, tables_dir)
 
 
-def _scored_day(spark: SparkSession, tables_dir: str, day=None, before=None) -> DataFrame:
-    run = training_run(spark, tables_dir, before)
-    run.promote_candidates()
+def scored_rows(spark: SparkSession, tables_dir: str, registry: ModelRegistry, date_from, date_to) -> DataFrame:
+    """Scored feature rows of an inclusive date range, each with an ``id`` of its own."""
     t = Tables(spark, tables_dir)
-    day = day or latest_scoring_date(spark, tables_dir)
-    rows = feat.build_features(t.player_props, t.games, t.player_game_logs, game_date=day)
-    # model inference feeds ranking, which reads its input more than once: score once
-    return score_features(spark, rows, run.registry).checkpoint()
+    rows = feat.build_features(t.player_props, t.games, t.player_game_logs, date_from=date_from, date_to=date_to)
+    # ranking reads its input more than once: score once. Equal rows are told apart by their place in the stored copy.
+    ensure_checkpoint_dir(spark)
+    return score_features(spark, rows, registry).checkpoint().withColumn("id", F.monotonically_increasing_id())
+
+
+def _scored_day(spark: SparkSession, tables_dir: str, day) -> DataFrame:
+    scored = scored_rows(spark, tables_dir, production_run(spark, tables_dir).registry, day, day)
+    if scored.isEmpty():
+        raise NothingScored(f"no row of {day} belongs to a prop type with a production model")
+    return scored
 
 
 def score_props(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _scored_day(spark, tables_dir).select(
+    return _scored_day(spark, tables_dir, latest_scoring_date(spark, tables_dir)).select(
         "player_id", "player_name", "prop_type", "bookmaker", "line", "outcome", "model_prob", "implied_prob", "edge",
         "model_version")
 
 
 def ranked_picks(scored: DataFrame, sport: str = NBA.label) -> DataFrame:
-    """Ranks scored rows with the daily quotas; ids are hashes of the pick's content."""
-    rows = scored.withColumn("sport", F.lit(sport)).withColumn(
-        "id", F.xxhash64("player_id", "player_name", "prop_type", "bookmaker", "line", "edge", "game_date"))
-    return picks.rank_picks(rows)
+    """Ranks scored rows with the daily quotas, each day on its own."""
+    return picks.rank_picks(scored.withColumn("sport", F.lit(sport)))
 
 
 def daily_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -282,32 +279,27 @@ def daily_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
         "model_version", "game_date", "sport")
 
 
-def backtest_dates(spark: SparkSession, tables_dir: str, days: int = 2) -> list:
-    """The last ``days`` dates that have eligible props."""
-    t = Tables(spark, tables_dir)
-    rows = feat.eligible_props(t.player_props, t.games).select("game_date").distinct().orderBy(
-        F.col("game_date").desc()).limit(days).collect()
-    return sorted(r[0] for r in rows)
-
-
-def backtest(spark: SparkSession, tables_dir: str, dates: list) -> DataFrame:
-    """For each date: score with models trained only on earlier dates, rank, grade the top ten."""
-    out = []
-    for d in dates:
-        scored = _scored_day(spark, tables_dir, day=d, before=d)
-        ranked = ranked_picks(scored)
-        top = F.col("new_rank") <= 10
-        labelled = F.col("actual_result").isNotNull()
-        out.append(ranked.agg(
-            F.count("*").alias("scored"), F.count_if(labelled).alias("labelled"),
-            F.count_if(top & labelled).alias("top10_graded"), F.count_if(top & (F.col("actual_result") == 1))
-            .alias("top10_hits"), F.count_if(F.col("actual_result") == 1).alias("all_hits"))
-            .select(F.lit(d).cast("date").alias("game_date"), "*"))
+def backtest(spark: SparkSession, tables_dir: str, date_from, date_to, params: dict | None = None) -> DataFrame:
+    """One row per date of the range with eligible features: how the ranked top ten did against all scored props.
+
+    Models are retrained for each week of the range, on dates before that week only.
+    """
+    week, last, out = mdl.as_date(date_from), mdl.as_date(date_to), []
+    while week <= last:
+        until = min(last, week + dt.timedelta(days=6))
+        ranked = ranked_picks(scored_rows(spark, tables_dir, production_run(spark, tables_dir, week, params).registry, week, until))
+        top, labelled, hit = F.col("new_rank") <= 10, F.col("actual_result").isNotNull(), F.col("actual_result") == 1
+        out.append(ranked.groupBy("game_date").agg(
+            F.count("*").alias("scored"), F.count_if(labelled).alias("labelled"), F.count_if(top & labelled).alias("top10_graded"),
+            F.count_if(top & hit).alias("top10_hits"), F.count_if(hit).alias("all_hits")))
+        week = until + dt.timedelta(days=1)
     return mdl.union_all(out)
 
 
 def top10_hit_rate_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return backtest(spark, tables_dir, backtest_dates(spark, tables_dir))
+    """Backtest of the two weeks up to the newest date with props."""
+    last = mdl.as_date(latest_scoring_date(spark, tables_dir))
+    return backtest(spark, tables_dir, last - dt.timedelta(days=13), last)
 
 
 def _features_sql() -> str:

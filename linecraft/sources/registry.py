@@ -2,7 +2,7 @@
 
 Layout under a root folder::
 
-    <root>/models/<model_name>/v<version>/classifier   MLlib GBT model
+    <root>/models/<model_name>/v<version>/classifier   boosted trees (one row of JSON)
     <root>/models/<model_name>/v<version>/calibrator   MLlib isotonic model (when fitted)
     <root>/runs      Parquet: one row per training run
     <root>/aliases   Parquet: one row per alias assignment (e.g. production)
@@ -17,12 +17,13 @@ import datetime as dt
 import json
 import os
 
-from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.regression import IsotonicRegressionModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from linecraft.functions.boosting import BoostedTrees
+
 RUN_SCHEMA = T.StructType([
     T.StructField("model_name", T.StringType()), T.StructField("version", T.IntegerType()),
     T.StructField("prop_type", T.StringType()), T.StructField("auc", T.DoubleType()),
@@ -80,9 +81,9 @@ class ModelRegistry:
         for m in models:
             v = versions[m.model_name]
             base = self._path("models", m.model_name, f"v{v}")
-            m.classifier.write().overwrite().save(os.path.join(base, "classifier"))
+            self.spark.createDataFrame([(m.classifier.to_json(),)], "model string").write.parquet(os.path.join(base, "classifier"))
             if m.calibrator is not None:
-                m.calibrator.write().overwrite().save(os.path.join(base, "calibrator"))
+                m.calibrator.save(os.path.join(base, "calibrator"))
             mt = m.metrics
             rows.append((m.model_name, v, m.prop_type, mt.get("auc"), mt.get("accuracy"), mt.get("precision"),
                          mt.get("recall"), mt.get("brier"), m.train_rows, m.val_rows, json.dumps(params, sort_keys=True),
@@ -112,7 +113,7 @@ class ModelRegistry:
 
     def _load(self, model_name: str, version: int):
         base = self._path("models", model_name, f"v{version}")
-        clf = GBTClassificationModel.load(os.path.join(base, "classifier"))
+        clf = BoostedTrees.from_json(self.spark.read.parquet(os.path.join(base, "classifier")).first()[0])
         cal_path = os.path.join(base, "calibrator")
         cal = IsotonicRegressionModel.load(cal_path) if self._exists(cal_path) else None
         return clf, cal
