@@ -111,9 +111,21 @@ def eligible_props(props: DataFrame, games: DataFrame, game_date=None,
     return quotes.join(dates, "game_id", "inner")
 
 
-def current_lines(eligible: DataFrame) -> DataFrame:
-    """Line movement of eligible props, keeping their game date."""
-    return line_movement(eligible, extra_keys=("game_date",))
+def current_lines(props: DataFrame, games: DataFrame, game_date=None, date_from=None, date_to=None) -> DataFrame:
+    """Line movement of eligible props with their game date.
+
+    Over a range of dates the snapshots are reduced to one line per key first (a game's thousands of snapshots collapse
+    before they move) and then joined to games. For a single day the few games of that day prune the snapshots first.
+    """
+    if game_date is not None:
+        return line_movement(eligible_props(props, games, game_date), extra_keys=("game_date",))
+    lines = line_movement(over_quotes(props).where(F.col("prop_type").isin(*NBA_PROP_STATS)))
+    dates = game_dates(games)
+    if date_from is not None:
+        dates = dates.where(F.col("game_date") >= F.lit(date_from).cast("date"))
+    if date_to is not None:
+        dates = dates.where(F.col("game_date") <= F.lit(date_to).cast("date"))
+    return lines.join(dates, "game_id")
 
 
 def logs_with_stats(logs: DataFrame) -> DataFrame:
@@ -238,11 +250,9 @@ def build_features(props: DataFrame, games: DataFrame, logs: DataFrame, game_dat
     same-day logs give the home flag and the label (two same-day games give
     two rows).
     """
-    eligible = eligible_props(props, games, game_date, date_from, date_to).select(
-        "id", "player_id", "game_id", "bookmaker", "prop_type", "point", "price", "last_update",
-        "game_date", "player_name")
-    labelled = label_props(current_lines(eligible), logs)
-    history = trailing_history(history_requests(eligible), logs)
+    lines = current_lines(props, games, game_date, date_from, date_to)
+    labelled = label_props(lines, logs)
+    history = trailing_history(history_requests(lines), logs)
     feats = labelled.join(history, ["player_id", "game_date"], "left")
 
     def hist_stat(suffix: str) -> Column:

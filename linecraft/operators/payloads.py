@@ -85,16 +85,21 @@ def blank_to_null(c: Column) -> Column:
     return F.when(c != "", c)
 
 
+def _list(schema: T.DataType) -> Column:
+    """The response as a list of records; null if it is anything else, such as an object with a quota message."""
+    return F.when(F.col("response").rlike(r"^\s*\["), F.from_json("response", T.ArrayType(schema)))
+
+
 def records(raw: DataFrame, schema: T.DataType, extra: tuple = ()) -> DataFrame:
     """One row per element of each payload's top-level list: raw id, position, record."""
     parsed = raw.select(F.col("id").alias("raw_id"), "fetched_at", *extra,
-                        F.from_json("response", T.ArrayType(schema)).alias("_arr"))
+                        _list(schema).alias("_arr"))
     return parsed.select("raw_id", "fetched_at", *extra, F.posexplode("_arr").alias("pos", "r"))
 
 
 def rejects(raw: DataFrame, schema: T.DataType) -> DataFrame:
     """Success rows whose response does not parse as the expected list."""
-    return (raw.select("id", "endpoint", F.from_json("response", T.ArrayType(schema)).alias("_arr"))
+    return (raw.select("id", "endpoint", _list(schema).alias("_arr"))
             .where(F.col("_arr").isNull()).select("id", "endpoint"))
 
 

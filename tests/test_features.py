@@ -1,4 +1,5 @@
 import datetime as dt
+import statistics
 
 import pytest
 
@@ -41,25 +42,26 @@ def _logs(spark, rows):
     return spark.createDataFrame(rows, LOGS)
 
 
-def test_rolling_form_strictly_before(spark):
-    logs = _logs(spark, [
-        (7, "g1", dt.date(2024, 3, 20), "AAA vs. BBB", 20, 1, 1, 1, 1),
-        (7, "g2", dt.date(2024, 3, 22), "AAA @ BBB", 30, 1, 1, 1, 1),
-        (7, "g3", dt.date(2024, 3, 24), "AAA vs. BBB", 25, 1, None, 1, 1),
-        (7, "g4", dt.date(2024, 3, 26), "AAA vs. BBB", 99, 1, 1, 1, 1),  # on the target date: excluded
-        (8, "g1", dt.date(2024, 3, 20), "BBB @ AAA", 10, 1, 1, 1, 1),
-    ])
-    req = spark.createDataFrame([(7, dt.date(2024, 3, 26)), (8, dt.date(2024, 3, 26)), (9, dt.date(2024, 3, 26))],
-                                "player_id bigint, game_date date")
+def test_form_and_rest_use_only_earlier_games(spark):
+    first = dt.date(2024, 11, 2)
+    points = [11, None, 4, 17, 8, 8, 31]  # every third day; the fifth game falls on the requested day
+    logs = _logs(spark, [(1, f"g{i}", first + dt.timedelta(days=3 * i), "AAA @ BBB", p, 2, 3, 0, 0) for i, p in enumerate(points)])
+    req = spark.createDataFrame([(1, first + dt.timedelta(days=d)) for d in (0, 3, 13, 12)], "player_id bigint, game_date date")
     hist = feat.trailing_history(req, logs)
-    form = {(r.player_id, r.stat): r for r in feat.rolling_form(hist).collect()}
-    assert form[(7, "pts")].rolling_avg_5g == pytest.approx(25.0)
-    assert form[(7, "pts")].rolling_std_10g == pytest.approx(5.0)
-    assert form[(7, "ast")].rolling_avg_5g == pytest.approx(1.0)  # a null stat takes a slot but is not averaged
-    assert form[(8, "pts")].rolling_std_10g is None  # a single game has no deviation
-    assert form[(9, "pts")].rolling_avg_5g is None
-    rest = {r.player_id: r.rest_days for r in feat.rest_days(hist).collect()}
-    assert rest == {7: 2, 8: 6, 9: None}
+    form = {(r.game_date - first).days: r for r in feat.rolling_form(hist).collect() if r.stat == "pts"}
+    for day, prior in ((0, []), (3, [11]), (12, [11, 4, 17]), (13, [11, 4, 17, 8])):
+        assert form[day].rolling_avg_5g == (pytest.approx(statistics.mean(prior)) if prior else None)
+        assert form[day].rolling_std_10g == (pytest.approx(statistics.stdev(prior)) if len(prior) > 1 else None)
+    assert {(r.game_date - first).days: r.rest_days for r in feat.rest_days(hist).collect()} == {0: None, 3: 3, 12: 3, 13: 1}
+
+
+def test_lines_are_the_same_whether_games_are_joined_before_or_after(spark):
+    games = spark.createDataFrame([("g1", "basketball_nba", ts("2024-01-11 01:00:00")), ("g2", "basketball_nba", ts("2024-01-12 01:00:00")),
+                                   ("g3", "baseball_mlb", ts("2024-01-11 01:00:00"))], "game_id string, sport string, commence_time timestamp")
+    df = spark.createDataFrame([prop(i, 10.5 + i, f"2024-01-10 1{i % 9}:00:00", game=f"g{i % 4}") for i in range(24)], PROPS)
+    one = feat.current_lines(df, games, game_date="2024-01-10")
+    many = feat.current_lines(df, games, date_from="2024-01-10", date_to="2024-01-10").select(*one.columns)
+    assert one.collect() == many.collect() and one.count() == 1
 
 
 def test_label_is_strict(spark):

@@ -2,16 +2,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from linecraft.functions.columns import implied_probability, is_home, matchup_home_away, new_york_date
-from linecraft.functions.names import lcs_python, normal_form, similarity
+from linecraft.functions.names import lcs_python, name_key, similarity
 
 
-@pytest.mark.parametrize("name,key", [
-    ("Nikola Jokić", "nikola jokic"), ("Gary Trent Jr.", "gary trent"), ("Otto Porter III", "otto porter"),
-    ("Bjørn Olsen", "bjrn olsen"), ("  DUŠAN  Kavoren  ", "dusan  kavoren"), ("Tobias Selmira Jr.", "tobias selmira"),
-    ("Sam Ii", "sam"), ("Ivan Sr", "ivan"), ("", ""),
-])
-def test_normal_form(name, key):
-    assert normal_form(name) == key
+def test_name_key(spark):
+    want = {"Zoé Brûlant": "zoe brulant", "Pål Fjørd": "pal fjrd", "\tLEV  Okun ": "lev  okun", "Ty Marlow Sr.": "ty marlow",
+            "Ty Marlow sr": "ty marlow", "Ray Vance II": "ray vance", "Ray Vance IV  ": "ray vance", "Ed Jr. III": "ed jr.",
+            "Iv": "iv", "Livii": "livii", "": "", "東京": "", None: None}
+    df = spark.createDataFrame([(n,) for n in want], "name string")
+    assert {r.name: r.key for r in df.select("name", name_key(F.col("name")).alias("key")).collect()} == want
 
 
 def test_implied_probability(spark):
@@ -36,7 +35,7 @@ def test_new_york_date_boundary(spark):
 
 
 def test_similarity_matches_python(spark):
-    pairs = [("shohei otani", "shohei ohtani"), ("nikola jokic", "nikola jovic"), ("", ""), ("abc", ""),
+    pairs = [("ty marlowe wick", "ty marlow wick"), ("rayna vance", "rayna vanke"), ("", ""), ("abc", ""),
              ("a" * 20, "a" * 19 + "b"), ("kakahalka", "kakahalpa")]
     df = spark.createDataFrame(pairs, "a string, b string").select("a", "b", similarity("a", "b").alias("s"))
     for r in df.collect():
@@ -44,8 +43,8 @@ def test_similarity_matches_python(spark):
         want = 0.0 if tot == 0 else 200.0 * lcs_python(r.a, r.b) / tot
         assert r.s == pytest.approx(want)
     got = {(r.a, r.b): r.s for r in df.collect()}
-    assert got[("shohei otani", "shohei ohtani")] >= 95
-    assert got[("nikola jokic", "nikola jovic")] == pytest.approx(91.6666, rel=1e-4)
+    assert got[("ty marlowe wick", "ty marlow wick")] == pytest.approx(2800 / 29)
+    assert got[("rayna vance", "rayna vanke")] == pytest.approx(2000 / 22)
     assert got[("a" * 20, "a" * 19 + "b")] == pytest.approx(95.0)
 
 

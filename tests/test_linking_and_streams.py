@@ -73,13 +73,15 @@ def test_current_lines_stream_matches_batch_and_restarts(spark):
     ckpt = tempfile.mkdtemp(prefix="linecraft-stream-ckpt-")
     chunks = [rows[40:], rows[:20], rows[20:40]]  # arrival out of order
     df_all = spark.createDataFrame(rows, schema)
-    for k, chunk in enumerate(chunks[:2]):
-        spark.createDataFrame(chunk, schema).coalesce(1).write.parquet(os.path.join(src, f"part{k}"))
+    table = os.path.join(src, "props.parquet")  # a table as Spark writes it: a folder of several files
+    for chunk in chunks[:2]:
+        spark.createDataFrame(chunk, schema).repartition(2).write.mode("append").parquet(table)
+
     def stream_src():
-        return streams.stream_table(spark, src + "/*", "*.parquet", df_all.schema)
+        return streams.stream_table(spark, src, "props.parquet", df_all.schema, max_files=1)
 
     streams.run_current_lines(stream_src(), out, ckpt)
-    spark.createDataFrame(chunks[2], schema).coalesce(1).write.parquet(os.path.join(src, "part2"))
+    spark.createDataFrame(chunks[2], schema).coalesce(1).write.mode("append").parquet(table)
     streams.run_current_lines(stream_src(), out, ckpt)  # restart from the checkpoint
     got = sorted(tuple(r) for r in streams.read_current_lines(spark, out).collect())
     want = sorted(tuple(r) for r in feat.line_movement(feat.over_quotes(df_all)).drop("player_name").collect())

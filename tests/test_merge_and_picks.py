@@ -1,4 +1,5 @@
 import datetime as dt
+import random
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -77,12 +78,16 @@ def test_rank_picks_quota_then_remainder(spark):
     assert ranked[13][0] == 8 and ranked[14][0] == 9 and ranked[15][0] == 10
 
 
-def test_rank_picks_low_edge_first_prop_alphabetical(spark):
-    d = dt.date(2024, 3, 1)
-    rows = [(i, "NBA", d, "player_points", 0.6 - p, f"n{i}", "dk", 1.5) for i, p in
-            enumerate([0.55, 0.5, 0.45, 0.4, 0.35])]
-    r = {x.id: x.new_rank for x in picks.rank_picks(_scored(spark, rows)).collect()}
-    assert r[4] == 1
+def test_ranking_matches_a_plain_sort(spark):
+    rng, d = random.Random(8), dt.date(2025, 2, 2)
+    props = ["player_assists", "player_points", "player_threes"]
+    rows = [(i, "NBA", d, rng.choice(props), rng.randint(-20, 20) / 50, f"p{i % 7}", "bk", 1.5) for i in range(60)]
+    best = {p: sorted((r for r in rows if r[3] == p), key=lambda r: (-r[4], r[5], r[0])) for p in props}
+    extra = min(props, key=lambda p: (-best[p][0][4], p))
+    quota = [r for p in props for r in best[p][:4 if p == extra else 3]]
+    rest = sorted((r for r in rows if r not in quota), key=lambda r: (-r[4], r[3], r[5], r[0]))
+    got = {r.id: r.new_rank for r in picks.rank_picks(_scored(spark, rows)).collect()}
+    assert [r[0] for r in quota + rest] == sorted(got, key=got.get)
 
 
 def test_decimal_edge_is_supported(spark):

@@ -2,15 +2,15 @@ import random
 
 from pyspark.sql import functions as F
 
-from linecraft.functions.names import lcs_python, normal_form
+from linecraft.functions.names import lcs_python, name_key
 from linecraft.operators import names
 
 
-def brute(names_list, roster):
+def brute(names_list, roster, key):
     out = {}
-    keys = [(pid, normal_form(n)) for pid, n in roster]
+    keys = [(pid, key[n]) for pid, n in roster]
     for name in names_list:
-        a = normal_form(name)
+        a = key[name]
         best = None
         for pid, b in keys:
             tot = len(a) + len(b)
@@ -44,7 +44,8 @@ def test_blocked_matching_equals_brute_force(spark):
     props = spark.createDataFrame([(v,) for v in variants], "player_name string")
     roster_df = spark.createDataFrame(roster, "player_id bigint, full_name string")
     got = {r.player_name: (r.best_player_id, r.score) for r in names.match_names(props, roster_df).collect()}
-    want = brute(variants, roster)
+    texts = spark.createDataFrame([(v,) for v in {*variants, *(n for _, n in roster)}], "n string")
+    want = brute(variants, roster, {r.n: r.k for r in texts.select("n", name_key(F.col("n")).alias("k")).collect()})
     assert set(got) == set(want)
     for k, (pid, s) in want.items():
         assert got[k][0] == pid, k
@@ -52,10 +53,10 @@ def test_blocked_matching_equals_brute_force(spark):
 
 
 def test_threshold_and_empty_roster(spark):
-    props = spark.createDataFrame([("Shohei Otani",), ("Nobody Atall",)], "player_name string")
-    roster = spark.createDataFrame([(660271, "Shohei Ohtani"), (5, "Someone Else")], "player_id bigint, full_name string")
+    props = spark.createDataFrame([("Anselm Torvik",), ("Nobody Atall",)], "player_name string")
+    roster = spark.createDataFrame([(4711, "Anselm Thorvik"), (5, "Someone Else")], "player_id bigint, full_name string")
     new, review = names.resolve(props, roster, "mlb_player_id")
-    assert [(r.odds_api_name, r.mlb_player_id) for r in new.collect()] == [("Shohei Otani", 660271)]
+    assert [(r.odds_api_name, r.mlb_player_id) for r in new.collect()] == [("Anselm Torvik", 4711)]
     assert [r.player_name for r in review.collect()] == ["Nobody Atall"]
     empty = roster.where(F.lit(False))
     r = names.match_names(props, empty).orderBy("player_name").collect()
