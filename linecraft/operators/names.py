@@ -106,6 +106,14 @@ def _best(pairs: DataFrame) -> DataFrame:
     ).select("a", F.col("best.player_id").alias("best_player_id"), F.col("best.score").alias("score"))
 
 
+def near_matches(keys: DataFrame, roster: DataFrame, threshold: float = NAME_MATCH_THRESHOLD) -> DataFrame:
+    """Best roster match of the name keys that reach the threshold, through shared segments only."""
+    masks = roster.select("b", char_masks("b").alias("masks"))
+    near = (_name_segments(keys).join(_roster_segments(roster), ["la", "lb", "seg"])
+            .select("a", "b", "player_id").distinct().join(masks, "b"))
+    return _best(near).where(F.col("score") >= F.lit(threshold))
+
+
 def best_matches(name_keys: DataFrame, roster: DataFrame, threshold: float = NAME_MATCH_THRESHOLD) -> DataFrame:
     """Exact best roster match of every distinct name key.
 
@@ -117,9 +125,7 @@ def best_matches(name_keys: DataFrame, roster: DataFrame, threshold: float = NAM
     keys = name_keys.select("a").distinct().persist()
     rost = roster.select(F.col("name_key").alias("b"), "player_id").persist()
     masks = rost.select("b", char_masks("b").alias("masks"))
-    near = (_name_segments(keys).join(_roster_segments(rost), ["la", "lb", "seg"])
-            .select("a", "b", "player_id").distinct().join(masks, "b"))
-    near_best = _best(near).where(F.col("score") >= F.lit(threshold)).persist()
+    near_best = near_matches(keys, rost, threshold).persist()
     left = keys.join(near_best.select("a"), "a", "left_anti")
     far_best = _best(_bounded_pairs(left, rost).join(masks, "b"))
     found = near_best.unionByName(far_best).persist()
@@ -155,8 +161,11 @@ def unmapped_names(props: DataFrame, games: DataFrame, mappings: DataFrame, spec
 def resolve(candidates: DataFrame, roster: DataFrame, id_name: str, created_at: dt.datetime | None = None,
             threshold: float = NAME_MATCH_THRESHOLD) -> tuple[DataFrame, DataFrame]:
     """New mappings (score >= threshold) and the review queue (below) for candidate names."""
+    # a mapping needs a near match; only the review queue looks for the best of the distant ones
+    keyed = candidates.select("player_name").dropna().distinct().withColumn("a", name_key(F.col("player_name")))
+    near = near_matches(keyed.select("a").distinct(), roster_keys(roster).withColumnRenamed("name_key", "b"), threshold)
     best = match_names(candidates, roster, threshold=threshold)
-    new = best.where(F.col("accepted")).select(
+    new = keyed.join(near, "a").select(
         F.col("player_name").alias("odds_api_name"), F.col("best_player_id").alias(id_name),
         F.col("score").alias("confidence"), F.lit(False).alias("verified"))
     if created_at is not None:

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from linecraft.operators import linking, merge, payloads as pl, scope, settlement
 from linecraft.plans import entities
 from linecraft.sources import raw as rawlog
+from linecraft.session import scratch_path
 from linecraft.sources.tables import Tables
 from linecraft.sports import NBA, SportSpec
 
@@ -73,12 +74,22 @@ def new_prop_rows(stored: DataFrame, flat: DataFrame) -> DataFrame:
     return prop_rows(flat).join(stored.select("id"), "id", "left_anti")
 
 
-def odds_rows(new_odds: DataFrame, raw_rows: DataFrame) -> DataFrame:
-    """New game-level quotes as odds-history rows: content-hashed id, the payload's fetch time."""
-    fetched = raw_rows.agg(F.max("fetched_at").alias("fetched_at"))
-    rid = F.xxhash64(*[F.col(c) for c in entities.QUOTE_COLUMNS])
-    return new_odds.select(rid.alias("id"), *entities.QUOTE_COLUMNS).join(
-        F.broadcast(fetched.withColumn("_k", F.lit(1))), F.lit(1) == F.col("_k")).drop("_k")
+def odds_rows(stored: DataFrame, flat: DataFrame) -> DataFrame:
+    """Game-level quotes to append to ``stored``: ids from their raw origin, each payload's own fetch time.
+
+    A replayed payload adds nothing, its quotes without a time included.
+    """
+    i = F.col("ingest")
+    rid = F.xxhash64(F.col("raw_id"), i["game_pos"], i["book_pos"], i["market_pos"], i["outcome_pos"])
+    new = merge.append_quotes(stored, flat, entities.QUOTE_KEY, F.col("ingest"))
+    return new.select(rid.alias("id"), *entities.QUOTE_COLUMNS, "fetched_at").join(stored.select("id"), "id", "left_anti")
+
+
+def written(spark: SparkSession, run: RunResult, label: str) -> Tables:
+    """Writes a run's tables to a new folder and returns them as stored tables."""
+    folder = scratch_path(spark, label)
+    run.write(folder)
+    return Tables(spark, folder)
 
 
 def merge_scores_into(games: DataFrame, flat_scores: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -95,18 +106,19 @@ def odds_refresh(spark: SparkSession, t: Tables, spec: SportSpec) -> RunResult:
     raw = t.raw_api_responses
     ev, od, sc, pp = (newest_rows(raw, spec.endpoint(e)) for e in ("events", "odds", "scores", "player_props"))
     games = merge_events(t.games, pl.flatten_events(ev, [spec.endpoint("events")]))
-    odds_new = entities.new_odds_rows(od.where(F.col("endpoint") == spec.endpoint("odds")), t.odds)
+    odds_new = odds_rows(t.odds, pl.flatten_odds(od, [spec.endpoint("odds")]))
     props_new = new_prop_rows(t.player_props, pl.flatten_props(pp, [spec.endpoint("player_props")]))
     scores, unknown = merge_scores_into(games, pl.flatten_scores(sc, [spec.endpoint("scores")]))
     status = rawlog.batch_status(pp, [spec.endpoint("player_props")])
     return RunResult(
-        tables={"games": games, "odds": t.odds.unionByName(odds_rows(odds_new, od), allowMissingColumns=True),
+        tables={"games": games, "odds": t.odds.unionByName(odds_new),
                 "player_props": t.player_props.unionByName(props_new.select(*t.player_props.columns)), "scores": scores},
         reports={"new_odds": odds_new, "new_props": props_new, "unknown_score_games": unknown, "props_batch": status})
 
 
 def odds_daily_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return odds_refresh(spark, Tables(spark, tables_dir), NBA).tables["games"].select(*GAME_COLUMNS)
+    """Runs the daily odds job, writes its tables to a new folder and returns the games from there."""
+    return written(spark, odds_refresh(spark, Tables(spark, tables_dir), NBA), "odds-refresh").games.select(*GAME_COLUMNS)
 
 
 def odds_backfill_run(spark: SparkSession, t: Tables, spec: SportSpec, date_from, date_to) -> RunResult:
@@ -119,24 +131,27 @@ def odds_backfill_run(spark: SparkSession, t: Tables, spec: SportSpec, date_from
     in_range = F.to_date("commence_time").between(F.lit(date_from), F.lit(date_to))
     events = pl.flatten_events(raw, [spec.endpoint("events")]).where(in_range)
     games = merge_events(t.games, events)
-    range_games = events.select("game_id").distinct()
+    range_games = games.where(in_range).select("game_id")
     odds_flat = pl.flatten_odds(raw, [spec.endpoint("odds")]).join(range_games, "game_id", "left_semi")
-    odds_new = merge.append_quotes(t.odds, odds_flat, entities.QUOTE_KEY, F.col("ingest")).select(*entities.QUOTE_COLUMNS)
+    odds_new = odds_rows(t.odds, odds_flat)
     props_new = new_prop_rows(t.player_props, pl.flatten_props(raw, [spec.endpoint("player_props")]))
-    window_start = F.date_sub(F.lit(date_to), BACKFILL_SCORE_WINDOW_DAYS)
-    sc = pl.flatten_scores(raw, [spec.endpoint("scores")]).where(
-        F.to_date("last_update").between(window_start, F.lit(date_to)) | F.col("last_update").isNull())
+    # each payload reports scores of the days before it was fetched, however long ago that was
+    recent = F.col("last_update") >= F.col("fetched_at") - F.make_dt_interval(F.lit(BACKFILL_SCORE_WINDOW_DAYS))
+    sc = pl.flatten_scores(raw, [spec.endpoint("scores")]).where(recent | F.col("last_update").isNull())
     scores, unknown = merge_scores_into(games, sc)
-    return RunResult(tables={"games": games, "scores": scores},
-                     reports={"new_odds": odds_new, "new_props": props_new, "unknown_score_games": unknown})
+    return RunResult(
+        tables={"games": games, "scores": scores, "odds": t.odds.unionByName(odds_new),
+                "player_props": t.player_props.unionByName(props_new.select(*t.player_props.columns))},
+        reports={"new_odds": odds_new, "new_props": props_new, "unknown_score_games": unknown})
 
 
 BACKFILL_RANGE = (dt.date(2022, 10, 1), dt.date(2025, 6, 30))
 
 
 def odds_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replays three seasons of odds-feed payloads into a new folder of tables and returns the games from there."""
     run = odds_backfill_run(spark, Tables(spark, tables_dir), NBA, *BACKFILL_RANGE)
-    return run.tables["games"].select(*GAME_COLUMNS)
+    return written(spark, run, "odds-backfill").games.select(*GAME_COLUMNS)
 
 
 # --- basketball stats ----------------------------------------------------------------------

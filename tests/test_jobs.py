@@ -23,6 +23,21 @@ def test_odds_refresh_replay_is_idempotent(spark, data_root):
     assert again.tables["player_props"].count() == props.count()
 
 
+def test_odds_backfill_writes_every_table_and_a_second_run_adds_nothing(spark, data_root):
+    tables_dir = os.path.join(data_root, "sf0.001")
+    t = Tables(spark, tables_dir)
+    run = refresh.odds_backfill_run(spark, t, NBA, *refresh.BACKFILL_RANGE)
+    stored = refresh.written(spark, run, "backfill-test")
+    assert stored.odds.count() == t.odds.count() + run.reports["new_odds"].count() > t.odds.count()
+    assert stored.player_props.count() > t.player_props.count()
+    payloads = refresh.pl.flatten_scores(t.raw_api_responses, ["scores"]).join(stored.games, "game_id", "left_semi")
+    assert stored.scores.count() == payloads.select("game_id").distinct().count()  # old payloads keep their scores
+    again = refresh.odds_backfill_run(spark, t.replace(games=stored.games, odds=stored.odds, player_props=stored.player_props), NBA,
+                                      *refresh.BACKFILL_RANGE)
+    assert again.reports["new_odds"].count() == again.reports["new_props"].count() == 0
+    assert _rows(again.tables["games"]) == _rows(stored.games)
+
+
 def test_team_season_merge_keeps_first_name(spark, data_root):
     t = Tables(spark, os.path.join(data_root, "sf0.001"))
     merged = refresh.entities.merge_team_season(t.raw_api_responses)
