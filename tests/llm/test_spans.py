@@ -44,7 +44,7 @@ def test_words_that_disclose_a_person(spark):
     docs = documents(spark, texts, "spans")
     rows = {r.doc_id: r.spans for r in pd.personal_spans(docs).collect()}
     named = [[texts[i][s.start:s.end] for s in rows[i]] for i in range(len(texts)) if rows[i]]
-    assert named == [["Zanthia", "ann@mail.example"]] * 6 + [[f"bob{i}@mail.example"] for i in range(6)] or len(named) == 12
+    assert named == [["Zanthia", "ann@mail.example"]] * 6 + [[f"bob{i}@mail.example"] for i in range(6)]
     clean = {r.doc_id: r.text for r in pd.sanitise(docs).collect()}
     assert "ann@" not in clean[0] and "bob1@" not in clean[7] and clean[7].startswith(common + " <email>")
     assert {i: t for i, t in clean.items() if i >= 12} == {i: t for i, t in enumerate(texts) if i >= 12}
