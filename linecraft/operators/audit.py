@@ -14,7 +14,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linecraft.functions.columns import new_york_date
 from linecraft.sources.tables import Tables
+from linecraft.sports import NBA
 
 # Table -> key columns that must be unique (rows with a null key part are skipped).
 UNIQUE_KEYS = (
@@ -110,3 +112,24 @@ def integrity_audit_sql() -> str:
                      f"FROM {child} c WHERE c.{ccol} IS NOT NULL AND NOT EXISTS "
                      f"(SELECT 1 FROM {parent} p WHERE p.{pcol} = c.{ccol})")
     return "SELECT * FROM (" + "\nUNION ALL\n".join(parts) + ") WHERE violations > 0"
+
+
+def backfill_gaps(games: DataFrame, odds: DataFrame, props: DataFrame, logs: DataFrame) -> DataFrame:
+    """Sport and date of games that lack odds, props, a stats-feed link or player logs, with the count of each gap.
+
+    Links and logs exist for basketball only and are null for other sports. Histories shrink to distinct game ids first.
+    """
+    def present(df: DataFrame, key: str, name: str) -> DataFrame:
+        return df.select(key).where(F.col(key).isNotNull()).distinct().withColumn(name, F.lit(True))
+
+    dated = (games.select("game_id", "sport", "nba_game_id", new_york_date(F.col("commence_time")).alias("game_date"))
+             .join(present(odds, "game_id", "_odds"), "game_id", "left")
+             .join(present(props, "game_id", "_props"), "game_id", "left")
+             .join(present(logs, "nba_game_id", "_logs"), "nba_game_id", "left"))
+    basketball, linked = F.col("sport") == NBA.sport_key, F.col("nba_game_id").isNotNull()
+    counts = dated.groupBy("sport", "game_date").agg(
+        F.count("*").alias("games"), F.count_if(F.col("_odds").isNull()).alias("no_odds"),
+        F.count_if(F.col("_props").isNull()).alias("no_props"),
+        F.when(basketball, F.count_if(~linked)).alias("unlinked"),
+        F.when(basketball, F.count_if(linked & F.col("_logs").isNull())).alias("no_logs"))
+    return counts.where(F.greatest("no_odds", "no_props", "unlinked", "no_logs") > 0)

@@ -167,13 +167,14 @@ HISTORY_CHUNK = 4096
 HALO = max(WINDOWS) - 1
 
 
-def trailing_history(requests: DataFrame, logs: DataFrame, chunk: int = HISTORY_CHUNK) -> DataFrame:
-    """Strict as-of lookup of each player's history before each requested date.
+def trailing_history(requests: DataFrame, logs: DataFrame, chunk: int = HISTORY_CHUNK, key: str = "player_id",
+                     game: str = "nba_game_id", stats: tuple = NBA_STATS, windows: tuple = WINDOWS) -> DataFrame:
+    """Strict as-of lookup of each player's (or other ``key``'s) history before each requested date.
 
-    Returns, per request, the trailing 5/10/20-game means and 10-game sample
-    deviation of every stat (a null stat occupies a slot but is not
-    averaged) and the date of the last earlier game, all from logs strictly
-    before the date.
+    Returns, per request, the trailing means over ``windows`` games and 10-game
+    sample deviation of every stat (a null stat occupies a slot but is not
+    averaged), the date of the last earlier game and the number of earlier
+    games, all from logs strictly before the date.
 
     No step keys a task on the player alone, so one player with a large share
     of all logs is spread over many tasks:
@@ -191,32 +192,32 @@ def trailing_history(requests: DataFrame, logs: DataFrame, chunk: int = HISTORY_
     """
     if chunk <= HALO:
         raise ValueError(f"chunk must hold more than {HALO} rows")
-    wanted = requests.select("player_id").distinct()
-    base = logs.join(wanted, "player_id", "left_semi").select("player_id", "game_date", "nba_game_id", *NBA_STATS)
-    numbered = number_rows(base, ["player_id"], [F.col("game_date"), F.col("nba_game_id")], "k")
+    wanted = requests.select(key).distinct()
+    base = logs.join(wanted, key, "left_semi").select(key, "game_date", game, *stats)
+    numbered = number_rows(base, [key], [F.col("game_date"), F.col(game)], "k")
     idx = F.col("k") - 1
     home = numbered.withColumn("chunk", F.floor(idx / chunk)).withColumn("halo", F.lit(False))
     spill = (numbered.where(idx % chunk >= chunk - HALO)
              .withColumn("chunk", F.floor(idx / chunk) + 1).withColumn("halo", F.lit(True)))
     framed = home.unionByName(spill)
-    order = Window.partitionBy("player_id", "chunk").orderBy("k")
+    order = Window.partitionBy(key, "chunk").orderBy("k")
     stat_cols = []
-    for s in NBA_STATS:
+    for s in stats:
         v = F.col(s).cast("double")
-        for n in WINDOWS:
+        for n in windows:
             stat_cols.append(F.avg(v).over(order.rowsBetween(-(n - 1), 0)).alias(f"{s}_avg{n}"))
         stat_cols.append(F.stddev_samp(v).over(order.rowsBetween(-(STD_WINDOW - 1), 0))
                          .alias(f"{s}_std{STD_WINDOW}"))
-    names = [f"{s}_avg{n}" for s in NBA_STATS for n in WINDOWS] + [f"{s}_std{STD_WINDOW}" for s in NBA_STATS]
-    per_log = (framed.select("player_id", "k", "halo", "game_date", *stat_cols).where(~F.col("halo"))
-               .select("player_id", "k", F.struct(F.col("game_date").alias("last_game_date"), *names).alias("hist")))
-    events = numbered.select("player_id", "game_date", F.lit(1).alias("kind"), "nba_game_id", "k").unionByName(
-        requests.select("player_id", "game_date", F.lit(0).alias("kind"), F.lit(None).cast("string").alias("nba_game_id"),
+    names = [f"{s}_avg{n}" for s in stats for n in windows] + [f"{s}_std{STD_WINDOW}" for s in stats]
+    per_log = (framed.select(key, "k", "halo", "game_date", *stat_cols).where(~F.col("halo"))
+               .select(key, "k", F.struct(F.col("game_date").alias("last_game_date"), F.col("k").alias("games"), *names).alias("hist")))
+    events = numbered.select(key, "game_date", F.lit(1).alias("kind"), game, "k").unionByName(
+        requests.select(key, "game_date", F.lit(0).alias("kind"), F.lit(None).cast(logs.schema[game].dataType).alias(game),
                         F.lit(None).cast("int").alias("k")))
-    carried = running_max(events, ["player_id"], [F.col("game_date"), F.col("kind"), F.col("nba_game_id")],
+    carried = running_max(events, [key], [F.col("game_date"), F.col("kind"), F.col(game)],
                           F.col("k"), "k_last")
-    asked = carried.where(F.col("kind") == 0).select("player_id", "game_date", F.col("k_last").alias("k"))
-    return asked.join(per_log, ["player_id", "k"], "left").select("player_id", "game_date", "hist")
+    asked = carried.where(F.col("kind") == 0).select(key, "game_date", F.col("k_last").alias("k"))
+    return asked.join(per_log, [key, "k"], "left").select(key, "game_date", "hist")
 
 
 def rolling_form(history: DataFrame) -> DataFrame:

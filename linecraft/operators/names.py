@@ -189,3 +189,19 @@ def fill_player_ids(props: DataFrame, games: DataFrame, mappings: DataFrame, spe
     j = props.join(m, "player_name", "left").join(g, "game_id", "left")
     filled = F.when(F.col(id_col).isNull() & F.col("_sport_game"), F.col("_mapped")).otherwise(F.col(id_col))
     return j.withColumn(id_col, filled).drop("_mapped", "_sport_game").select(*props.columns)
+
+
+def mapping_drift(mappings: DataFrame, roster: DataFrame, threshold: float = NAME_MATCH_THRESHOLD) -> DataFrame:
+    """Uncertain mappings whose player is gone from the roster or is no longer the best match of the spelling.
+
+    A mapped player who ties for the best has not changed. Mappings themselves stay as they are.
+    """
+    unsure = mappings.where(F.col("confidence") < 100)
+    best = match_names(unsure, roster, name_col="odds_api_name", threshold=threshold)
+    named = normalize_names(roster).select(F.col("player_id").alias("nba_player_id"), F.col("name_key").alias("b"))
+    pairs = (unsure.withColumn("a", name_key(F.col("odds_api_name"))).join(named, "nba_player_id", "left")
+             .withColumn("masks", char_masks("b")).withColumn("mapped_score", similarity("a", "b", "masks")))
+    joined = pairs.join(best.withColumnRenamed("player_name", "odds_api_name"), "odds_api_name")
+    return joined.where(F.col("mapped_score").isNull() | (F.col("mapped_score") < F.col("score"))).select(
+        "odds_api_name", "nba_player_id", "confidence", "verified", "mapped_score", "best_player_id",
+        F.col("score").alias("best_score"), "accepted")

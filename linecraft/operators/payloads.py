@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from linecraft.sources.raw import latest_per_endpoint, successes
+from linecraft.sources.raw import latest_per_endpoint, newest_per_key, successes
 from linecraft.sports import GAME_MARKETS
 
 S = T.StringType()
@@ -329,19 +329,19 @@ def mlb_final_games(raw: DataFrame) -> DataFrame:
     return agg.select("mlb_game_pk", "v.*")
 
 
-def boxscore_batters(raw: DataFrame, endpoint: str = "mlb_api/boxscore") -> DataFrame:
-    """Batter lines of the newest successful box score per game key.
+def boxscore_batters(raw: DataFrame, endpoint: str = "mlb_api/boxscore", newest_only: bool = True) -> DataFrame:
+    """Batter lines of the newest successful box score per game key, or of every one.
 
     The box score does not carry its game key; it comes from the request
     parameters (``game_pk``).
     """
-    ok = successes(raw, endpoint).select(
+    scores = successes(raw, endpoint).select(
         "id", "fetched_at", "response",
         F.get_json_object("params", "$.game_pk").try_cast("bigint").cast("string").alias("mlb_game_pk"))
-    w = Window.partitionBy("mlb_game_pk").orderBy(F.col("fetched_at").desc(), F.col("id").desc())
-    latest = ok.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
-    obj = latest.select("mlb_game_pk", F.from_json("response", MLB_BOXSCORE).alias("o"))
-    sides = obj.select("mlb_game_pk", F.inline(F.array(
+    if newest_only:
+        scores = newest_per_key(scores, "mlb_game_pk")
+    obj = scores.select(F.col("id").alias("raw_id"), "fetched_at", "mlb_game_pk", F.from_json("response", MLB_BOXSCORE).alias("o"))
+    sides = obj.select("raw_id", "fetched_at", "mlb_game_pk", F.inline(F.array(
         F.struct(F.lit("home").alias("side"), F.lit(0).alias("side_pos"),
                  F.col("o.teams.home.team.id").try_cast("bigint").alias("team_id"),
                  F.col("o.teams.away.team.id").try_cast("bigint").alias("opponent_team_id"),
@@ -350,11 +350,11 @@ def boxscore_batters(raw: DataFrame, endpoint: str = "mlb_api/boxscore") -> Data
                  F.col("o.teams.away.team.id").try_cast("bigint").alias("team_id"),
                  F.col("o.teams.home.team.id").try_cast("bigint").alias("opponent_team_id"),
                  F.col("o.teams.away.players").alias("players")))))
-    players = sides.select("mlb_game_pk", "side", "side_pos", "team_id", "opponent_team_id",
+    players = sides.select("raw_id", "fetched_at", "mlb_game_pk", "side", "side_pos", "team_id", "opponent_team_id",
                            F.posexplode("players").alias("player_pos", "player_key", "p"))
     b = "p.stats.batting"
     return players.select(
-        "mlb_game_pk", "side", "side_pos", "player_pos", "team_id", "opponent_team_id",
+        "raw_id", "fetched_at", "mlb_game_pk", "side", "side_pos", "player_pos", "team_id", "opponent_team_id",
         F.col("p.person.id").try_cast("bigint").alias("player_id"),
         F.col(b).isNotNull().alias("has_batting"),
         *[F.col(f"{b}.{c}").try_cast("int").alias(c) for c in BATTING_FIELDS])

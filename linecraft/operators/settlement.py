@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linecraft.functions.columns import map_lookup, stat_for_prop
@@ -132,3 +132,23 @@ def pick_accuracy_summary(ledger: DataFrame, top_n: int = TOP_N) -> DataFrame:
         "sport", "prop_type", "graded", "hits", (F.col("hits") / F.col("graded")).alias("hit_rate"),
         "avg_edge_hit", "avg_edge_miss",
         F.when(F.col("_top_graded") > 0, F.col("_top_hits") / F.col("_top_graded")).alias("top10_hit_rate"))
+
+
+def pick_returns(picks: DataFrame, top_n: int = TOP_N) -> DataFrame:
+    """Profit per sport and day of staking one unit on every graded pick at the price behind its implied probability.
+
+    ``drawdown`` is how far the running profit lies below its highest value so far, 0 included. The windows run over one
+    row per sport and day.
+    """
+    graded = picks.where(F.col("actual_result").isNotNull() & (F.col("implied_prob") > 0))
+    # 27 decimals in the quotient, so that rounding to 4 happens once
+    won = F.round(F.lit(1).cast("decimal(21,20)") / F.col("implied_prob").cast("decimal(6,4)") - F.lit(1), 4)
+    money = "decimal(18,4)"
+    profit = F.when(F.col("actual_result"), won.cast(money)).otherwise(F.lit(-1).cast(money))
+    days = graded.groupBy("sport", "game_date").agg(
+        F.count("*").alias("bets"), F.sum(profit).cast(money).alias("profit"),
+        F.coalesce(F.sum(F.when(F.col("rank") <= top_n, profit)), F.lit(0)).cast(money).alias("top10_profit"))
+    so_far = Window.partitionBy("sport").orderBy("game_date")
+    running = days.withColumn("running_profit", F.sum("profit").over(so_far).cast(money))
+    peak = F.greatest(F.max("running_profit").over(so_far), F.lit(0).cast(money))
+    return running.withColumn("drawdown", (peak - F.col("running_profit")).cast(money))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -56,22 +56,21 @@ def successes(raw: DataFrame, endpoints) -> DataFrame:
     return raw.where((F.col("status") == SUCCESS) & F.col("endpoint").isin(*endpoints))
 
 
-def _newest_first() -> list[Column]:
-    return [F.col("fetched_at").desc(), F.col("id").desc()]
+def newest_per_key(rows: DataFrame, key: str) -> DataFrame:
+    """The row with the latest ``fetched_at``, then highest id, of every value of ``key``.
 
+    The choice is made on ids and times alone, so that whole payloads are neither sorted nor shuffled for it.
+    """
+    newest = rows.groupBy(key).agg(F.max(F.struct("fetched_at", "id")).alias("newest")).select("newest.id")
+    return rows.where(F.col(key).isNotNull()).join(newest, "id", "left_semi")
 
-def latest_per_endpoint(raw: DataFrame, endpoints=None) -> DataFrame:
-    """Newest successful row per endpoint: latest ``fetched_at``, then highest id.
 
-    A top-1 window; Spark plans it with a group limit so each partition keeps
-    one row per endpoint before the shuffle.
-    """
+def latest_per_endpoint(raw: DataFrame, endpoints=None) -> DataFrame:
+    """Newest successful row per endpoint: latest ``fetched_at``, then highest id."""
     ok = raw.where(F.col("status") == SUCCESS)
     if endpoints is not None:
         ok = ok.where(F.col("endpoint").isin(*([endpoints] if isinstance(endpoints, str) else endpoints)))
-    w = Window.partitionBy("endpoint").orderBy(*_newest_first())
-    return (ok.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
-            .select("endpoint", "id", "params", "response", "fetched_at"))
+    return newest_per_key(ok, "endpoint").select("endpoint", "id", "params", "response", "fetched_at")
 
 
 class MissingPayload(LookupError):

@@ -24,6 +24,13 @@ NBA_PROP_STATS = {
     "player_threes_attempts": "fg3a",
 }
 
+# Baseball prop market -> batter-log column graded against its line.
+MLB_PROP_STATS = {
+    "batter_hits": "hits",
+    "batter_total_bases": "total_bases",
+    "batter_home_runs": "home_runs",
+}
+
 # The stat columns carried by rolling features, in a fixed order.
 NBA_STATS = ("pts", "reb", "ast", "fg3m", "fg3a")
 

@@ -61,3 +61,18 @@ def test_threshold_and_empty_roster(spark):
     empty = roster.where(F.lit(False))
     r = names.match_names(props, empty).orderBy("player_name").collect()
     assert all(x.best_player_id is None and x.score == 0.0 and not x.accepted for x in r)
+
+
+def test_mapping_drift_reports_lost_and_overtaken_players(spark):
+    # made-up spellings and players
+    roster = spark.createDataFrame([(1, "Anselm Thorvik"), (2, "Anselm Torvik"), (3, "Boris Quell"), (4, "BORIS Quell Jr.")],
+                                   "player_id bigint, full_name string")
+    mappings = spark.createDataFrame(
+        [("Anselm Torvik", 1, 96.0, True), ("Boris Quell", 4, 99.0, False), ("Cyril Omand", 9, 97.0, False),
+         ("Anselm Thorvik", 2, 100.0, False), ("Boris Quel", 1, None, False)],
+        "odds_api_name string, nba_player_id bigint, confidence double, verified boolean")
+    got = {r.odds_api_name: r for r in names.mapping_drift(mappings, roster).collect()}
+    assert set(got) == {"Anselm Torvik", "Cyril Omand"}  # a tie for the best, certain and unrated mappings are no drift
+    moved, lost = got["Anselm Torvik"], got["Cyril Omand"]
+    assert (moved.best_player_id, moved.best_score, moved.accepted) == (2, 100.0, True) and 95 < moved.mapped_score < 100
+    assert lost.mapped_score is None and not lost.accepted
