@@ -43,8 +43,7 @@ def encode_prop_type(prop_type) -> "F.Column":
 
 
 def model_name(prop_type: str) -> str:
-    suffix = UNIFIED if prop_type == UNIFIED else prop_type.removeprefix("player_")
-    return MODEL_NAME_PREFIX + suffix
+    return MODEL_NAME_PREFIX.rstrip("_") if prop_type == UNIFIED else MODEL_NAME_PREFIX + prop_type.removeprefix("player_")
 
 
 def exact_medians(df: DataFrame, cols, group: list[str]) -> DataFrame:
@@ -102,8 +101,12 @@ def impute(df: DataFrame, group: list[str] | None = None, medians: DataFrame | N
     return j.select(*out)
 
 
-def split_sides(df: DataFrame, group_col: str = "prop_type", validation_days: int = VALIDATION_DAYS) -> DataFrame:
-    """Adds the group's ``cutoff`` (latest date minus two days) and ``side``."""
+def split_sides(df: DataFrame, group_col: str = "prop_type", validation_days: int = VALIDATION_DAYS,
+                cutoff: dt.date | None = None) -> DataFrame:
+    """Adds ``cutoff``, the last training date (by default the group's latest date minus two days), and ``side``."""
+    if cutoff is not None:
+        side = F.when(F.col("game_date") <= F.lit(cutoff), F.lit("train")).otherwise(F.lit("validation"))
+        return df.withColumn("cutoff", F.lit(cutoff)).withColumn("side", side)
     cut = df.groupBy(group_col).agg(F.date_sub(F.max("game_date"), validation_days).alias("cutoff"))
     j = df.join(cut, group_col)
     return j.withColumn("side", F.when(F.col("game_date") <= F.col("cutoff"), F.lit("train"))
@@ -233,15 +236,18 @@ class InsufficientData(ValueError):
     """A prop type has too few labelled rows or an empty side of the time split."""
 
 
-def fit_one(labelled: DataFrame, prop_type: str, params: dict | None = None) -> TrainedModel:
-    """Trains and calibrates one classifier on labelled features of one prop type (or all: ``unified``)."""
+def fit_one(labelled: DataFrame, prop_type: str, params: dict | None = None, cutoff: dt.date | None = None) -> TrainedModel:
+    """Trains and calibrates one classifier on labelled features of one prop type (or all: ``unified``).
+
+    ``cutoff`` sets the last training date, for models that are compared on the same validation dates.
+    """
     params = {**TREE_PARAMS, **(params or {})}
     unified = prop_type == UNIFIED
     rows = labelled if unified else labelled.where(F.col("prop_type") == prop_type)
     rows = rows.withColumn("_g", F.lit(prop_type))
     minimum = MIN_ROWS_UNIFIED if unified else MIN_ROWS_PER_PROP
     prepared = impute(rows, ["_g"])
-    sides = split_sides(prepared, "_g").persist()
+    sides = split_sides(prepared, "_g", cutoff=cutoff).persist()
     counts = sides.groupBy("side").count().collect()
     by_side = {r["side"]: r["count"] for r in counts}
     train_n, val_n = by_side.get("train", 0), by_side.get("validation", 0)
@@ -261,13 +267,13 @@ def fit_one(labelled: DataFrame, prop_type: str, params: dict | None = None) ->
 
 
 def fit_many(labelled: DataFrame, prop_types: list[str], params: dict | None = None,
-             max_parallel: int = 5) -> tuple[list[TrainedModel], dict]:
+             max_parallel: int = 5, cutoff: dt.date | None = None) -> tuple[list[TrainedModel], dict]:
     """Fits several prop models concurrently; returns the models and the skipped types with reasons."""
     labelled = labelled.persist()
 
     def run(p):
         try:
-            return fit_one(labelled, p, params), None
+            return fit_one(labelled, p, params, cutoff), None
         except InsufficientData as e:
             return None, str(e)
 

@@ -304,6 +304,12 @@ def parse_mlb_players(raw: DataFrame, active_only: bool = False, endpoint: str =
     return _last_per_key(rows, ["player_id"], [F.col("pos").desc()]).drop("pos")
 
 
+def known_mlb_people(raw: DataFrame, endpoint: str = "mlb_api/players") -> DataFrame:
+    """Distinct ``player_id`` of everyone in any successful people payload."""
+    people = _object(successes(raw, endpoint), MLB_PEOPLE).select(F.explode("o.people.id").alias("id"))
+    return people.select(F.col("id").try_cast("bigint").alias("player_id")).dropna().distinct()
+
+
 def schedule_games(raw: DataFrame, endpoint: str = "mlb_api/schedule") -> DataFrame:
     """Every listed game of every successful schedule payload, with its state."""
     obj = _object(successes(raw, endpoint), MLB_SCHEDULE)

@@ -19,7 +19,7 @@ from linecraft.sources import feature_store as store
 from linecraft.sources import ledger as ledger_store
 from linecraft.sources.registry import ModelRegistry, model_report as report_rows, promotion_candidates as tag_runs
 from linecraft.sources.tables import Tables
-from linecraft.sports import NBA, NBA_PROP_STATS
+from linecraft.sports import NBA, NBA_PROP_STATS, VALIDATION_DAYS
 
 PROP_TYPES = sorted(NBA_PROP_STATS)
 TRAINED_AT = dt.datetime(2025, 1, 1)
@@ -131,11 +131,15 @@ class TrainingRun:
                  registry_path: str | None = None, params: dict | None = None, trained_at: dt.datetime = TRAINED_AT):
         self.trained_at = trained_at
         self.registry = ModelRegistry(spark, registry_path or scratch_path(spark, "models"))
-        production = self.registry.summary()
-        known = spark.createDataFrame(production.collect(), production.schema)  # one row for each model, before this run
+        self.known = self.production()
         self.models, self.skipped = mdl.fit_many(labelled_features(spark, tables_dir, before), list(prop_types), params)
         self.runs = self.registry.record(self.models, {**mdl.TREE_PARAMS, **(params or {})}, logged_at=trained_at)
-        self.candidates = tag_runs(self.runs, known)
+        self.candidates = tag_runs(self.runs, self.known)
+
+    def production(self) -> DataFrame:
+        """The registry's summary as it is now (one row for each model), whatever is logged later."""
+        now = self.registry.summary()
+        return now.sparkSession.createDataFrame(now.collect(), now.schema)
 
     def promote_candidates(self) -> None:
         """Points the production alias at every candidate of this run."""
@@ -192,6 +196,51 @@ def model_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return report_rows(TrainingRun(spark, tables_dir).candidates)
 
 
+def model_promotion_cycle(spark: SparkSession, tables_dir: str, params: dict | None = None) -> DataFrame:
+    """Two weekly trainings on one registry, each followed by the promotion of the models that beat production.
+
+    The first run knows only what was labelled a week before the newest label. One row per run and trained model.
+    """
+    last = labelled_features(spark, tables_dir).agg(F.max("game_date")).first()[0]
+    path, out = scratch_path(spark, "models"), []
+    for number, before, trained_at in ((1, last - dt.timedelta(days=6), TRAINED_AT), (2, None, TRAINED_AT + dt.timedelta(days=7))):
+        run = TrainingRun(spark, tables_dir, before, registry_path=path, params=params, trained_at=trained_at)
+        run.promote_candidates()
+        out.append(run.runs.join(run.candidates.select("model_name", "version", "is_candidate"), ["model_name", "version"])
+                   .join(run.known.select("model_name", "production_auc"), "model_name", "left")
+                   .join(run.production().select("model_name", "production_version"), "model_name", "left")
+                   .select("model_name", "version", F.lit(number).alias("run"), "train_rows", "val_rows", "auc", "production_auc",
+                           "is_candidate", "production_version"))
+    return mdl.union_all(out)
+
+
+def compare_unified(labelled: DataFrame, registry: ModelRegistry, params: dict | None = None) -> DataFrame:
+    """One model of all prop types against each type's own model, on the same validation dates.
+
+    The unified model is saved in the registry. A type with too few rows for a model of its own has a null ``own_auc``.
+    """
+    labelled = labelled.checkpoint()
+    last = labelled.agg(F.max("game_date")).first()[0]
+    if last is None:
+        raise mdl.InsufficientData("no labelled rows")
+    cutoff = last - dt.timedelta(days=VALIDATION_DAYS)
+    unified = mdl.fit_one(labelled, mdl.UNIFIED, params, cutoff)
+    registry.record([unified], {**mdl.TREE_PARAMS, **(params or {})}, logged_at=TRAINED_AT)
+    own, _ = mdl.fit_many(labelled, PROP_TYPES, params, cutoff=cutoff)
+    own_auc = labelled.sparkSession.createDataFrame([(m.prop_type, m.metrics.get("auc")) for m in own], "prop_type string, own_auc double")
+    train = F.col("game_date") <= F.lit(cutoff)
+    counts = labelled.groupBy("prop_type").agg(F.count_if(train).alias("train_rows"), F.count_if(~train).alias("val_rows"))
+    scores = mdl.evaluate(unified.validation, "calibrated").select("prop_type", F.col("auc").alias("unified_auc"))
+    return counts.join(scores, "prop_type", "left").join(own_auc, "prop_type", "left")
+
+
+def unified_model_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether one model for all prop types would do as well as a model for each."""
+    ensure_checkpoint_dir(spark)
+    registry = ModelRegistry(spark, scratch_path(spark, "models"))
+    return compare_unified(labelled_features(spark, tables_dir), registry)
+
+
 # --- scoring -------------------------------------------------------------------------------
 
 class NothingScored(RuntimeError):

@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -92,6 +93,12 @@ def written(spark: SparkSession, run: RunResult, label: str) -> Tables:
     return Tables(spark, folder)
 
 
+def recent_scores(scores: DataFrame, days: int) -> DataFrame:
+    """Scores that changed in the days before their payload was fetched, however long ago that was, or at no known time."""
+    since = F.col("fetched_at") - F.make_dt_interval(F.lit(days))
+    return scores.where((F.col("last_update") >= since) | F.col("last_update").isNull())
+
+
 def merge_scores_into(games: DataFrame, flat_scores: DataFrame) -> tuple[DataFrame, DataFrame]:
     known = flat_scores.join(games.select("game_id"), "game_id", "left_semi")
     unknown = flat_scores.join(games.select("game_id"), "game_id", "left_anti").select("game_id").distinct()
@@ -108,7 +115,7 @@ def odds_refresh(spark: SparkSession, t: Tables, spec: SportSpec) -> RunResult:
     games = merge_events(t.games, pl.flatten_events(ev, [spec.endpoint("events")]))
     odds_new = odds_rows(t.odds, pl.flatten_odds(od, [spec.endpoint("odds")]))
     props_new = new_prop_rows(t.player_props, pl.flatten_props(pp, [spec.endpoint("player_props")]))
-    scores, unknown = merge_scores_into(games, pl.flatten_scores(sc, [spec.endpoint("scores")]))
+    scores, unknown = merge_scores_into(games, recent_scores(pl.flatten_scores(sc, [spec.endpoint("scores")]), LOOKBACK_DAYS))
     status = rawlog.batch_status(pp, [spec.endpoint("player_props")])
     return RunResult(
         tables={"games": games, "odds": t.odds.unionByName(odds_new),
@@ -135,9 +142,7 @@ def odds_backfill_run(spark: SparkSession, t: Tables, spec: SportSpec, date_from
     odds_flat = pl.flatten_odds(raw, [spec.endpoint("odds")]).join(range_games, "game_id", "left_semi")
     odds_new = odds_rows(t.odds, odds_flat)
     props_new = new_prop_rows(t.player_props, pl.flatten_props(raw, [spec.endpoint("player_props")]))
-    # each payload reports scores of the days before it was fetched, however long ago that was
-    recent = F.col("last_update") >= F.col("fetched_at") - F.make_dt_interval(F.lit(BACKFILL_SCORE_WINDOW_DAYS))
-    sc = pl.flatten_scores(raw, [spec.endpoint("scores")]).where(recent | F.col("last_update").isNull())
+    sc = recent_scores(pl.flatten_scores(raw, [spec.endpoint("scores")]), BACKFILL_SCORE_WINDOW_DAYS)
     scores, unknown = merge_scores_into(games, sc)
     return RunResult(
         tables={"games": games, "scores": scores, "odds": t.odds.unionByName(odds_new),
@@ -187,7 +192,10 @@ def nba_stats_backfill_run(spark: SparkSession, t: Tables, start: str, end: str)
     team_rows, failed = entities.new_team_logs(season_payloads(raw, seasons, "nba_api/team_game_logs"),
                                                t.team_game_logs)
     season_stats = entities.merge_team_season(season_payloads(raw, seasons, "nba_api/team_season_stats"))
-    return RunResult(tables={"players": players, "player_game_logs": logs, "team_season_stats": season_stats},
+    team_logs = t.team_game_logs.unionByName(
+        team_rows.withColumn("id", F.xxhash64("team_id", "nba_game_id")), allowMissingColumns=True)
+    return RunResult(tables={"players": players, "player_game_logs": logs, "team_game_logs": team_logs,
+                             "team_season_stats": season_stats},
                      reports={"new_player_logs": added, "rejected_player_logs": parsed.where(
                          F.col("reject_reason").isNotNull()), "new_team_logs": team_rows,
                          "failed_team_log_payloads": failed})
@@ -197,7 +205,9 @@ SEASONS = ("2022-23", "2024-25")
 
 
 def nba_stats_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return nba_stats_backfill_run(spark, Tables(spark, tables_dir), *SEASONS).tables["player_game_logs"]
+    """Backfills three basketball seasons into a new folder of tables and returns the player logs from there."""
+    run = nba_stats_backfill_run(spark, Tables(spark, tables_dir), *SEASONS)
+    return written(spark, run, "nba-backfill").player_game_logs.select(*LOG_COLUMNS)
 
 
 def late_rows(spark: SparkSession, t: Tables, as_of: dt.date, days: int = LOOKBACK_DAYS) -> DataFrame:
@@ -263,16 +273,14 @@ def nba_stats_daily_run(spark: SparkSession, t: Tables, as_of: dt.date, settled_
 
 
 def nba_stats_daily_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Runs the daily stats job and reports the size of every table it produced."""
+    """Runs the daily stats job, writes its tables to a new folder and reports the size of every table and report."""
     from linecraft.plans.ledger import settlement_clock
     as_of, run_ts = settlement_clock(spark, tables_dir)
     run = nba_stats_daily_run(spark, Tables(spark, tables_dir), as_of, run_ts, "2024-25")
-    parts = [df.agg(F.count("*").alias("rows")).select(F.lit(name).alias("output"), "rows")
-             for name, df in {**run.tables, **run.reports}.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    stored = written(spark, run, "nba-stats")
+    results = {**{name: getattr(stored, name) for name in run.tables}, **run.reports}
+    sizes = [df.agg(F.count("*").alias("rows")).select(F.lit(name).alias("output"), "rows") for name, df in results.items()]
+    return reduce(DataFrame.unionByName, sizes)
 
 
 # --- baseball stats --------------------------------------------------------------------------
@@ -282,22 +290,32 @@ BATTER_COLUMNS = ["player_id", "mlb_game_pk", "season", "game_date", "matchup",
                   "strikeouts", "stolen_bases", "total_bases"]
 
 
-def batter_lines(raw: DataFrame, start, end) -> DataFrame:
-    """One row per batter with plate appearances in final games of a date window."""
-    games = pl.mlb_final_games(raw).where(F.col("game_date").between(F.lit(start).cast("date"),
-                                                                     F.lit(end).cast("date")))
-    box = pl.boxscore_batters(raw).where(F.col("has_batting") & (F.col("plateAppearances") > 0))
-    j = box.join(games, "mlb_game_pk")
-    order = F.struct("side_pos", "player_pos")
-    rows = j.select(
+def batter_rows(box: DataFrame, games: DataFrame) -> DataFrame:
+    """Every batter with plate appearances in the given games, as log rows with their place in the raw log."""
+    batted = box.where(F.col("has_batting") & (F.col("plateAppearances") > 0) & F.col("player_id").isNotNull())
+    return batted.join(games, "mlb_game_pk").select(
         "player_id", "mlb_game_pk", F.date_format("game_date", "yyyy").alias("season"), "game_date",
         F.concat_ws(" @ ", "away_abbr", "home_abbr").alias("matchup"), "team_id", "opponent_team_id",
         F.col("plateAppearances").alias("plate_appearances"), F.col("atBats").alias("at_bats"), "hits", "doubles",
         "triples", F.col("homeRuns").alias("home_runs"), "rbi", "runs", F.col("baseOnBalls").alias("walks"),
         F.col("strikeOuts").alias("strikeouts"), F.col("stolenBases").alias("stolen_bases"),
-        F.col("totalBases").alias("total_bases"), order.alias("_order"))
-    return merge.first_per_key(rows.where(F.col("player_id").isNotNull()), ["player_id", "mlb_game_pk"],
-                               F.col("_order")).select(*BATTER_COLUMNS)
+        F.col("totalBases").alias("total_bases"), "fetched_at", "raw_id", "side_pos", "player_pos")
+
+
+BATTER_KEY = ["player_id", "mlb_game_pk"]
+
+
+def batter_lines(raw: DataFrame, start, end) -> DataFrame:
+    """One row per batter with plate appearances in final games of a date window, from each game's newest box score."""
+    games = pl.mlb_final_games(raw).where(F.col("game_date").between(F.lit(start).cast("date"),
+                                                                     F.lit(end).cast("date")))
+    return merge.first_per_key(batter_rows(pl.boxscore_batters(raw), games), BATTER_KEY, F.struct("side_pos", "player_pos"))
+
+
+def with_new_lines(stored: DataFrame, lines: DataFrame) -> DataFrame:
+    """The stored batter logs and, for each player and game not among them, the first fetched line."""
+    new = merge.insert_if_absent(stored, lines, BATTER_KEY, F.struct("fetched_at", "raw_id", "side_pos", "player_pos"))
+    return stored.unionByName(new.withColumn("id", F.xxhash64(*BATTER_KEY)).select(*stored.columns))
 
 
 def batter_rejects(raw: DataFrame) -> DataFrame:
@@ -309,22 +327,63 @@ def batter_rejects(raw: DataFrame) -> DataFrame:
         F.col("reject_reason").isNotNull())
 
 
+def mlb_entities(t: Tables) -> dict:
+    """Baseball teams, players and names after this run: the newest payloads merged into what is stored."""
+    raw = t.raw_api_responses
+    merged = {}
+    for name, key, batch in (("mlb_teams", "team_id", pl.parse_mlb_teams(raw)),
+                             ("mlb_players", "player_id", entities.mlb_players_with_teams(raw))):
+        attributes = [c for c in batch.columns if c != key]
+        merged[name] = merge.upsert(t.stored_or(name, batch.limit(0)), batch, [key], attributes)
+    mappings, props = entities.resolve_mlb_names(t.player_props, t.games, raw)
+    return {**merged, "mlb_player_name_mappings": mappings, "player_props": props}
+
+
 def mlb_stats_run(spark: SparkSession, t: Tables, start, end) -> RunResult:
+    """Daily baseball run: entities, and the batter lines of a date window that are not stored yet."""
     raw = t.raw_api_responses
-    teams = pl.parse_mlb_teams(raw)
-    players = entities.mlb_players_with_teams(raw)
     lines = batter_lines(raw, start, end)
-    new_maps, props = entities.resolve_mlb_names(t.player_props, t.games, raw)
-    return RunResult(tables={"mlb_teams": teams, "mlb_players": players, "mlb_player_game_logs": lines,
-                             "mlb_player_name_mappings": new_maps, "player_props": props},
-                     reports={"rejected_batter_lines": batter_rejects(raw)})
+    return RunResult(tables={**mlb_entities(t), "mlb_player_game_logs": with_new_lines(t.mlb_player_game_logs, lines)},
+                     reports={"batter_lines": lines.select(*BATTER_COLUMNS), "rejected_batter_lines": batter_rejects(raw)})
 
 
 MLB_WINDOW = (dt.date(2024, 3, 1), dt.date(2025, 11, 30))
 
 
 def mlb_stats_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return mlb_stats_run(spark, Tables(spark, tables_dir), *MLB_WINDOW).tables["mlb_player_game_logs"]
+    """Runs the baseball stats job, writes its tables to a new folder and returns the window's batter lines."""
+    run = mlb_stats_run(spark, Tables(spark, tables_dir), *MLB_WINDOW)
+    written(spark, run, "mlb-stats")
+    return run.reports["batter_lines"]
+
+
+def mlb_stats_backfill_run(spark: SparkSession, t: Tables, first: str, last: str) -> RunResult:
+    """Loads the batter lines of a season range from every landed box score; the first fetched line of a key is kept.
+
+    A game counts once any schedule lists it as final; its date and teams come from the first such listing. Lines of
+    players that no people payload names are rejected.
+    """
+    raw = t.raw_api_responses
+    finals = pl.schedule_games(raw).where(F.col("state") == "Final").withColumn("season", F.date_format("game_date", "yyyy"))
+    listing = F.struct("fetched_at", "raw_id", "date_pos", "game_pos")
+    games = merge.fold_batches(scope.season_scope(finals, first, last, baseball=True), ["mlb_game_pk"], listing, [],
+                               ["game_date", "home_abbr", "away_abbr"])
+    box = pl.boxscore_batters(raw, newest_only=False)
+    rows = batter_rows(box, games)
+    known = pl.known_mlb_people(raw)
+    strangers = rows.join(known, "player_id", "left_anti").select("mlb_game_pk", "player_id", F.lit("unknown_player").alias("reject_reason"))
+    lines = rows.join(known, "player_id", "left_semi")
+    return RunResult(tables={**mlb_entities(t), "mlb_player_game_logs": with_new_lines(t.mlb_player_game_logs, lines)},
+                     reports={"rejected_batter_lines": strangers})
+
+
+MLB_SEASONS = ("2023", "2025")
+
+
+def mlb_stats_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Backfills three baseball seasons into a new folder of tables and returns the batter logs from there."""
+    run = mlb_stats_backfill_run(spark, Tables(spark, tables_dir), *MLB_SEASONS)
+    return written(spark, run, "mlb-backfill").mlb_player_game_logs.select(*BATTER_COLUMNS)
 
 
 LATE_DATA_LOOKBACK_SQL = """

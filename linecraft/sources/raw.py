@@ -62,7 +62,7 @@ def newest_per_key(rows: DataFrame, key: str) -> DataFrame:
     The choice is made on ids and times alone, so that whole payloads are neither sorted nor shuffled for it.
     """
     newest = rows.groupBy(key).agg(F.max(F.struct("fetched_at", "id")).alias("newest")).select("newest.id")
-    return rows.where(F.col(key).isNotNull()).join(newest, "id", "left_semi")
+    return rows.join(newest, "id", "left_semi")
 
 
 def latest_per_endpoint(raw: DataFrame, endpoints=None) -> DataFrame:

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from linecraft.functions.boosting import BoostedTrees
+from linecraft.sources.tables import path_exists
 
 RUN_SCHEMA = T.StructType([
     T.StructField("model_name", T.StringType()), T.StructField("version", T.IntegerType()),
@@ -49,21 +50,15 @@ class ModelRegistry:
     def _path(self, *parts) -> str:
         return os.path.join(self.root, *parts)
 
-    def _exists(self, path: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(p)
-
     def runs(self) -> DataFrame:
         path = self._path("runs")
-        if not self._exists(path):
+        if not path_exists(self.spark, path):
             return self.spark.createDataFrame([], RUN_SCHEMA)
         return self.spark.read.schema(RUN_SCHEMA).parquet(path)
 
     def aliases(self) -> DataFrame:
         path = self._path("aliases")
-        if not self._exists(path):
+        if not path_exists(self.spark, path):
             return self.spark.createDataFrame([], ALIAS_SCHEMA)
         return self.spark.read.schema(ALIAS_SCHEMA).parquet(path)
 
@@ -115,7 +110,7 @@ class ModelRegistry:
         base = self._path("models", model_name, f"v{version}")
         clf = BoostedTrees.from_json(self.spark.read.parquet(os.path.join(base, "classifier")).first()[0])
         cal_path = os.path.join(base, "calibrator")
-        cal = IsotonicRegressionModel.load(cal_path) if self._exists(cal_path) else None
+        cal = IsotonicRegressionModel.load(cal_path) if path_exists(self.spark, cal_path) else None
         return clf, cal
 
 

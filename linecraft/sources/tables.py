@@ -26,6 +26,12 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists in whatever store its path names."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 class Tables:
     """Attribute access to the stored tables of one folder: ``Tables(spark, d).games``.
 
@@ -46,5 +52,11 @@ class Tables:
             return self._overrides[name]
         return read_table(self.spark, self.tables_dir, name)
 
+    def stored_or(self, name: str, default: DataFrame) -> DataFrame:
+        """The table if an earlier run has written it, else ``default``."""
+        if name in self._overrides or path_exists(self.spark, table_path(self.tables_dir, name)):
+            return getattr(self, name)
+        return default
+
     def replace(self, **tables: DataFrame) -> "Tables":
         return Tables(self.spark, self.tables_dir, {**self._overrides, **tables})

@@ -94,3 +94,27 @@ def test_approximate_quartiles_stay_within_rank_error(spark, data_root):
             exact_rank = max(1, math.ceil(q * n))
             ranks = [i + 1 for i, x in enumerate(vals) if x == v]
             assert ranks and min(abs(k - exact_rank) for k in ranks) <= 0.01 * n + 1e-9
+
+
+def test_baseball_backfill_keeps_stored_lines_and_a_second_run_adds_nothing(spark, data_root):
+    t = Tables(spark, os.path.join(data_root, "sf0.001"))
+    stored = t.mlb_player_game_logs
+    run = refresh.mlb_stats_backfill_run(spark, t, *refresh.MLB_SEASONS)
+    after = refresh.written(spark, run, "mlb-backfill-test")
+    logs = after.mlb_player_game_logs
+    assert logs.count() > stored.count() and stored.exceptAll(logs.select(*stored.columns)).isEmpty()
+    assert logs.groupBy("player_id", "mlb_game_pk").count().where("count > 1").isEmpty()
+    merged = t.replace(mlb_player_game_logs=logs, mlb_teams=after.mlb_teams, mlb_players=after.mlb_players)
+    again = refresh.mlb_stats_backfill_run(spark, merged, *refresh.MLB_SEASONS).tables
+    assert again["mlb_player_game_logs"].count() == logs.count()
+    assert _rows(again["mlb_teams"]) == _rows(after.mlb_teams) != []
+
+
+def test_daily_stats_jobs_write_every_table(spark, data_root):
+    tables_dir = os.path.join(data_root, "sf0.001")
+    sizes = {r.output: r.rows for r in refresh.nba_stats_daily_refresh(spark, tables_dir).collect()}
+    t = Tables(spark, tables_dir)
+    assert sizes["player_props"] == t.player_props.count() and sizes["games"] == t.games.count()
+    assert sizes["player_game_logs"] == t.player_game_logs.count() + sizes["new_player_logs"]
+    lines = refresh.mlb_stats_refresh(spark, tables_dir)
+    assert lines.columns == refresh.BATTER_COLUMNS and not lines.isEmpty()

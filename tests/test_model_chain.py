@@ -97,3 +97,14 @@ def test_backtest_counts_every_scored_row(spark, data_root):
     assert list(days) == [mdl.as_date(last)]
     assert (days[last].scored, days[last].labelled) == (rows.count(), rows.where("actual_result is not null").count())
     assert days[last].top10_hits <= days[last].top10_graded <= 10
+
+
+def test_unified_model_is_compared_on_the_same_dates(spark, tmp_path):
+    # rebounds has too few rows for a model of its own
+    both = features(spark, 600).unionByName(features(spark, 600, "player_assists", 2)).unionByName(features(spark, 40, "player_rebounds", 3))
+    registry = ModelRegistry(spark, str(tmp_path / "models"))
+    got = {r.prop_type: r for r in modeling.compare_unified(both, registry, FEW).collect()}
+    assert {p: (r.train_rows, r.val_rows) for p, r in got.items()} == {
+        "player_points": (480, 120), "player_assists": (480, 120), "player_rebounds": (32, 8)}
+    assert got["player_points"].own_auc > 0.75 and got["player_points"].unified_auc > 0.75 and got["player_rebounds"].own_auc is None
+    assert registry.load("nba_prop_model", 1)[0] is not None
