@@ -1,6 +1,7 @@
 """Personal data and licences in texts. All persons, numbers and addresses are made up."""
 import random
 import re
+import textwrap
 
 from linecraft.llm import licences
 from linecraft.llm import personal_data as pd
@@ -75,3 +76,56 @@ def test_licences(spark):
     n = len(ODD_TEXTS)
     got = sorted((r.doc_id - n, r.licence, r.sentences) for r in licences.scan_licences(documents(spark, texts, "licence")).collect())
     assert got == [(0, "Apache-2.0", 1), (1, "MIT", 2), (3, "CC-BY-NC-4.0", 1), (3, "MIT", 1), (4, "unknown", 1)]
+
+
+def named(text):
+    return [licence for licence, _, _ in licences.match_rules(licences.sentence_ids(text))]
+
+
+def test_wrapped_licence_texts():
+    mit = ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation "
+           "files (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, "
+           "modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software "
+           "is furnished to do so, subject to the following conditions:\n\nThe above copyright notice and this permission notice shall be "
+           "included in all copies or substantial portions of the Software.")
+    bsd = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following "
+           "conditions are met:\n\n1. Redistributions of source code must retain the above copyright notice, this list of conditions and the "
+           "following disclaimer.\n\n2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions "
+           "and the following disclaimer in the documentation and/or other materials provided with the distribution.")
+    endorse = ("\n\n3. Neither the name of the Example Society nor the names of its contributors may be used to endorse or promote products "
+               "derived from this software without specific prior written permission.")
+    gnu = ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} Public License as "
+           "published by the Free Software Foundation; either version {} of the License, or (at your option) any later version.")
+    apache = ("Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the "
+              "License. You may obtain a copy of the License at\n\nhttp://www.apache.org/licenses/LICENSE-2.0")
+    isc = ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided "
+           "that the above copyright notice and this permission notice appear in all copies.")
+    mpl = "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy was not distributed, ask."
+    for text, licence in [(mit, "MIT"), (bsd, "BSD-2-Clause"), (bsd + endorse, "BSD-3-Clause"), (apache, "Apache-2.0"), (isc, "ISC"),
+                          (gnu.format("General", 3), "GPL-3.0-or-later"), (gnu.format("General", 2), "GPL-2.0-or-later"),
+                          (gnu.format("Lesser General", 2.1), "LGPL-2.1-or-later"),
+                          (gnu.format("Affero General", 3), "AGPL-3.0-or-later"), (mpl, "MPL-2.0")]:
+        for width in (40, 72, 10_000):
+            for mark in ("", "# ", " * ", "// ", "dnl "):
+                lines = [line for part in text.split("\n\n") for line in [*textwrap.wrap(part, width), ""]]
+                assert named("\n".join(mark + line for line in lines)) == [licence], (licence, width, mark)
+
+
+def test_notices_that_name_a_licence():
+    for text, expected in {
+        "This project is licensed under the MIT License": ["MIT"],
+        "My tool\nReleased under the MIT License\nCopyright 2020 Example": ["MIT"],
+        "This work is licensed under the GNU General\nPublic License, version 3.": ["GPL-3.0"],
+        "Distributed under version 2 of the GNU General Public License.": ["GPL-2.0"],
+        "Released under the GPLv2+. 3 files": ["GPL-2.0-or-later"],
+        "It is available under the terms of the GPL. 3 files": ["GPL"],
+        "Licensed under either of Apache License, Version 2.0 or MIT license at your option.": ["Apache-2.0", "MIT"],
+        "Licensed under CC BY-SA 4.0.": ["CC-BY-SA-4.0"],
+        "This page is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.": ["CC-BY-NC-SA-4.0"],
+        "Data are released under CC0.": ["CC0-1.0"],
+        "# SPDX-License-Identifier: LGPL-2.1-only": ["LGPL-2.1-only"],
+        '{"license": "BSD-3-Clause"}': ["BSD-3-Clause"],
+        "This file is not licensed under the MIT License.": [],
+        "The MIT campus is open. We discussed the Apache licence.": [],
+    }.items():
+        assert named(text) == expected, text
