@@ -45,7 +45,8 @@ def test_words_that_disclose_a_person(spark):
     docs = documents(spark, texts, "spans")
     rows = {r.doc_id: r.spans for r in pd.personal_spans(docs).collect()}
     named = [[texts[i][s.start:s.end] for s in rows[i]] for i in range(len(texts)) if rows[i]]
-    assert named == [["Zanthia", "ann@mail.example"]] * 6 + [[f"bob{i}@mail.example"] for i in range(6)]
+    # "number", too, stands in all documents with this address and in no other
+    assert named == [["Zanthia", "ann@mail.example", "number"]] * 6 + [[f"bob{i}@mail.example"] for i in range(6)]
     clean = {r.doc_id: r.text for r in pd.sanitise(docs).collect()}
     assert "ann@" not in clean[0] and "bob1@" not in clean[7] and clean[7].startswith(common + " <email>")
     assert {i: t for i, t in clean.items() if i >= 12} == {i: t for i, t in enumerate(texts) if i >= 12}
@@ -60,6 +61,23 @@ def test_disclosure_threshold(spark):
     assert not any(rows[i] for i in range(4, 64))
 
 
+def test_disclosing_words_are_masked_in_the_whole_document(spark):
+    common = "please write to the office about the plan and the next meeting"
+    far = f"{common}\n\n" * 20
+    texts = [f"Zanthia was here.\n\n{far}Zanthia ann@mail.example\n\n{far}Regards, Zanthia",
+             f"Write to bob@mail.example\n\n{far}Quorvin", f"bob@mail.example\n\n{far}Quorvin, Melbrith"]
+    texts += [f"{common} was here regards"] * 40 + ["Ostrevan is away"]
+    clean = {r.doc_id: r.text for r in pd.sanitise(documents(spark, texts)).collect()}
+    assert len(clean) == len(texts) and not re.search("Zanthia|Quorvin|Melbrith|@", " ".join(clean[i] for i in range(3)))
+    assert all(clean[i].count(common) == texts[i].count(common) for i in range(3))
+    assert all(clean[i] == texts[i] for i in range(3, len(texts)))
+
+
+def test_a_common_address_is_not_disclosed_by_chance(spark):
+    texts = [f"the office@mail.example and word{i}" for i in range(20)] + ["the rest and more"] * 20
+    assert all(len(r.spans) == bool(r.doc_id < 20) for r in pd.personal_spans(documents(spark, texts)).collect())
+
+
 def test_masks():
     text = "Call 42 Ann now"
     assert pd.mask(text, [(5, 4, 7), (8, 4, 11), (12, 5, 15)]) == "Call <number> <name> "
