@@ -11,8 +11,8 @@ bounds of block-max WAND in front of any scoring:
    skipped;
 3. the scores of the items in the blocks that are left.
 
-A retrieved item counts as leaked only if the passage also repeats its question and its answer, each by at least 80 %
-of its five-word shingles.
+A retrieved item counts as leaked only if the passage also repeats at least 80 % of its five-word shingles: of its
+question and of its answer where the item marks the answer, of both together otherwise.
 """
 
 from __future__ import annotations
@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from linecraft.llm.columns import field, keep_rows, text_chunks
+from linecraft.session import ensure_checkpoint_dir
 
 WORD = re.compile(r"\w+")
 ANSWER = re.compile(r"(?im)^\s*(?:answer|a)\s*:")
@@ -57,12 +58,22 @@ def question_and_answer(text: str) -> tuple[str, str]:
     return (" ".join(parts[:-1]), parts[-1]) if len(parts) > 1 else (text, text)
 
 
+@dataclass
+class Frequencies:
+    """Test items of a whole benchmark, their average number of words, and the items that hold each word."""
+
+    items: int
+    average: float
+    documents: dict[str, int]
+
+
 @dataclass
 class TestItemIndex:
-    """Postings (items and weights) of every word, its largest weight in each block, and each item's verification parts."""
+    """Postings (items and weights) of every word, its largest weight in each block, and each item's verification parts
+    (shingles of question and answer, and whether the answer is marked)."""
 
     ids: list
-    parts: list[tuple[set, set]]
+    parts: list[tuple[set, set, bool]]
     longest: int
     threshold: float
     terms: dict[str, int]
@@ -71,29 +82,32 @@ class TestItemIndex:
     block_best: np.ndarray
 
     @classmethod
-    def build(cls, items: list[tuple[object, str]], threshold: float = THRESHOLD) -> TestItemIndex:
-        """Indexes (id, text) pairs; items without words are left out."""
+    def build(cls, items: list[tuple[object, str]], threshold: float = THRESHOLD,
+              whole: Frequencies | None = None) -> TestItemIndex:
+        """Indexes (id, text) pairs; items without words are left out. ``whole`` describes the benchmark that the items
+        are a part of; without it they are all of it."""
         words = [(i, t, w) for i, t in items if (w := words_of(t or ""))]
-        n, average = len(words), sum(len(w) for *_, w in words) / max(1, len(words))
-        documents = Counter(t for *_, w in words for t in set(w))
+        whole = whole or Frequencies(len(words), sum(len(w) for *_, w in words) / max(1, len(words)),
+                                     Counter(t for *_, w in words for t in set(w)))
+        n, average = whole.items, whole.average
         # the usual inverse document frequency; words of half of the items or more only decide between equals
-        rarity = {t: max(1e-3, math.log((n - d + 0.5) / (d + 0.5))) for t, d in documents.items()}
+        rarity = {t: max(1e-3, math.log((n - d + 0.5) / (d + 0.5))) for t, d in whole.documents.items()}
         found, pivots = defaultdict(list), set()
         for k, (_, _, w) in enumerate(words):
             weights = {t: rarity[t] * f * (K1 + 1) / (f + K1 * (1 - B + B * len(w) / average)) for t, f in Counter(w).items()}
-            whole = sum(weights.values())
+            own = sum(weights.values())
             below = 0.0
             for t, x in sorted(weights.items(), key=lambda p: p[1]):
-                found[t].append((k, x / whole))
-                below += x / whole
+                found[t].append((k, x / own))
+                below += x / own
                 if below >= threshold - 1e-9:
                     pivots.add(t)
         postings = {t: (np.array([k for k, _ in p]), np.array([x for _, x in p])) for t, p in found.items()}
         terms = {t: i for i, t in enumerate(postings)}
-        block_best = np.zeros((len(terms), n // BLOCK + 1), np.float32)
+        block_best = np.zeros((len(terms), len(words) // BLOCK + 1), np.float32)
         for t, (k, x) in postings.items():
             np.maximum.at(block_best[terms[t]], k // BLOCK, x)
-        parts = [tuple(shingles(words_of(p)) for p in question_and_answer(t)) for _, t, _ in words]
+        parts = [(*(shingles(words_of(p)) for p in question_and_answer(t)), bool(ANSWER.search(t))) for _, t, _ in words]
         return cls([i for i, *_ in words], parts, max((len(w) for *_, w in words), default=0),
                    threshold, terms, frozenset(pivots), postings, block_best)
 
@@ -124,18 +138,42 @@ class TestItemIndex:
                 continue
             own = {tuple(passage[i:i + n]) for n in range(1, SHINGLE + 1) for i in range(len(passage) - n + 1)}
             for k, share in found:
-                question, answer = (len(p & own) / len(p) if p else 1.0 for p in self.parts[k])
-                if min(question, answer) >= OVERLAP and (share, question, answer) > leaked.get(k, (0.0,)):
+                *parts, marked = self.parts[k]
+                question, answer = (len(p & own) / len(p) if p else 1.0 for p in parts)
+                repeated = min(question, answer) if marked else sum(len(p & own) for p in parts) / sum(map(len, parts))
+                if repeated >= OVERLAP and (share, question, answer) > leaked.get(k, (0.0,)):
                     leaked[k] = share, question, answer
         return leaked
 
 
 def _indexes(items: DataFrame, id_col: str, text_col: str):
-    """One index for each part of the benchmark, so that neither driver nor task holds more than a part."""
+    """One index for each part of the benchmark, so that neither driver nor task holds more than a part. Words weigh the
+    same in all of them."""
     parts = -(-items.count() // ITEMS_AT_ONCE)
+    if parts <= 1:
+        chosen = items.select(id_col, text_col).orderBy(id_col, text_col)
+        yield from (TestItemIndex.build([tuple(r) for r in chosen.collect()]) for _ in range(parts))
+        return
+    ensure_checkpoint_dir(items.sparkSession)
+    part_of = F.pmod(F.xxhash64(id_col, text_col), F.lit(parts))
+
+    def run(batches):
+        for batch, texts in text_chunks(batches):
+            words = [words_of(t) for t in texts]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(map(len, words), pa.int64()),
+                                              pa.array([sorted(set(w)) for w in words], pa.list_(pa.string()))],
+                                             names=["part", "length", "words"])
+
+    words = (items.select(part_of.cast("long").alias("part"), text_col)
+             .mapInArrow(run, "part long, length long, words array<string>").where("length > 0"))
+    n, average = words.agg(F.count("*"), F.avg("length")).first()
+    counts = (words.select("part", F.explode("words").alias("word")).groupBy("word")
+              .agg(F.count("*").alias("documents"), F.collect_set("part").alias("parts")).checkpoint())
     for k in range(parts):
-        part = items.where(F.pmod(F.xxhash64(id_col, text_col), F.lit(parts)) == k) if parts > 1 else items
-        yield TestItemIndex.build([tuple(r) for r in part.select(id_col, text_col).orderBy(id_col, text_col).collect()])
+        documents = dict(map(tuple, counts.where(F.array_contains("parts", F.lit(k).cast("long")))
+                             .select("word", "documents").collect()))
+        chosen = items.where(part_of == k).select(id_col, text_col).orderBy(id_col, text_col)
+        yield TestItemIndex.build([tuple(r) for r in chosen.collect()], whole=Frequencies(n, average or 0.0, documents))
 
 
 def leaked_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text",

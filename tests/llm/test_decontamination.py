@@ -36,6 +36,25 @@ def test_a_large_benchmark_is_searched_in_parts(spark, monkeypatch):
     assert {(r.doc_id, r.item_id) for r in found} == {(i + 1, i) for i in range(5)}
 
 
+def test_scores_do_not_depend_on_the_parts(spark, monkeypatch):
+    items = [f"what is the {w} of item {w}{w} in this list. it is {w}ish and {w}less today." for w in ("alpha", "beta", "gamma", "delta", "eps")]
+    docs = documents(spark, [f"before {t} after".replace("list", "row") for t in items])
+    tests = spark.createDataFrame([*enumerate(items), (9, None)], "item_id int, text string")
+    monkeypatch.setattr(dc, "OVERLAP", 0.3)
+    shares = lambda: {(r.doc_id, r.item_id): round(r.share, 9) for r in dc.leaked_items(docs, tests).collect()}
+    whole = shares()
+    monkeypatch.setattr(dc, "ITEMS_AT_ONCE", 2)
+    assert len(whole) == 5 and shares() == whole
+
+
+def test_items_without_a_marked_answer_are_compared_as_a_whole():
+    question = "which of the seven rivers in the northern valley carries the most water after the long rains of early spring?"
+    index = dc.TestItemIndex.build([(0, f"{question} The Orla."), (1, "a b c d e f g h"), (2, "other words stand here")])
+    assert all(0 in index.search(f"{question}{end}") for end in (" The Orla.", "", " The Esk."))
+    marked = dc.TestItemIndex.build([(0, f"{question}\nAnswer: The Orla."), (1, "a b c d e f g h"), (2, "other words stand here")])
+    assert 0 in marked.search(f"{question} The Orla.") and 0 not in marked.search(question)
+
+
 def test_question_and_answer():
     assert dc.question_and_answer("What?\nAnswer: four") == ("What?\n", " four")
     assert dc.question_and_answer("One. Two. Three.") == ("One. Two.", "Three.")
