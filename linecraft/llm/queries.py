@@ -8,8 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linecraft.llm import (chat_format, decontamination, fingerprints, licences, packing, personal_data, quality,
-                           simhash, token_counts, toxicity)
+from linecraft.llm import (chat_format, clusters, decontamination, fingerprints, licences, nearest, packing, personal_data,
+                           phrases, quality, simhash, token_counts, toxicity)
 from linecraft.llm.tokenizer import default_path
 from linecraft.sources.tables import read_table
 
@@ -97,7 +97,28 @@ def leaked_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decontamination.leaked_items(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
 
 
-def toxic_documents(docs: DataFrame, labels: DataFrame, categories: list[str]) -> DataFrame:
-    """The documents whose last category is likelier than not, with the probability of each category."""
-    scored = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labels, categories), categories)
-    return scored.where(F.col(f"p_{categories[-1]}") >= TOXIC_FROM)
+def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documents that are likelier toxic than not, with their probability of being good and of being toxic.
+
+    The chain judges quality first, then toxicity: junk is seldom toxic.
+    """
+    docs, categories = read_table(spark, tables_dir, "documents"), ["quality", "toxic"]
+    models = toxicity.fit_toxicity(docs, read_table(spark, tables_dir, "labels"), categories)
+    return toxicity.score_toxicity(docs, models, categories).where(F.col("p_toxic") >= TOXIC_FROM)
+
+
+def common_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return phrases.collocations(read_table(spark, tables_dir, "documents"))
+
+
+def nearest_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five vectors nearest to every fiftieth vector, by inner product."""
+    return nearest.nearest_vectors(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forty clusters of vectors, with how tight they are and a digest of each centroid."""
+    placed = clusters.cluster_vectors(read_table(spark, tables_dir, "embeddings"))
+    digest = F.sha2(F.concat_ws(",", F.col("centroid").cast("array<string>")), 256)
+    return placed.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", digest.alias("centroid_sha256"))

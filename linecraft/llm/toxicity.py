@@ -118,7 +118,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, categories: list[str], limi
     """
     complete = labels.select(F.col(id_col).alias("_id"), *(F.col(c).cast("int") for c in categories)).dropna()
     chosen = complete.orderBy(F.xxhash64("_id"), *categories).limit(limit)
-    rows = docs.join(F.broadcast(chosen), F.col(id_col) == F.col("_id")).select("_id", *categories, text_col)
+    texts = docs.select(F.col(id_col).alias("_doc"), F.col(text_col).alias("_text"))
+    rows = texts.join(F.broadcast(chosen), F.col("_doc") == F.col("_id")).select("_id", *categories, "_text")
 
     def run(batches):
         for part, texts in text_chunks(batches):

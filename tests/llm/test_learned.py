@@ -1,7 +1,10 @@
 """Quality and toxicity classifiers: accuracy on documents that training did not see. All texts are made up."""
+import os
 import random
 
-from linecraft.llm import quality, toxicity
+import numpy as np
+
+from linecraft.llm import quality, queries, toxicity
 from tests.llm.rows import ODD_TEXTS, documents
 
 
@@ -56,3 +59,23 @@ def test_toxicity_chain_on_unseen_documents(spark):
     scored = {r.doc_id: r.p_toxic for r in toxicity.score_toxicity(docs, models, ["shouting", "toxic"]).collect()}
     assert sum((scored[i] >= 0.5) == bool(rude) for i, _, _, rude in unseen) >= 195
     assert toxicity.score_toxicity(documents(spark, ODD_TEXTS), models, ["shouting", "toxic"]).count() == len(ODD_TEXTS)
+
+
+def test_toxic_documents(spark, data_root):
+    d = os.path.join(data_root, "sf0.01")
+    found = {r.doc_id for r in queries.toxic_documents(spark, d).collect()}
+    labels = {r.doc_id: r.toxic for r in spark.read.parquet(f"{d}/labels.parquet").collect()}
+    assert sum(i in found for i, t in labels.items() if t) > 0.8 * sum(labels.values())
+    assert sum(i in found for i, t in labels.items() if not t) < 0.02 * len(labels)
+
+
+def test_chain_scores_match_a_plain_loop(spark):
+    models = [toxicity.LinearModel(-1.0, [], {h: 0.5 for h in toxicity.word_hashes("grim")}),
+              toxicity.LinearModel(0.25, [2.0], {h: -1.0 for h in toxicity.word_hashes("kind")})]
+    texts = ["grim words", "kind words", "a grim and kind text", "", None]
+    got = toxicity.score_toxicity(documents(spark, texts, "toxic"), models, ["a", "b"]).orderBy("doc_id").collect()
+    for row, text in zip(got, texts):
+        words = toxicity.word_hashes(text or "")
+        first = 1 / (1 + np.exp(1.0 - sum(models[0].words.get(h, 0) for h in words)))
+        second = 1 / (1 + np.exp(-(0.25 + 2 * first + sum(models[1].words.get(h, 0) for h in words))))
+        assert abs(row.p_a - first) < 1e-12 and abs(row.p_b - second) < 1e-12
