@@ -4,9 +4,10 @@ Every word starts one window of ``longest`` words, padded where its piece of tex
 then sums them over ever shorter prefixes, which gives the count of every shorter phrase without listing phrases length by
 length.
 
-Most windows are rare and no rare phrase is wanted. A phrase is at most as frequent as each pair of neighbours in it, so a
-first pass counts all pairs in a table of fixed size, by hash, and windows are padded from the first pair on that is surely
-too rare. A full table only means that fewer windows are cut: counts of frequent phrases are exact in any case.
+Most windows are rare and no rare phrase is wanted. A phrase is at most as frequent as its own beginning, so a first pass
+counts all phrases in a table of fixed size, by hash, and windows are padded from the first word on that makes them surely too
+rare. On very large corpora the table fills up. Then fewer windows are cut and more rows are shuffled, but counts of frequent
+phrases are exact in any case.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from zlib import crc32
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,8 +31,8 @@ from linecraft.session import ensure_checkpoint_dir
 FOLD = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ.,;:!?\x0b\x0c\r\t", b"abcdefghijklmnopqrstuvwxyz" + b"\n" * 9 + b" ")
 #: Bytes of text whose words are held at once.
 BLOCK_BYTES = 8_000_000
-#: The table of pair counts: 2^26 counters of one byte, which move and are summed in slices.
-PAIR_BITS, SLICES = 26, 8
+#: The table has 2^28 counters, summed in slices; one bit of each (32 MB in all) goes to every task of the second pass.
+TABLE_BITS, SLICES = 28, 16
 #: A phrase that makes up one word in so many is looked up in a broadcast table, which is therefore small at any size.
 HOT_SHARE = 2000
 
@@ -69,76 +71,77 @@ def texts_by_group(batches):
     yield from waiting.items()
 
 
-def pair_places(group: str, words: list[bytes], ids: np.ndarray) -> np.ndarray:
-    """The counter of each word and its follower; -1 where a piece ends between them or after the last word."""
-    seed = crc32(group.encode("utf-8", "replace"))
+def growing_phrases(group: str, words: list[bytes], ids: np.ndarray, starts: np.ndarray, longest: int):
+    """For 1 word, 2 words and so on from each start: whether they lie in one piece, the last word, and the phrase's counter."""
+    seed, last = crc32(group.encode("utf-8", "replace")), len(ids) - 1
     hashes = np.fromiter((xxhash.xxh64_intdigest(w, seed) for w in words), np.uint64, len(words))[ids]
-    mixed = hashes[:-1] * np.uint64(0x9E3779B97F4A7C15) + hashes[1:]
-    places = np.full(len(ids), -1, np.int64)
-    places[:-1] = np.where((ids[:-1] > 0) & (ids[1:] > 0), mixed >> np.uint64(64 - PAIR_BITS), -1)
-    return places
+    mixed, whole = np.zeros(len(starts), np.uint64), np.ones(len(starts), bool)
+    for k in range(longest):
+        at = np.minimum(starts + k, last)
+        whole = whole & (starts + k <= last) & (ids[at] > 0)
+        mixed = mixed * np.uint64(0x9E3779B97F4A7C15) + hashes[at]
+        yield whole, ids[at], (mixed >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
 
 
-def frequent_pairs(texts: DataFrame, least: int) -> np.ndarray:
-    """One bit for each counter of word pairs: whether its pairs occur ``least`` times together."""
-    size, enough = (1 << PAIR_BITS) // SLICES, min(least, 255)
+def frequent_phrases(texts: DataFrame, longest: int, least: int) -> np.ndarray:
+    """One bit for each counter: whether the phrases that share it occur ``least`` times together."""
+    size, enough = (1 << TABLE_BITS) // SLICES, min(least, 255)
+    schema = "slice int, places binary, seen binary"
 
     def tally(batches):
-        counters = np.zeros(1 << PAIR_BITS, np.uint8)
-        for group, words, ids, starting in word_blocks(batches, 2):
-            places = pair_places(group, words, ids)[:starting]
-            place, seen = np.unique(places[places >= 0], return_counts=True)
-            counters[place] = np.minimum(counters[place] + seen, 255)
-        for i, part in enumerate(counters.reshape(SLICES, size)):
-            if part.any():
-                yield pa.RecordBatch.from_pydict({"slice": pa.array([i], pa.int32()), "seen": [pa.compress(part.tobytes(), "zstd", asbytes=True)]})
+        for group, words, ids, starting in word_blocks(batches, longest):
+            grown = growing_phrases(group, words, ids, np.flatnonzero(ids[:starting]), longest)
+            place, seen = np.unique(np.concatenate([p[whole] for whole, _, p in grown]), return_counts=True)
+            cuts = np.searchsorted(place, np.arange(SLICES + 1) * size)
+            packed = lambda x, kind: pa.compress(x.astype(kind).tobytes(), "zstd", asbytes=True)
+            for i in np.flatnonzero(np.diff(cuts)):
+                mine = slice(cuts[i], cuts[i + 1])
+                yield pa.RecordBatch.from_pydict({
+                    "slice": pa.array([i], pa.int32()), "places": [packed(np.diff(place[mine], prepend=i * size), np.uint32)],
+                    "seen": [packed(np.minimum(seen[mine], 255), np.uint8)]})
 
     def add(batches):
         current, total = None, None
         for batch in batches:
-            for i, packed in zip(*(c.to_pylist() for c in batch.columns)):
+            for i, places, seen in zip(*(c.to_pylist() for c in batch.columns)):
                 if i != current:
                     if current is not None:
                         yield finished(current, total)
-                    current, total = i, np.zeros(size, np.uint16)
-                part = np.frombuffer(pa.decompress(packed, size, "zstd", asbytes=True), np.uint8)
-                total = np.minimum(total + part, 255)
+                    current, total = i, np.zeros(size, np.uint8)
+                seen = np.frombuffer(zstandard.decompress(seen), np.uint8)
+                place = np.cumsum(np.frombuffer(zstandard.decompress(places), np.uint32))
+                total[place] = np.minimum(total[place] + seen.astype(np.uint16), 255)
         if current is not None:
             yield finished(current, total)
 
     def finished(i, total):
-        return pa.RecordBatch.from_pydict({"slice": pa.array([i], pa.int32()), "seen": [np.packbits(total >= enough).tobytes()]})
+        return pa.RecordBatch.from_pydict({"slice": pa.array([i], pa.int32()), "places": [b""], "seen": [np.packbits(total >= enough).tobytes()]})
 
-    schema = "slice int, seen binary"
     summed = texts.mapInArrow(tally, schema).repartition(SLICES, "slice").sortWithinPartitions("slice").mapInArrow(add, schema)
     bits = np.zeros((SLICES, size // 8), np.uint8)
-    for row in summed.collect():  # 8 MB at most
+    for row in summed.select("slice", "seen").collect():  # one row for each slice
         bits[row["slice"]] = np.frombuffer(row["seen"], np.uint8)
     return bits.ravel()
 
 
 def window_counts(texts: DataFrame, longest: int, least: int) -> DataFrame:
     """Group, words ``w1`` to ``w<longest>`` ('' as padding) and ``n`` for the windows of each block of text."""
-    known = texts.sparkSession.sparkContext.broadcast(frequent_pairs(texts, least))
+    known = texts.sparkSession.sparkContext.broadcast(frequent_phrases(texts, longest, least))
     columns = [f"w{i + 1}" for i in range(longest)]
 
     def tally(batches):
         bits = known.value
         for group, words, ids, starting in word_blocks(batches, longest):
-            places = pair_places(group, words, ids)
-            goes_on = (places >= 0) & (bits[places >> 3] >> (7 - (places & 7)).astype(np.uint8) & 1 > 0)
             starts = np.flatnonzero(ids[:starting])
-            if not len(starts):
-                continue
-            window, whole, last = [ids[starts]], np.ones(len(starts), bool), len(ids) - 1
-            for k in range(1, longest):
-                whole &= goes_on[np.minimum(starts + k - 1, last)]
-                window.append(np.where(whole, ids[np.minimum(starts + k, last)], 0))
+            window, kept = [], np.ones(len(starts), bool)
+            for whole, word, place in growing_phrases(group, words, ids, starts, longest):
+                kept = kept & whole & (bits[place >> 3] >> (7 - (place & 7)).astype(np.uint8) & 1 > 0)
+                window.append(np.where(kept, word, 0))
             code = window[0]
             for column in window[1:]:
                 _, first, code, n = np.unique(code * len(words) + column, return_index=True, return_inverse=True, return_counts=True)
             spelled = pa.array([b"", *words[1:]], pa.binary()).cast(pa.string())
-            yield pa.RecordBatch.from_arrays([pa.array([group] * len(n)), *(spelled.take(pa.array(c[first])) for c in window), pa.array(n)],
+            yield pa.RecordBatch.from_arrays([pa.array([group] * len(n), pa.string()), *(spelled.take(pa.array(c[first])) for c in window), pa.array(n)],
                                              names=["grp", *columns, "n"])
 
     return texts.mapInArrow(tally, f"grp string, {', '.join(c + ' string' for c in columns)}, n long")
@@ -148,7 +151,9 @@ def phrase_counts(texts: DataFrame, longest: int, least: int) -> DataFrame:
     """``grp``, ``words`` and ``f`` of every phrase of at most ``longest`` words that occurs ``least`` times, and of no words: all."""
     columns = [f"w{i + 1}" for i in range(longest)]
     windows = window_counts(texts, longest, least).groupBy("grp", *columns).agg(F.sum("n").alias("n"))
-    summed = windows.rollup("grp", *columns).agg(F.sum("n").alias("f"))
+    # a window that is rare as a whole only counts for its shorter prefixes
+    ends = windows.withColumn(columns[-1], F.when(F.col("n") >= least, F.col(columns[-1])).otherwise(""))
+    summed = ends.rollup("grp", *columns).agg(F.sum("n").alias("f"))
     phrase = F.array_compact(F.array(*columns))
     return (summed.where("grp is not null").select("grp", phrase.alias("words"), "f")
             .where(~F.array_contains("words", "") & ((F.col("f") >= least) | (F.size("words") == 0))))
