@@ -1,11 +1,12 @@
 """Daily runs and backfills of the odds and stats feeds.
 
-Each job reads the raw log and the stored tables, computes the new state of
-every table it maintains as DataFrames, and (when an output folder is given)
-writes them there as a new version of the tables; stored inputs are never
-overwritten in place. Replaying a job on the same raw log yields the same
-tables: keyed merges are idempotent and prop appends are keyed on the raw
-row and position they came from.
+Each job reads the raw log and the stored tables and computes the new state of
+every table it maintains as DataFrames. The odds jobs save it in a ``Store``:
+quote histories only grow by the run's new rows. The other jobs write their
+tables to a new folder; stored inputs are never overwritten in place.
+Replaying a job on the same raw log yields the same tables: keyed merges are
+idempotent and prop appends are keyed on the raw row and position they came
+from.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from linecraft.operators import linking, merge, payloads as pl, scope, settlemen
 from linecraft.plans import entities
 from linecraft.sources import raw as rawlog
 from linecraft.session import scratch_path
+from linecraft.sources.store import Store
 from linecraft.sources.tables import Tables
 from linecraft.sports import NBA, SportSpec
 
@@ -33,9 +35,10 @@ BACKFILL_SCORE_WINDOW_DAYS = 30
 
 @dataclass
 class RunResult:
-    """Tables produced by a job, plus its reports."""
+    """Tables produced by a job, its reports, and the rows it adds to histories that it does not rewrite."""
     tables: dict = field(default_factory=dict)
     reports: dict = field(default_factory=dict)
+    added: dict = field(default_factory=dict)
 
     def write(self, out_dir: str) -> None:
         """Writes every table as a new version under ``out_dir``; an existing table folder is an error."""
@@ -70,9 +73,20 @@ def prop_rows(flat: DataFrame) -> DataFrame:
                        F.lit(None).cast("bigint").alias("mlb_player_id"))
 
 
+def within(stored: DataFrame, batch: DataFrame, time_col: str) -> DataFrame:
+    """The stored rows from the time span of a batch; the scan skips files and row groups outside it."""
+    first, last = batch.agg(F.min(time_col), F.max(time_col)).first()
+    return stored.where(F.col(time_col).between(F.lit(first), F.lit(last)))
+
+
+def not_landed(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """Rows whose payload and place in it are not among the stored rows (a replayed payload adds nothing)."""
+    return rows.join(within(stored, rows, "fetched_at").select("id", "fetched_at"), ["id", "fetched_at"], "left_anti").select(*rows.columns)
+
+
 def new_prop_rows(stored: DataFrame, flat: DataFrame) -> DataFrame:
-    """Prop rows not yet landed (a replayed payload adds nothing)."""
-    return prop_rows(flat).join(stored.select("id"), "id", "left_anti")
+    """Prop rows not yet landed."""
+    return not_landed(prop_rows(flat), stored)
 
 
 def odds_rows(stored: DataFrame, flat: DataFrame) -> DataFrame:
@@ -82,8 +96,8 @@ def odds_rows(stored: DataFrame, flat: DataFrame) -> DataFrame:
     """
     i = F.col("ingest")
     rid = F.xxhash64(F.col("raw_id"), i["game_pos"], i["book_pos"], i["market_pos"], i["outcome_pos"])
-    new = merge.append_quotes(stored, flat, entities.QUOTE_KEY, F.col("ingest"))
-    return new.select(rid.alias("id"), *entities.QUOTE_COLUMNS, "fetched_at").join(stored.select("id"), "id", "left_anti")
+    new = merge.append_quotes(within(stored, flat, "last_update"), flat, entities.QUOTE_KEY, F.col("ingest"))
+    return not_landed(new.select(rid.alias("id"), *entities.QUOTE_COLUMNS, "fetched_at"), stored)
 
 
 def written(spark: SparkSession, run: RunResult, label: str) -> Tables:
@@ -120,12 +134,37 @@ def odds_refresh(spark: SparkSession, t: Tables, spec: SportSpec) -> RunResult:
     return RunResult(
         tables={"games": games, "odds": t.odds.unionByName(odds_new),
                 "player_props": t.player_props.unionByName(props_new.select(*t.player_props.columns)), "scores": scores},
-        reports={"new_odds": odds_new, "new_props": props_new, "unknown_score_games": unknown, "props_batch": status})
+        reports={"new_odds": odds_new, "new_props": props_new, "unknown_score_games": unknown, "props_batch": status},
+        added={"odds": odds_new, "player_props": props_new})
+
+
+def save_odds_run(store: Store, run_name: str, job) -> Tables:
+    """Runs an odds job on a store's tables, saves what it changed and added, and returns the tables as they are now.
+
+    ``job`` takes the tables and gives a RunResult. Scores of earlier runs are kept unless this run knows newer ones.
+    """
+    keyed, histories = ["games", "scores"], ["odds", "player_props"]
+    before = store.tables(keyed, histories, run_name)
+    result = job(before)
+    scores = result.tables["scores"]
+    if before.has("scores"):
+        scores = merge.upsert(before.scores, scores, ["game_id"], [c for c in scores.columns if c != "game_id"])
+    unused = {name: df for name, df in result.reports.items() if name not in ("new_odds", "new_props")}
+    store.save(run_name, {"games": result.tables["games"], "scores": scores}, result.added, unused)
+    return store.tables(keyed, histories)
+
+
+def newest_fetch(raw: DataFrame, spec: SportSpec) -> str:
+    """A name for the run that handles the newest payloads of a sport; names sort by time."""
+    ours = rawlog.successes(raw, [spec.endpoint(e) for e in ("events", "odds", "scores", "player_props")])
+    return ours.agg(F.date_format(F.max("fetched_at"), "'at'-yyyyMMdd-HHmmss")).first()[0] + f"-{spec.sport_key}"
 
 
 def odds_daily_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Runs the daily odds job, writes its tables to a new folder and returns the games from there."""
-    return written(spark, odds_refresh(spark, Tables(spark, tables_dir), NBA), "odds-refresh").games.select(*GAME_COLUMNS)
+    """Runs the daily odds job on a new store over the stored tables and returns the games from there."""
+    t = Tables(spark, tables_dir)
+    store = Store(spark, t, scratch_path(spark, "odds-refresh"))
+    return save_odds_run(store, newest_fetch(t.raw_api_responses, NBA), lambda t: odds_refresh(spark, t, NBA)).games.select(*GAME_COLUMNS)
 
 
 def odds_backfill_run(spark: SparkSession, t: Tables, spec: SportSpec, date_from, date_to) -> RunResult:
@@ -147,16 +186,19 @@ def odds_backfill_run(spark: SparkSession, t: Tables, spec: SportSpec, date_from
     return RunResult(
         tables={"games": games, "scores": scores, "odds": t.odds.unionByName(odds_new),
                 "player_props": t.player_props.unionByName(props_new.select(*t.player_props.columns))},
-        reports={"new_odds": odds_new, "new_props": props_new, "unknown_score_games": unknown})
+        reports={"new_odds": odds_new, "new_props": props_new, "unknown_score_games": unknown},
+        added={"odds": odds_new, "player_props": props_new})
 
 
 BACKFILL_RANGE = (dt.date(2022, 10, 1), dt.date(2025, 6, 30))
 
 
 def odds_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Replays three seasons of odds-feed payloads into a new folder of tables and returns the games from there."""
-    run = odds_backfill_run(spark, Tables(spark, tables_dir), NBA, *BACKFILL_RANGE)
-    return written(spark, run, "odds-backfill").games.select(*GAME_COLUMNS)
+    """Replays three seasons of odds-feed payloads into a new store over the stored tables and returns the games from there."""
+    t = Tables(spark, tables_dir)
+    store = Store(spark, t, scratch_path(spark, "odds-backfill"))
+    run_name = newest_fetch(t.raw_api_responses, NBA) + "-backfill"
+    return save_odds_run(store, run_name, lambda t: odds_backfill_run(spark, t, NBA, *BACKFILL_RANGE)).games.select(*GAME_COLUMNS)
 
 
 # --- basketball stats ----------------------------------------------------------------------

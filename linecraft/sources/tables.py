@@ -52,11 +52,12 @@ class Tables:
             return self._overrides[name]
         return read_table(self.spark, self.tables_dir, name)
 
+    def has(self, name: str) -> bool:
+        return name in self._overrides or path_exists(self.spark, table_path(self.tables_dir, name))
+
     def stored_or(self, name: str, default: DataFrame) -> DataFrame:
         """The table if an earlier run has written it, else ``default``."""
-        if name in self._overrides or path_exists(self.spark, table_path(self.tables_dir, name)):
-            return getattr(self, name)
-        return default
+        return getattr(self, name) if self.has(name) else default
 
     def replace(self, **tables: DataFrame) -> "Tables":
         return Tables(self.spark, self.tables_dir, {**self._overrides, **tables})
