@@ -2,10 +2,9 @@
 
 Preparation and metrics are DataFrame jobs: exact medians and the exact
 ROC-AUC are computed from value counts with distributed running totals, so
-no column or score list ever sits in one task. Boosted trees are grown in one
-task per prop type on a bounded sample of its labelled rows (FIT_ROWS);
-calibration is MLlib's isotonic regression. Different prop types are fitted
-concurrently.
+no column or score list ever sits in one task. Boosted trees are grown on all
+labelled rows from histograms summed over tasks; calibration is MLlib's
+isotonic regression. Different prop types are fitted concurrently.
 """
 
 from __future__ import annotations
@@ -17,12 +16,14 @@ from functools import reduce
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from linecraft.functions.boosting import BoostedTrees, grow
+from linecraft.functions import boosting
+from linecraft.functions.boosting import BoostedTrees
 from linecraft.functions.columns import map_lookup
 from linecraft.functions.sequence import running_total
 from linecraft.sports import (IMPUTED_FEATURES, MIN_ROWS_PER_PROP, MIN_ROWS_UNIFIED, MODEL_FEATURES,
@@ -32,8 +33,8 @@ UNIFIED = "unified"
 
 # Boosted-tree settings of the production models.
 TREE_PARAMS = dict(trees=300, depth=5, rate=0.05, row_share=0.8, input_share=0.8, seed=42)
-# Most labelled training rows that one fit sees, chosen by a hash of their content.
-FIT_ROWS = 500_000
+# Training rows handled by one task.
+ROWS_PER_BLOCK = 200_000
 
 
 def encode_prop_type(prop_type) -> "F.Column":
@@ -140,20 +141,42 @@ def assemble(df: DataFrame, unified: bool = False) -> DataFrame:
     return df.withColumn("features", inputs).withColumn("label", F.col("actual_result").cast("double"))
 
 
-def fit_trees(train: DataFrame, rows: int, params: dict) -> BoostedTrees:
-    """Grows the trees in one task, on at most about FIT_ROWS of the ``rows`` training rows."""
-    if rows > FIT_ROWS:
-        share = int((1 << 20) * FIT_ROWS / rows)
-        train = train.where(F.pmod(F.xxhash64("features", "label"), F.lit(1 << 20)) < share)
+def binned_rows(train: DataFrame, edges: list, number: int) -> DataFrame:
+    """Model number, the bin of every input as bytes, and label."""
 
-    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        # arrival order differs from run to run, and the trees sample rows by position
-        table = np.column_stack([np.vstack(pdf["features"].to_list()), pdf["label"].to_numpy()])
-        table = table[np.lexsort(table.T)]
-        return pd.DataFrame({"model": [grow(table[:, :-1], table[:, -1], **params).to_json()]})
+    def run(batches):
+        for batch in batches:
+            values = batch.column(0).flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, len(edges))
+            codes = pa.array([c.tobytes() for c in boosting.bins(values, edges)], pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array([number] * len(codes), pa.int32()), codes, batch.column(1)], names=["model", "codes", "label"])
 
-    return BoostedTrees.from_json(train.select("features", "label", F.lit(1).alias("_one")).groupBy("_one")
-                                  .applyInPandas(fit, "model string").first()[0])
+    return train.select("features", "label").mapInArrow(run, "model int, codes binary, label double")
+
+
+def fit_trees(trains: list[DataFrame], params: dict) -> list[BoostedTrees]:
+    """Grows one model for each table of assembled training rows, on all of its rows, spread over at least two tasks."""
+    quantiles = [i / (boosting.BINS - 1) for i in range(1, boosting.BINS - 1)]
+
+    def start(train):
+        width = len(train.select("features").first()[0])
+        rows, ones, *edges = train.agg(F.count("*"), F.sum("label"),
+                                       *(F.percentile_approx(F.get("features", F.lit(i)), quantiles) for i in range(width))).first()
+        return rows, [np.unique(e) for e in edges], boosting.first_score(ones, rows)
+
+    sizes, edges, bases = zip(*in_parallel(start, trains))
+    alike = union_all([binned_rows(t, e, i) for i, (t, e) in enumerate(zip(trains, edges))]).groupBy("model", "codes", "label").count()
+
+    def blocks(rows):
+        of_model = {}
+        for r in rows:
+            of_model.setdefault(r["model"], []).append(r)
+        for model, mine in of_model.items():
+            codes = np.frombuffer(b"".join(r["codes"] for r in mine), np.uint8).reshape(len(mine), -1)
+            label, count = (np.array([r[c] for r in mine], float) for c in ("label", "count"))
+            yield boosting.Block(model, codes, label, count, np.full(len(mine), bases[model]))
+
+    spread = alike.repartition(max(2, -(-sum(sizes) // ROWS_PER_BLOCK))).rdd.mapPartitions(blocks)
+    return boosting.grow_from(boosting.SpreadRows(spread), list(zip(edges, bases)), **params)
 
 
 def raw_probability(model: BoostedTrees, assembled: DataFrame) -> DataFrame:
@@ -236,52 +259,78 @@ class InsufficientData(ValueError):
     """A prop type has too few labelled rows or an empty side of the time split."""
 
 
-def fit_one(labelled: DataFrame, prop_type: str, params: dict | None = None, cutoff: dt.date | None = None) -> TrainedModel:
-    """Trains and calibrates one classifier on labelled features of one prop type (or all: ``unified``).
+@dataclass
+class Prepared:
+    """Labelled rows of one model, imputed, split and assembled."""
+    prop_type: str
+    rows: DataFrame
+    train_rows: int
+    val_rows: int
 
-    ``cutoff`` sets the last training date, for models that are compared on the same validation dates.
-    """
-    params = {**TREE_PARAMS, **(params or {})}
+    def side(self, name: str) -> DataFrame:
+        return self.rows.where(F.col("side") == name)
+
+
+def prepare(labelled: DataFrame, prop_type: str, cutoff: dt.date | None = None) -> Prepared:
+    """Imputes and splits the rows of one prop type (or all: ``unified``); too few rows are an error."""
     unified = prop_type == UNIFIED
     rows = labelled if unified else labelled.where(F.col("prop_type") == prop_type)
-    rows = rows.withColumn("_g", F.lit(prop_type))
-    minimum = MIN_ROWS_UNIFIED if unified else MIN_ROWS_PER_PROP
-    prepared = impute(rows, ["_g"])
-    sides = split_sides(prepared, "_g", cutoff=cutoff).persist()
-    counts = sides.groupBy("side").count().collect()
-    by_side = {r["side"]: r["count"] for r in counts}
+    prepared = impute(rows.withColumn("_g", F.lit(prop_type)), ["_g"])
+    sides = assemble(split_sides(prepared, "_g", cutoff=cutoff), unified).persist()
+    by_side = {r["side"]: r["count"] for r in sides.groupBy("side").count().collect()}
     train_n, val_n = by_side.get("train", 0), by_side.get("validation", 0)
-    if train_n + val_n < minimum or train_n == 0 or val_n == 0:
+    if train_n + val_n < (MIN_ROWS_UNIFIED if unified else MIN_ROWS_PER_PROP) or train_n == 0 or val_n == 0:
         sides.unpersist()
         raise InsufficientData(f"{prop_type}: {train_n} train and {val_n} validation rows")
-    assembled = assemble(sides, unified)
-    clf = fit_trees(assembled.where(F.col("side") == "train"), train_n, params)
-    val = raw_probability(clf, assembled.where(F.col("side") == "validation")).checkpoint()
+    return Prepared(prop_type, sides, train_n, val_n)
+
+
+def finish(prepared: Prepared, clf: BoostedTrees) -> TrainedModel:
+    """Calibrates and evaluates grown trees on the validation side."""
+    prop_type, unified = prepared.prop_type, prepared.prop_type == UNIFIED
+    val = raw_probability(clf, prepared.side("validation")).checkpoint()
+    prepared.rows.unpersist()
     cal = fit_calibrator(val)
     calibrated = calibrate(cal, val)
     metrics = evaluate(calibrated.withColumn("_g", F.lit(prop_type)), "calibrated", group=["_g"]).first().asDict()
-    importances = list(zip(input_columns(unified), clf.importances()))
-    sides.unpersist()
-    return TrainedModel(prop_type, model_name(prop_type), unified, clf, cal, train_n, val_n, metrics,
-                        calibrated, importances)
+    return TrainedModel(prop_type, model_name(prop_type), unified, clf, cal, prepared.train_rows, prepared.val_rows, metrics,
+                        calibrated, list(zip(input_columns(unified), clf.importances())))
+
+
+def fit_one(labelled: DataFrame, prop_type: str, params: dict | None = None, cutoff: dt.date | None = None) -> TrainedModel:
+    """Trains and calibrates one classifier on labelled features of one prop type (or all: ``unified``).
+
+    ``cutoff`` sets the last training date, for models that are compared on the same validation dates.
+    """
+    models, skipped = fit_many(labelled, [prop_type], params, cutoff=cutoff)
+    if skipped:
+        raise InsufficientData(skipped[prop_type])
+    return models[0]
+
+
+def in_parallel(job, items, most: int = 5) -> list:
+    """Runs Spark jobs for several items at once and returns their results in order."""
+    with ThreadPoolExecutor(max_workers=max(1, min(most, len(items)))) as pool:
+        return list(pool.map(job, items))
 
 
 def fit_many(labelled: DataFrame, prop_types: list[str], params: dict | None = None,
              max_parallel: int = 5, cutoff: dt.date | None = None) -> tuple[list[TrainedModel], dict]:
-    """Fits several prop models concurrently; returns the models and the skipped types with reasons."""
+    """Fits several prop models together; returns the models and the skipped types with reasons."""
     labelled = labelled.persist()
 
-    def run(p):
+    def ready(prop_type):
         try:
-            return fit_one(labelled, p, params, cutoff), None
+            return prepare(labelled, prop_type, cutoff)
         except InsufficientData as e:
-            return None, str(e)
+            return str(e)
 
-    with ThreadPoolExecutor(max_workers=max(1, min(max_parallel, len(prop_types)))) as pool:
-        results = list(pool.map(run, prop_types))
-    models = [m for m, _ in results if m is not None]
+    found = in_parallel(ready, prop_types, max_parallel)
+    skipped = {p: why for p, why in zip(prop_types, found) if isinstance(why, str)}
+    prepared = [x for x in found if isinstance(x, Prepared)]
+    grown = fit_trees([x.side("train") for x in prepared], {**TREE_PARAMS, **(params or {})}) if prepared else []
+    models = in_parallel(lambda pair: finish(*pair), list(zip(prepared, grown)), max_parallel)
     labelled.unpersist()
-    skipped = {p: why for p, (m, why) in zip(prop_types, results) if m is None}
     return models, skipped
 
 

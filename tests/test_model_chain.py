@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from linecraft.functions.boosting import BoostedTrees, grow
+from linecraft.functions.boosting import Block, BoostedTrees, LocalRows, SpreadRows, grow, grow_from
 from linecraft.operators import model as mdl
 from linecraft.plans import modeling
 from linecraft.sources.registry import ModelRegistry, promotion_candidates
@@ -42,6 +42,18 @@ def test_trees_learn_an_interaction_and_survive_saving():
     assert sum(again.importances()) == pytest.approx(1) and again.importances()[2] < 0.1
 
 
+def test_trees_do_not_depend_on_how_rows_are_spread(spark):
+    rng = np.random.default_rng(1)
+    codes = rng.integers(0, 20, (900, 3)).astype(np.uint8)
+    label = (codes[:, 0] + rng.integers(0, 10, 900) > 14).astype(float)
+    codes, label = np.vstack([codes, codes[:1].repeat(500, 0)]), np.concatenate([label, label[:1].repeat(500)])  # one row very often
+    starts, params = [([np.arange(20.0)] * 3, 0.0)] * 2, dict(trees=12, depth=3, rate=0.1, row_share=0.8, input_share=0.7, seed=3)
+    blocks = lambda parts: [Block(m, codes[p], label[p] if m else 1 - label[p], np.ones(len(p)), np.zeros(len(p))) for p in parts for m in (0, 1)]
+    whole = grow_from(LocalRows(blocks([np.arange(1400)])), starts, **params)
+    spread = grow_from(SpreadRows(spark.sparkContext.parallelize(blocks(np.array_split(rng.permutation(1400), 5)), 3)), starts, **params)
+    assert spread == whole and [len(m.leaves) for m in whole] == [12, 12] and whole[0] != whole[1]
+
+
 def test_fit_calibrates_and_explains(spark):
     m = mdl.fit_one(features(spark), "player_points", FEW)
     assert m.metrics["auc"] > 0.75 and (m.train_rows, m.val_rows) == (480, 120)
