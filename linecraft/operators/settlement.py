@@ -84,10 +84,8 @@ def top_picks(ledger: DataFrame, top_n: int = TOP_N) -> DataFrame:
     return ledger.where(F.col("rank") <= top_n)
 
 
-def recap_rows(ledger: DataFrame, game_date: dt.date, sport_label: str = NBA.label, top_n: int = TOP_N) -> DataFrame:
-    """A date's top picks in rank order, formatted for a recap message."""
-    rows = top_picks(ledger, top_n).where((F.col("sport") == sport_label)
-                                          & (F.col("game_date") == F.lit(game_date).cast("date")))
+def recap_columns() -> list[Column]:
+    """A pick's columns as they read in a recap message."""
     label = F.coalesce(map_lookup(NBA_PROP_LABELS, F.col("prop_type")), F.col("prop_type"))
     status = (F.when(F.col("actual_result"), F.lit("hit")).when(~F.col("actual_result"), F.lit("miss"))
               .otherwise(F.lit("unknown")))
@@ -95,11 +93,22 @@ def recap_rows(ledger: DataFrame, game_date: dt.date, sport_label: str = NBA.lab
                   F.col("actual_stat_value").cast("bigint").cast("string")).otherwise(F.lit("—"))
     edge = F.when(F.col("edge").isNotNull(),
                   F.format_string("%+.3f", F.bround(F.col("edge"), 3).cast("double"))).otherwise(F.lit("n/a"))
-    numbered = number_rows(rows, [], [F.col("rank"), F.col("id")], "seq")
-    return numbered.select(
-        "seq", "rank", "player_name", label.alias("prop_label"),
-        F.concat(F.lit("O "), F.col("line").cast("double").cast("string")).alias("line_text"),
-        status.alias("status"), stat.alias("stat_text"), edge.alias("edge_text"))
+    line = F.concat(F.lit("O "), F.col("line").cast("double").cast("string"))
+    return [F.col("seq"), F.col("rank"), F.col("player_name"), label.alias("prop_label"), line.alias("line_text"),
+            status.alias("status"), stat.alias("stat_text"), edge.alias("edge_text")]
+
+
+def recap_rows(ledger: DataFrame, game_date: dt.date, sport_label: str = NBA.label, top_n: int = TOP_N) -> DataFrame:
+    """A date's top picks in rank order, formatted for a recap message."""
+    rows = top_picks(ledger, top_n).where((F.col("sport") == sport_label)
+                                          & (F.col("game_date") == F.lit(game_date).cast("date")))
+    return number_rows(rows, [], [F.col("rank"), F.col("id")], "seq").select(*recap_columns())
+
+
+def recaps(ledger: DataFrame, dates: DataFrame, sport_label: str = NBA.label, top_n: int = TOP_N) -> DataFrame:
+    """``recap_rows`` of every date in ``dates``, with the date."""
+    rows = top_picks(ledger, top_n).where(F.col("sport") == sport_label).join(dates.select("game_date"), "game_date", "left_semi")
+    return number_rows(rows, ["game_date"], [F.col("rank"), F.col("id")], "seq").select("game_date", *recap_columns())
 
 
 def recap_summary(ledger: DataFrame, sport_label: str = NBA.label, top_n: int = TOP_N) -> DataFrame:

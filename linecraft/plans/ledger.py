@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linecraft.operators import audit, picks, settlement
+from linecraft.session import ensure_checkpoint_dir, scratch_path
+from linecraft.sources import ledger as ledger_store
+from linecraft.sources.store import overwrite_partitions, rows_of_partitions
 from linecraft.sources.tables import Tables
+from linecraft.sports import NBA
 
 SETTLE_LAG_DAYS = 3
 
@@ -193,11 +198,42 @@ WHERE game_date NOT IN (SELECT game_date FROM after
 """
 
 
+def settle_stored_ledger(spark: SparkSession, t: Tables, root: str, as_of: dt.date, settled_time: dt.datetime) -> None:
+    """Grades and expires the pending basketball picks of a stored ledger and recaps the dates that this completes.
+
+    Under ``root`` lie ``ledger``, partitioned by sport and date, and ``recap_rows`` and ``recap_summary``, partitioned by
+    date. Only ledger partitions with changed picks are read whole and written. Recaps are written first: a run that stops
+    in between finds the same picks pending when it is tried again, and writes both once more.
+    """
+    ensure_checkpoint_dir(spark)
+    path = os.path.join(root, "ledger")
+    ledger = ledger_store.read_ledger(spark, path)
+    graded = settlement.settle_picks(ledger, t.player_name_mappings, t.player_game_logs, as_of, settled_time).checkpoint()
+    expired = settlement.expire_picks(ledger, graded, as_of, settled_time).checkpoint()
+    changed = graded.select("game_date").unionByName(expired.select("game_date")).distinct().withColumn("sport", F.lit(NBA.label))
+    touched = ledger_store.upgrade_ledger(rows_of_partitions(spark, path, ["sport", "game_date"], changed))
+    after = settlement.apply_settlement(touched, graded, expired).checkpoint()
+    done = settlement.completed_dates(after, graded, expired)
+    overwrite_partitions(settlement.recaps(after, done), os.path.join(root, "recap_rows"), "game_date")
+    summary = settlement.recap_summary(after).join(done, "game_date", "left_semi")
+    overwrite_partitions(summary, os.path.join(root, "recap_summary"), "game_date")
+    overwrite_partitions(after, path, "sport", "game_date")
+
+
+def stored_ledger(spark: SparkSession, t: Tables) -> str:
+    """A new folder whose ``ledger`` holds the stored picks by sport and date."""
+    root = scratch_path(spark, "settlement")
+    ledger_store.write_partitions(ledger_store.upgrade_ledger(t.recommendations), os.path.join(root, "ledger"))
+    return root
+
+
 def daily_settlement(spark: SparkSession, tables_dir: str) -> DataFrame:
-    ledger, graded, expired = _settle(spark, tables_dir)
-    after = settlement.apply_settlement(ledger, graded, expired)
-    return after.select("id", "prop_type", "game_date", "rank", "actual_result", "actual_stat_value",
-                        "settled_at", "sport")
+    """Settles a partitioned copy of the ledger and returns all of it afterwards."""
+    t = Tables(spark, tables_dir)
+    root = stored_ledger(spark, t)
+    settle_stored_ledger(spark, t, root, *settlement_clock(spark, tables_dir))
+    return ledger_store.read_ledger(spark, os.path.join(root, "ledger")).select(
+        "id", "prop_type", "game_date", "rank", "actual_result", "actual_stat_value", "settled_at", "sport")
 
 
 DAILY_SETTLEMENT_SQL = _GRADED_SQL + _AFTER_SQL + "SELECT * FROM after"

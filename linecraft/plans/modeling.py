@@ -309,16 +309,19 @@ def ranked_picks(scored: DataFrame, sport: str = NBA.label) -> DataFrame:
     return picks.rank_picks(scored.withColumn("sport", F.lit(sport)))
 
 
+def pick_rows(ranked: DataFrame, scored_at: dt.datetime = TRAINED_AT) -> DataFrame:
+    """Ranked rows in the types of the pick ledger."""
+    return ranked.select(
+        "id", "player_name", "prop_type", "bookmaker", F.col("line").cast("decimal(10,2)").alias("line"),
+        *(F.col(c).cast("decimal(6,4)").alias(c) for c in ("model_prob", "implied_prob", "edge")),
+        F.col("new_rank").alias("rank"), "model_version", F.lit(scored_at).cast("timestamp").alias("scored_at"))
+
+
 def daily_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scores the latest day, ranks it and replaces that day's partition of a ledger copy."""
     day = latest_scoring_date(spark, tables_dir)
     ranked = ranked_picks(_scored_day(spark, tables_dir, day))
-    new = ranked.select(
-        "id", "player_name", "prop_type", "bookmaker", F.col("line").cast("decimal(10,2)").alias("line"),
-        F.col("model_prob").cast("decimal(6,4)").alias("model_prob"),
-        F.col("implied_prob").cast("decimal(6,4)").alias("implied_prob"),
-        F.col("edge").cast("decimal(6,4)").alias("edge"), F.col("new_rank").alias("rank"), "model_version",
-        F.lit(TRAINED_AT).cast("timestamp").alias("scored_at"))
+    new = pick_rows(ranked)
     path = scratch_path(spark, "ledger")
     ledger_store.write_partitions(ledger_store.upgrade_ledger(Tables(spark, tables_dir).recommendations), path)
     ledger_store.publish_day(new, NBA.label, day, path)

@@ -27,17 +27,20 @@ def overwrite_partitions(rows: DataFrame, path: str, *columns: str) -> None:
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*columns).parquet(path))
 
 
+def rows_of_partitions(spark: SparkSession, path: str, columns: list[str], changed: DataFrame) -> DataFrame:
+    """All rows of the partitions named in ``changed``, which has at most a few rows per partition; no others are read."""
+    held = spark.read.parquet(path)
+    return held.join(F.broadcast(changed.select(*columns).distinct()), columns, "left_semi").select(*held.columns)
+
+
 def rewrite_partitions(spark: SparkSession, path: str, columns: list[str], changed: DataFrame,
                        update: Callable[[DataFrame], DataFrame]) -> None:
     """Applies ``update`` to the partitions named in ``changed`` and writes only those back.
 
-    ``changed`` has one row per partition, which bounds its size; through it the scan reads those partitions alone. The new
-    rows are complete in the checkpoint folder before the first old file goes.
+    The new rows are complete in the checkpoint folder before the first old file goes.
     """
     ensure_checkpoint_dir(spark)
-    held = spark.read.parquet(path)
-    touched = held.join(F.broadcast(changed.select(*columns).distinct()), columns, "left_semi").select(*held.columns)
-    overwrite_partitions(update(touched).checkpoint(), path, *columns)
+    overwrite_partitions(update(rows_of_partitions(spark, path, columns, changed)).checkpoint(), path, *columns)
 
 
 class Store:
