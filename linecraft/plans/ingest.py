@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linecraft.operators import payloads as pl
+from linecraft.operators import rejects
+from linecraft.session import scratch_path
 from linecraft.sources import raw as rawlog
+from linecraft.sources.store import Store
 from linecraft.sources.tables import Tables
 
 
@@ -34,7 +37,7 @@ SELECT id, endpoint, fetched_at,
        CAST(CASE WHEN status = 'success' THEN coalesce(json_array_length(response), 0) ELSE 0 END AS INTEGER)
          AS games_returned,
        CASE WHEN status = 'error' THEN 'error'
-            WHEN status = 'success' AND coalesce(json_array_length(response), 0) = 0 THEN 'skipped'
+            WHEN status = 'success' AND json_type(response) = 'ARRAY' AND json_array_length(response) = 0 THEN 'skipped'
             ELSE 'success' END AS batch_status
 FROM raw_api_responses WHERE endpoint IN ('player_props', 'mlb_player_props')
 """
@@ -266,3 +269,13 @@ f AS (SELECT CAST(TRY_CAST(g.gamePk AS BIGINT) AS VARCHAR) AS mlb_game_pk, TRY_C
       FROM g WHERE g.status.abstractGameState = 'Final')
 SELECT mlb_game_pk, game_date, home_team_id, home_abbr, away_team_id, away_abbr FROM f WHERE rn = 1
 """
+
+
+def ingest_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes the report of rejected records to a new store and returns it from there."""
+    t = Tables(spark, tables_dir)
+    store = Store(spark, t, scratch_path(spark, "rejects"))
+    found = rejects.ingest_rejects(t.raw_api_responses, t.games, t.players)
+    store.save("all", {}, {}, {"ingest_rejects": found})
+    kept = store.report("ingest_rejects")
+    return found if kept is None else kept.select(*found.columns)

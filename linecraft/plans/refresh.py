@@ -24,7 +24,7 @@ from linecraft.plans import entities
 from linecraft.sources import raw as rawlog
 from linecraft.session import scratch_path
 from linecraft.sources.store import Store
-from linecraft.sources.tables import Tables
+from linecraft.sources.tables import Tables, within
 from linecraft.sports import NBA, SportSpec
 
 GAME_COLUMNS = ["game_id", "home_team", "away_team", "commence_time", "season", "sport", "nba_game_id"]
@@ -73,12 +73,6 @@ def prop_rows(flat: DataFrame) -> DataFrame:
                        F.lit(None).cast("bigint").alias("mlb_player_id"))
 
 
-def within(stored: DataFrame, batch: DataFrame, time_col: str) -> DataFrame:
-    """The stored rows from the time span of a batch; the scan skips files and row groups outside it."""
-    first, last = batch.agg(F.min(time_col), F.max(time_col)).first()
-    return stored.where(F.col(time_col).between(F.lit(first), F.lit(last)))
-
-
 def not_landed(rows: DataFrame, stored: DataFrame) -> DataFrame:
     """Rows whose payload and place in it are not among the stored rows (a replayed payload adds nothing)."""
     return rows.join(within(stored, rows, "fetched_at").select("id", "fetched_at"), ["id", "fetched_at"], "left_anti").select(*rows.columns)

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from linecraft.sources.tables import path_exists, within
+
 RAW_SCHEMA = T.StructType([
     T.StructField("id", T.LongType()),
     T.StructField("endpoint", T.StringType()),
@@ -44,9 +46,36 @@ def raw_rows(spark: SparkSession, records: list[dict]) -> DataFrame:
     return spark.createDataFrame(rows, RAW_SCHEMA)
 
 
-def append_raw(raw: DataFrame, path: str) -> None:
-    """Append landed rows to the raw log, partitioned by endpoint."""
-    raw.write.mode("append").partitionBy("endpoint").parquet(path)
+#: One response file: a line of JSON. A failed fetch has no ``response``.
+LANDED_SCHEMA = T.StructType([f for f in RAW_SCHEMA.fields if f.name != "status"])
+FETCH_TIME = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
+
+def land_responses(spark: SparkSession, folder: str, log: str, checkpoint: str, files_at_once: int = 1000) -> None:
+    """Appends every response file that has arrived in ``folder`` to the raw log, each response exactly once.
+
+    Executors read the files. A response delivered again, in another file or beside itself, is known by its id and fetch time
+    and skipped. Each batch of files writes partitions of its own, so one that stopped half way is written again as a whole and
+    rows that have landed are never rewritten. A file that is no such JSON stops the run and is read again by the next.
+    """
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        status = F.when(F.col("response").isNull(), F.lit(ERROR)).otherwise(F.lit(SUCCESS))
+        new = batch.dropDuplicates(["id"]).withColumn("status", status).withColumn("batch", F.lit(batch_id))
+        if path_exists(spark, log):
+            landed = within(spark.read.parquet(log).where(F.col("batch") != batch_id), batch, "fetched_at")
+            new = new.join(landed.select("id", "fetched_at"), ["id", "fetched_at"], "left_anti")
+        (new.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("endpoint", "batch").parquet(log))
+
+    arrived = (spark.readStream.schema(LANDED_SCHEMA).option("mode", "FAILFAST").option("timestampFormat", FETCH_TIME)
+               .option("maxFilesPerTrigger", files_at_once).json(folder))
+    (arrived.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+     .awaitTermination())
+
+
+def read_raw(spark: SparkSession, log: str) -> DataFrame:
+    """The landed raw log; jobs that name endpoints read only their partitions."""
+    return spark.read.parquet(log).select(*(F.col(f.name).cast(f.dataType) for f in RAW_SCHEMA.fields))
 
 
 def successes(raw: DataFrame, endpoints) -> DataFrame:
@@ -90,14 +119,14 @@ def batch_status(raw: DataFrame, endpoints=("player_props", "mlb_player_props"))
 
     ``games_returned`` is the length of a success row's response list (0 for
     failures). A success with an empty list is ``skipped``, a failure is
-    ``error``, anything else ``success``.
+    ``error``, anything else ``success``, also a response that is no list.
     """
     rows = raw.where(F.col("endpoint").isin(*endpoints))
     n = F.json_array_length(F.col("response"))
     ok = F.col("status") == SUCCESS
     games = F.when(ok, F.coalesce(n, F.lit(0))).otherwise(F.lit(0)).cast("int")
     status = (F.when(F.col("status") == ERROR, F.lit("error"))
-              .when(ok & (F.coalesce(n, F.lit(0)) == 0), F.lit("skipped"))
+              .when(ok & (n == 0), F.lit("skipped"))
               .otherwise(F.lit("success")))
     return rows.select("id", "endpoint", "fetched_at", games.alias("games_returned"),
                        status.alias("batch_status"))
