@@ -2,6 +2,7 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from linecraft.operators import features as feat
@@ -57,7 +58,9 @@ def test_linking_equals_greedy_brute_force(spark):
     assert {r.nba_game_id for r in unlinked.collect()} == {"004"}
 
 
-def test_current_lines_stream_matches_batch_and_restarts(spark):
+@pytest.mark.parametrize("merge_every", [16, 2])
+def test_current_lines_stream_matches_batch_and_restarts(spark, monkeypatch, merge_every):
+    monkeypatch.setattr(streams, "MERGE_EVERY", merge_every)
     from decimal import Decimal
     rows = []
     for i in range(60):
@@ -82,7 +85,9 @@ def test_current_lines_stream_matches_batch_and_restarts(spark):
 
     streams.run_current_lines(stream_src(), out, ckpt)
     spark.createDataFrame(chunks[2], schema).coalesce(1).write.mode("append").parquet(table)
-    streams.run_current_lines(stream_src(), out, ckpt)  # restart from the checkpoint
+    query = streams.run_current_lines(stream_src(), out, ckpt)  # restart from the checkpoint
+    assert query.lastProgress is not None and not query.lastProgress["stateOperators"]  # nothing grows with past games
+    assert os.path.exists(os.path.join(out, "merged")) == (merge_every == 2)
     got = sorted(tuple(r) for r in streams.read_current_lines(spark, out).collect())
     want = sorted(tuple(r) for r in feat.line_movement(feat.over_quotes(df_all)).drop("player_name").collect())
     assert got == want
