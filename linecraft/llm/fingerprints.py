@@ -1,11 +1,11 @@
 """Order-independent document fingerprints that can be updated paragraph by paragraph.
 
-A document is the multiset of its paragraphs' passages. Every passage is hashed to a wide vector, and the fingerprint is
+A document is the multiset of its paragraphs (lines). Every paragraph is hashed to a wide vector, and the fingerprint is
 the sum of the vectors modulo 2^32 per lane. Hence equal multisets have equal fingerprints in any order, and adding or
 deleting paragraphs is adding or subtracting their fingerprint (``combine``).
 
-The vector has dense lanes, to which every passage adds, and sparse lanes, of which a passage touches one. Sparse lanes
-come in strata: three quarters of all passages fall into the first, three quarters of the rest into the next, and so
+The vector has dense lanes, to which every paragraph adds its own hash and which decide equality, and sparse lanes for its
+passages (sentences), of which a passage touches one. Sparse lanes come in strata: three quarters of all passages fall into the first, three quarters of the rest into the next, and so
 on. Lanes that differ between two documents therefore tell how many passages they do not share, for short documents
 (first stratum) and long ones (later strata) alike; ``likeness`` is the share of passages in common.
 
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 MODULUS = 1 << 32
 STRATA, LANES = 5, 16
-#: Lane 0 counts paragraphs, lane 1 passages, lanes 2 to 5 sum two 64-bit hashes in halves.
+#: Lane 0 counts paragraphs, lane 1 passages, lanes 2 to 5 sum two 64-bit hashes of each paragraph in halves.
 DENSE = 6
 #: A passage ends with its sentence or line, or after 100 characters without one.
 PASSAGE = r"[^\n.!?]{1,100}[.!?]*|[.!?]+"
@@ -30,6 +30,11 @@ def passage_hashes(text: Column) -> Column:
     return F.transform(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(PASSAGE), F.lit(0)), lambda p: F.xxhash64(p))
 
 
+def paragraph_hashes(text: Column) -> Column:
+    """Array of a 64-bit hash for every paragraph of a text; null is an empty text, which has one empty paragraph."""
+    return F.transform(F.split(F.coalesce(text, F.lit("")), "\n"), lambda p: F.xxhash64(p))
+
+
 def _sum(values: Column, of) -> Column:
     return F.aggregate(values, F.lit(0).cast("long"), lambda total, h: total + of(h)) % MODULUS
 
@@ -58,20 +63,20 @@ def add_fingerprints(df: DataFrame, columns: dict[str, str]) -> DataFrame:
     """
     again = lambda h: F.xxhash64(h, F.lit("second"))
     kept = [c for c in df.columns if c not in columns.values() or c in columns]
-    hashed = df.select(*kept, *(passage_hashes(F.col(t)).alias(f"_hashes_{n}") for t, n in columns.items()))
+    hashed = df.select(*kept, *(passage_hashes(F.col(t)).alias(f"_hashes_{n}") for t, n in columns.items()),
+                       *(paragraph_hashes(F.col(t)).alias(f"_paragraphs_{n}") for t, n in columns.items()))
     split = hashed.select("*", *(F.filter(f"_hashes_{n}", _in_stratum(s)).alias(f"_stratum_{s}_{n}")
                                  for n in columns.values() for s in range(STRATA)))
 
-    def fingerprint(text: str, name: str) -> Column:
-        hashes = F.col(f"_hashes_{name}")
-        paragraphs = F.length(F.regexp_replace(F.coalesce(text, F.lit("")), r"[^\n]+", "")).cast("long") + 1
-        dense = [paragraphs % MODULUS, F.size(hashes).cast("long"),
-                 _sum(hashes, _high), _sum(hashes, lambda h: h.bitwiseAND(MODULUS - 1)),
-                 _sum(hashes, lambda h: _high(again(h))), _sum(hashes, lambda h: again(h).bitwiseAND(MODULUS - 1))]
+    def fingerprint(name: str) -> Column:
+        whole = F.col(f"_paragraphs_{name}")
+        dense = [F.size(whole).cast("long"), F.size(f"_hashes_{name}").cast("long"),
+                 _sum(whole, _high), _sum(whole, lambda h: h.bitwiseAND(MODULUS - 1)),
+                 _sum(whole, lambda h: _high(again(h))), _sum(whole, lambda h: again(h).bitwiseAND(MODULUS - 1))]
         sparse = [_sum(F.col(f"_stratum_{s}_{name}"), _in_lane(lane)) for s in range(STRATA) for lane in range(LANES)]
         return F.array(*dense, *sparse)
 
-    return split.select(*(c for c in kept if c not in columns.values()), *(fingerprint(t, n).alias(n) for t, n in columns.items()))
+    return split.select(*(c for c in kept if c not in columns.values()), *(fingerprint(n).alias(n) for n in columns.values()))
 
 
 def combine(left: Column, right: Column, sign: int = 1) -> Column:

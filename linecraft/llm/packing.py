@@ -1,7 +1,8 @@
 """Packing documents into fixed-length training sequences by harmonic size classes.
 
 A sequence of capacity C is divided into k equal slots for k = 1, 2, 3, ...; class k takes pieces that fill a slot of
-C // k tokens (nearly) whole, and every sequence of class k holds exactly k of them. Each task fills its own sequences
+C // k tokens (nearly) whole, and every sequence of class k holds exactly k of them. Only the last class, for the smallest
+pieces, counts tokens: its sequences are filled to the end and the piece that crosses it goes on in the next. Each task fills its own sequences
 in one pass, without knowing any other document or worker:
 
 * a document gives off full sequences while it has C tokens or more;
@@ -49,6 +50,7 @@ class SequenceFiller:
     def __init__(self, capacity: int, first_sequence: int):
         self.capacity, self.next_sequence = capacity, first_sequence
         self.open: dict[int, list] = defaultdict(list)
+        self.small = 0  # tokens waiting in the last class
 
     def _close(self, pieces: list) -> list:
         rows, offset = [], 0
@@ -65,10 +67,25 @@ class SequenceFiller:
             waiting = self.open[slots]
             waiting.append((key, start, ids[start:start + size].copy(), len(ids)))
             start += size
-            if len(waiting) == slots:
+            if slots == MOST_SLOTS:
+                self.small += size
+                if self.small >= self.capacity:
+                    rows += self._close_small()
+            elif len(waiting) == slots:
                 rows += self._close(self.open.pop(slots))
         return rows
 
+    def _close_small(self) -> list:
+        """Closes a full sequence of the last class; what crosses its end waits for the next."""
+        self.small -= self.capacity
+        pieces = self.open.pop(MOST_SLOTS)
+        if self.small:
+            key, start, ids, total = pieces[-1]
+            fits = len(ids) - self.small
+            pieces[-1] = (key, start, ids[:fits], total)
+            self.open[MOST_SLOTS] = [(key, start + fits, ids[fits:], total)]
+        return self._close([p for p in pieces if len(p[2])])
+
     def finish(self) -> list:
         """Rows of everything still waiting: at most one part-filled sequence of each class."""
         waiting = [p for slots in sorted(self.open) for p in self.open[slots]]

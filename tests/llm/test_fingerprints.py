@@ -44,3 +44,17 @@ def test_odd_texts(spark):
     assert len({tuple(x) for x in m.values()}) == n - 1
     shown = rows.select(fp.as_hex(F.col("m")).alias("x"), fp.likeness(F.col("m"), F.col("m")).alias("same")).collect()
     assert {len(r.x) for r in shown} == {8 * (fp.DENSE + fp.STRATA * fp.LANES)} and {r.same for r in shown} == {1.0}
+
+
+def test_sums_of_whole_paragraphs_match_a_plain_version(spark):
+    texts = ["A. B.\nC. D.", "A. D.\nC. B.", "C. D.\nA. B.", "A. B.\nD. C.", "", None]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    marks = [r.mark for r in fp.add_fingerprints(df, {"text": "mark"}).orderBy("doc_id").collect()]
+    assert marks[0] == marks[2] and len({tuple(m) for m in marks}) == 4  # only the order of paragraphs plays no part
+    assert marks[4] == marks[5]
+    lines = sorted({p for t in texts for p in (t or "").split("\n")})
+    hashes = spark.createDataFrame([(p,) for p in lines], "p string").selectExpr("p", "xxhash64(p) h", "xxhash64(xxhash64(p), 'second') g").collect()
+    of = {r.p: [r.h % 2**64 >> 32, r.h % 2**32, r.g % 2**64 >> 32, r.g % 2**32] for r in hashes}
+    for text, mark in zip(texts, marks):
+        own = [of[p] for p in (text or "").split("\n")]
+        assert mark[0] == len(own) and mark[2:6] == [sum(x) % 2**32 for x in zip(*own)]

@@ -104,3 +104,18 @@ def test_cuts_fill_slots(length):
     pieces = packing.cut(length, 2048)
     assert sum(n for _, n in pieces) == length
     assert all(0 < n <= 2048 // slots for slots, n in pieces)
+
+
+def test_short_documents_leave_little_padding():
+    for tokens in (5, 10, 20, 30):
+        filler, rows = packing.SequenceFiller(2048, 0), []
+        for i in range(5000):
+            rows += filler.add(i, np.arange(tokens, dtype="<u4"))
+        rows += filler.finish()
+        assert sum(r[2] for r in rows) == 5000 * tokens
+        used = {}
+        for _, _, length, _, _, sequence, offset in rows:
+            assert used.setdefault(sequence, 0) == offset
+            used[sequence] += length
+        padded = sum(2048 - n for n in used.values() if n & (n - 1))
+        assert padded < 0.03 * 5000 * tokens
