@@ -21,12 +21,13 @@ def test_implied_probability(spark):
     assert s == pytest.approx(110 / 210)
 
 
-def test_matchup_parsing(spark):
-    df = spark.createDataFrame([("DEN vs. LAL",), ("DEN @ LAL",), ("junk",), (None,)], "matchup string")
-    home, away = matchup_home_away(F.col("matchup"))
-    rows = df.select(home.alias("h"), away.alias("a"), is_home(F.col("matchup")).alias("i")).collect()
-    assert [tuple(r) for r in rows] == [("DEN", "LAL", True), ("LAL", "DEN", False), (None, None, None),
-                                        (None, None, None)]
+def test_home_and_away_side_of_a_matchup(spark):
+    # made-up abbreviations
+    cases = {"QRX vs. TUV": ("QRX", "TUV", True), "QRX @ ZED": ("ZED", "QRX", False), " QRX  @ ZED ": ("ZED", "QRX", False),
+             "QRX-ZED": (None, None, None), "QRXvs.TUV": (None, None, None), "": (None, None, None), None: (None, None, None)}
+    home, away = matchup_home_away(F.col("m"))
+    got = spark.createDataFrame([(m,) for m in cases], "m string").select("m", home.alias("h"), away.alias("a"), is_home(F.col("m")).alias("i"))
+    assert {r.m: (r.h, r.a, r.i) for r in got.collect()} == cases
 
 
 def test_new_york_date_boundary(spark):
