@@ -261,9 +261,24 @@ def lookback_date(spark: SparkSession, tables_dir: str) -> dt.date:
     return ok.agg(F.max(F.to_date("fetched_at"))).first()[0]
 
 
+def append_late_rows(store: Store, as_of: dt.date) -> DataFrame:
+    """Adds the late log rows of the days before ``as_of`` to the stored logs and returns those that this run has added.
+
+    A retry of the same day adds the same rows; a run of another day finds them stored.
+    """
+    run = f"lookback-{as_of}"
+    before = store.tables([], ["player_game_logs"], run)
+    rows = late_rows(store.spark, before, as_of).withColumn("id", F.xxhash64("player_id", "nba_game_id"))
+    rows = rows.select(*before.player_game_logs.columns)
+    store.save(run, {}, {"player_game_logs": rows}, {})
+    added = store.added("player_game_logs", run)
+    return rows.limit(0) if added is None else added.select(*rows.columns)
+
+
 def late_data_lookback(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = Tables(spark, tables_dir)
-    rows = late_rows(spark, t, lookback_date(spark, tables_dir))
+    """Appends the late rows of the newest lookback to a new store over the stored tables and returns them from there."""
+    store = Store(spark, Tables(spark, tables_dir), scratch_path(spark, "lookback"))
+    rows = append_late_rows(store, lookback_date(spark, tables_dir))
     return rows.select("player_id", "nba_game_id", "season", "game_date", "matchup", "team_id", "pts", "reb", "ast",
                        "fg3m", "fg3a")
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from linecraft.sources.tables import path_exists, within
+from linecraft.sources.tables import has_partitions, within
 
 RAW_SCHEMA = T.StructType([
     T.StructField("id", T.LongType()),
@@ -62,7 +62,7 @@ def land_responses(spark: SparkSession, folder: str, log: str, checkpoint: str,
     def land(batch: DataFrame, batch_id: int) -> None:
         status = F.when(F.col("response").isNull(), F.lit(ERROR)).otherwise(F.lit(SUCCESS))
         new = batch.dropDuplicates(["id"]).withColumn("status", status).withColumn("batch", F.lit(batch_id))
-        if path_exists(spark, log):
+        if has_partitions(spark, log):
             landed = within(spark.read.parquet(log).where(F.col("batch") != batch_id), batch, "fetched_at")
             new = new.join(landed.select("id", "fetched_at"), ["id", "fetched_at"], "left_anti")
         (new.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("endpoint", "batch").parquet(log))
@@ -75,7 +75,7 @@ def land_responses(spark: SparkSession, folder: str, log: str, checkpoint: str,
 
 def read_raw(spark: SparkSession, log: str) -> DataFrame:
     """The landed raw log; jobs that name endpoints read only their partitions."""
-    return spark.read.parquet(log).select(*(F.col(f.name).cast(f.dataType) for f in RAW_SCHEMA.fields))
+    return spark.read.schema(RAW_SCHEMA).parquet(log).select(*RAW_SCHEMA.names)
 
 
 def successes(raw: DataFrame, endpoints) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linecraft.session import ensure_checkpoint_dir
-from linecraft.sources.tables import Tables, path_exists
+from linecraft.sources.tables import Tables, has_partitions
 
 
 def overwrite_partitions(rows: DataFrame, path: str, *columns: str) -> None:
@@ -52,7 +52,7 @@ class Store:
 
     def _read(self, *names: str) -> DataFrame | None:
         path = self.path(*names)
-        return self.spark.read.parquet(path) if path_exists(self.spark, path) else None
+        return self.spark.read.parquet(path) if has_partitions(self.spark, path) else None
 
     def keyed(self, name: str, before: str | None = None) -> DataFrame | None:
         """The newest version of a keyed table, or the newest from before a run; None if there is none."""
@@ -73,6 +73,11 @@ class Store:
             added = added.where(F.col("run") != besides)
         return stored.unionByName(added.select(*stored.columns))
 
+    def added(self, name: str, run: str) -> DataFrame | None:
+        """The rows that one run has added to a history; None if no run has added any."""
+        rows = self._read(name)
+        return None if rows is None else rows.where(F.col("run") == run)
+
     def report(self, name: str) -> DataFrame | None:
         """Every run's rows of a report, with the run's name."""
         return self._read("reports", name)

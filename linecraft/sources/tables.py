@@ -33,6 +33,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def has_partitions(spark: SparkSession, path: str) -> bool:
+    """Whether a partitioned table holds any rows; a run that had none to write leaves a folder without partitions."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and any("=" in f.getPath().getName() for f in fs.listStatus(p))
+
+
 def within(stored: DataFrame, batch: DataFrame, time_col: str) -> DataFrame:
     """The stored rows from the time span of a batch; the scan skips files and row groups outside it."""
     first, last = batch.agg(F.min(time_col), F.max(time_col)).first()

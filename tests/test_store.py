@@ -1,4 +1,5 @@
 """Runs that add to stored histories instead of copying them."""
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
@@ -63,3 +64,22 @@ def test_only_named_partitions_are_rewritten(spark):
     assert {p for p in before if "day=2" not in p} == {p for p in after if before.get(p) == after[p]}
     assert {(r.day, r.mark) for r in spark.read.parquet(path).collect()} == {(0, "x"), (1, "x"), (2, "y"), (3, "x")}
     assert spark.read.parquet(path).count() == 40
+
+
+def test_late_log_rows_are_appended_once(spark, data_root):
+    tables_dir = os.path.join(data_root, "sf0.1")
+    base = Tables(spark, tables_dir)
+    store, day = Store(spark, base, scratch_path(spark, "late-test")), refresh.lookback_date(spark, tables_dir)
+    added = rows(refresh.append_late_rows(store, day))
+    assert added and store.history("player_game_logs").count() == base.player_game_logs.count() + len(added)
+    assert rows(refresh.append_late_rows(store, day)) == added  # a retry
+    assert rows(refresh.append_late_rows(store, day - dt.timedelta(days=1))) == []  # its window holds only stored rows now
+    assert store.history("player_game_logs").count() == base.player_game_logs.count() + len(added)
+
+
+def test_a_run_without_new_rows_can_be_read(spark):
+    base = Tables(spark, "", dict(odds=spark.createDataFrame([(1, dt.datetime(2024, 1, 1))], "id long, fetched_at timestamp")))
+    store = Store(spark, base, scratch_path(spark, "empty-test"))
+    store.save("a", {}, {"odds": base.odds.limit(0)}, {"unknown": base.odds.limit(0)})
+    assert store.history("odds", "a").count() == store.history("odds").count() == 1
+    assert store.added("odds", "a") is None and store.report("unknown") is None
