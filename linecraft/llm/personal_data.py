@@ -267,7 +267,8 @@ def sanitise(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
     holding = lambda wanted: keep_rows(docs, text_col, lambda: lambda texts: [bool(find_entities(t)) == wanted for t in texts])
     held = holding(True)
     more = more.groupBy(F.col(id_col).alias("_id")).agg(F.collect_list(F.struct("text_key", "more")).alias("_more"))
-    joined = held.join(more, held[id_col].eqNullSafe(F.col("_id")), "left").drop("_id")
+    whole = held.select(F.col(id_col).alias("_doc"), F.struct("*").alias("_row"))  # apart from columns of any name
+    joined = whole.join(more, F.col("_doc").eqNullSafe(F.col("_id")), "left").select("_row.*", "_more")
     place = docs.columns.index(text_col)
 
     def run(batches):

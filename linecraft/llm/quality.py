@@ -25,10 +25,8 @@ from linecraft.llm.columns import field, keep_rows, text_chunks
 BUCKETS, DIMENSIONS = 1 << 17, 16
 #: Texts are hashed in segments of about so many characters, so that a text of any length fits in memory.
 SEGMENT_CHARS = 1 << 20
-#: Odd multipliers of the hashes, and the rows for a pair of equal or different neighbouring words: repetition is a
-#: feature whatever the word.
+#: Odd multipliers of the hashes.
 MULTIPLIERS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D, 0x27D4EB2F], np.uint32)
-REPEATED, CHANGED = 0, 1
 
 
 def _row(hashes: np.ndarray) -> np.ndarray:
@@ -55,11 +53,9 @@ def feature_rows(words: list[str]) -> np.ndarray:
     edges = np.flatnonzero(space)
     inside = np.arange(len(c), dtype=np.uint32) - np.repeat(edges, np.diff(np.r_[edges, len(c)])).astype(np.uint32)
     word = np.add.reduceat((c ^ m[1]) * (inside * m[2] + m[3]), edges[:-1], dtype=np.uint32)
-    same = int(np.count_nonzero(word[1:] == word[:-1]))
-    pairs = np.repeat(np.array([REPEATED, CHANGED], np.uint32), [same, len(word) - 1 - same])
+    pairs = word[:-1] * m[2] + word[1:] * m[3]
     middle = space[1:-1]
-    return np.concatenate([_row(word), _row(three[~middle]), _row(four[~(middle[:-1] | middle[1:])]),
-                           np.repeat(pairs, 16)])  # pairs weigh about as much as a word's n-grams
+    return np.concatenate([_row(word), _row(three[~middle]), _row(four[~(middle[:-1] | middle[1:])]), _row(pairs)])
 
 
 def bag(text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -76,7 +72,8 @@ def labelled_bags(docs: DataFrame, labels: DataFrame, label_col: str, limit: int
     """Bags and labels of at most ``limit`` labelled documents, chosen by a hash of their id."""
     chosen = (labels.where(F.col(label_col).isNotNull()).select(F.col(id_col).alias("_id"), F.col(label_col).cast("int").alias("_y"))
               .orderBy(F.xxhash64("_id"), "_y").limit(limit))
-    rows = docs.join(F.broadcast(chosen), F.col(id_col) == F.col("_id")).select("_id", "_y", text_col)
+    texts = docs.select(F.col(id_col).alias("_doc"), F.col(text_col).alias("_text"))
+    rows = texts.join(F.broadcast(chosen), F.col("_doc") == F.col("_id")).select("_id", "_y", "_text")
 
     def run(batches):
         for part, texts in text_chunks(batches):
@@ -145,7 +142,11 @@ def train(bags: list[tuple[np.ndarray, np.ndarray, int]], epochs: int = 8, rate:
 
 def fit_quality(docs: DataFrame, labels: DataFrame, label_col: str = "quality", limit: int = 3000,
                 id_col: str = "doc_id", text_col: str = "text") -> QualityModel:
-    """Trains on at most ``limit`` labelled documents (0 or 1 in ``label_col``); null labels are left out."""
+    """Trains on at most ``limit`` labelled documents (0 or 1 in ``label_col``); null labels are left out.
+
+    Null texts are empty and repeated rows count as often as they occur. Without labelled documents every text scores 0.5;
+    other columns are not read.
+    """
     return train(labelled_bags(docs, labels, label_col, limit, id_col, text_col))
 
 
@@ -167,7 +168,11 @@ def score_quality(docs: DataFrame, model: QualityModel, id_col: str = "doc_id",
 
 
 def keep_good(docs: DataFrame, model: QualityModel, threshold: float = 0.3, text_col: str = "text") -> DataFrame:
-    """The rows whose text scores at least ``threshold``, unchanged."""
+    """The rows whose text scores at least ``threshold``, unchanged.
+
+    Null, empty and blank texts are judged by the bias. Repeated rows stay or go together; an empty table stays empty; other
+    columns are carried along whatever their names.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def make_test():

@@ -7,6 +7,10 @@ A fingerprint is copied to every anchor within that radius plus the one bit (16
 nearest anchor of either fingerprint of a pair holds both. Fingerprints are compared only at an anchor, and only with
 those at home there.
 
+An anchor that is home to very many fingerprints is divided by the same rule: its fingerprints are copied to anchors of their
+other bits, in which a near pair again differs by at most one bit in some block. Each part is compared on its own, so a
+crowded anchor is spread over many tasks and most of its pairs are never formed.
+
 Equal fingerprints are one row before that. Comparing leaves a spanning forest of each task's links rather than the
 links themselves, so a group of n near copies gives fewer than n links per anchor partition.
 """
@@ -16,7 +20,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,6 +31,8 @@ from linecraft.session import ensure_checkpoint_dir
 SEED = 42
 #: Fingerprint copies compared at once, candidate pairs held at once, and words hashed at once.
 ROWS_AT_ONCE, PAIRS_AT_ONCE, WORDS_AT_ONCE = 2_000_000, 4_000_000, 500_000
+#: An anchor is divided if it is home to more fingerprints than this; at most so many anchors are divided.
+CROWDED, DIVIDED = 10_000, 1_000_000
 
 
 def fingerprint(text: str, shingle: int = 3) -> int:
@@ -77,52 +83,61 @@ class HammingAnchors:
             steps[s] = [1 << (s - 1), *((1 << (i - 1)) | (1 << (j - 1)) for i, j in pairs)]
         self.steps = steps
 
-    def near(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(index into values, anchor) for every anchor within distance 2."""
+    def near(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(index into values, anchor, whether the value is at home there) for every anchor within distance 2."""
         values = values & self.length_mask
         syndrome = np.zeros(len(values), np.int64)
         for c, mask in enumerate(self.parity):
             syndrome |= (np.bitwise_count(values & mask) & 1).astype(np.int64) << c
         steps = self.steps[syndrome]
         row, column = np.nonzero(steps >= 0)
-        return row, values[row] ^ steps[row, column]
+        return row, values[row] ^ steps[row, column], column == 0
 
     @property
     def length_mask(self) -> int:
         return (1 << self.length) - 1
 
 
-def blocks(distance: int) -> list[tuple[int, int]]:
-    """(shift, width) of the blocks, of which one differs by at most one bit."""
+def blocks(distance: int, width: int = 64) -> list[tuple[int, int]]:
+    """(shift, width) of the blocks of ``width`` bits, of which one differs by at most one bit."""
     n = max(2, distance // 2 + 1)
-    edges = [64 * i // n for i in range(n + 1)]
+    edges = [width * i // n for i in range(n + 1)]
     return [(a, b - a) for a, b in zip(edges, edges[1:])]
 
 
-def anchor_copies(values: np.ndarray, distance: int) -> tuple[np.ndarray, np.ndarray]:
-    """(anchor, fingerprint) pairs; the anchor's high bits name its block."""
-    anchors, copies = [], []
-    for i, (shift, width) in enumerate(blocks(distance)):
-        part = ((values.view(np.uint64) >> np.uint64(shift)) & np.uint64((1 << width) - 1)).astype(np.int64)
-        row, anchor = HammingAnchors(width).near(part)
-        anchors.append(anchor | (i << 40))
-        copies.append(values[row])
-    return np.concatenate(anchors), np.concatenate(copies)
-
-
-def link_at_anchors(anchor: np.ndarray, value: np.ndarray, distance: int) -> tuple[np.ndarray, np.ndarray]:
+def _anchors(bits: np.ndarray, distance: int, width: int):
+    """For each block of the low ``width`` bits: where it ends, and (row, anchor, home) with the block's number in the anchor."""
+    for i, (shift, size) in enumerate(blocks(distance, width)):
+        part = ((bits >> np.uint64(shift)) & np.uint64((1 << size) - 1)).astype(np.int64)
+        row, anchor, home = HammingAnchors(size).near(part)
+        yield shift, size, row, anchor | (i << 40), home
+
+
+def anchor_copies(values: np.ndarray, distance: int, crowded: np.ndarray) -> list[np.ndarray]:
+    """Columns (anchor, fingerprint, home) of every copy; copies at ``crowded`` anchors go to parts of these."""
+    copies, bits = [], values.view(np.uint64)
+    for shift, size, row, anchor, home in _anchors(bits, distance, 64):
+        full = np.isin(anchor, crowded)
+        copies.append((anchor[~full], values[row[~full]], home[~full]))
+        row, anchor, home = row[full], anchor[full], home[full]
+        if len(row):
+            above = np.uint64(shift + size)
+            low = bits[row] & np.uint64((1 << shift) - 1)
+            others = low if above == 64 else low | (bits[row] >> above << np.uint64(shift))
+            for _, _, inner, part, inner_home in _anchors(others, distance, 64 - size):
+                mixed = (anchor[inner].view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) ^ part.view(np.uint64)
+                copies.append((mixed.view(np.int64), values[row[inner]], home[inner] & inner_home))
+    return [np.concatenate(column) for column in zip(*copies)]
+
+
+def link_at_anchors(anchor: np.ndarray, value: np.ndarray, at_home: np.ndarray, distance: int) -> tuple[np.ndarray, np.ndarray]:
     """Links between fingerprints that share an anchor (rows sorted by anchor), reduced to a spanning forest."""
     nodes, node = np.unique(value, return_inverse=True)
     root = np.arange(len(nodes))
     starts = np.flatnonzero(np.r_[True, anchor[1:] != anchor[:-1]])
     sizes = np.diff(np.r_[starts, len(anchor)])
     group = np.repeat(np.arange(len(starts)), sizes)
-    shift, mask = np.zeros(len(anchor), np.uint64), np.zeros(len(anchor), np.int64)
-    for i, (s, width) in enumerate(blocks(distance)):
-        own = anchor >> 40 == i
-        shift[own], mask[own] = s, HammingAnchors(width).length_mask
-    part = (value.view(np.uint64) >> shift).astype(np.int64) & mask
-    home = np.flatnonzero((np.bitwise_count(part ^ (anchor & ((1 << 40) - 1))) <= 1) & (sizes[group] > 1))
+    home = np.flatnonzero(at_home & (sizes[group] > 1))
     reach, bits = np.cumsum(sizes[group[home]]), value.view(np.uint64)
     done = 0
     while done < len(home):
@@ -145,39 +160,51 @@ def link_at_anchors(anchor: np.ndarray, value: np.ndarray, distance: int) -> tup
     return nodes[linked], nodes[root[linked]]
 
 
+def crowded_anchors(values: DataFrame, distance: int) -> np.ndarray:
+    """The anchors that are home to more than ``CROWDED`` fingerprints, or to more than keeps them within ``DIVIDED``."""
+
+    def homes(batches):
+        for batch in batches:
+            for _, _, _, anchor, home in _anchors(batch.column(0).to_numpy().view(np.uint64), distance, 64):
+                yield pa.RecordBatch.from_arrays([pa.array(anchor[home])], names=["anchor"])
+
+    least = max(CROWDED, len(blocks(distance)) * values.count() // DIVIDED)
+    counts = values.mapInArrow(homes, "anchor long").groupBy("anchor").count()
+    return counts.where(F.col("count") > least).select("anchor").toArrow().column(0).to_numpy()
+
+
 def fingerprint_links(values: DataFrame, distance: int = 3) -> DataFrame:
     """Links (a, b) that connect the distinct fingerprints of ``values`` (one long column) as all near pairs would."""
-    name = values.columns[0]
+    values = values.where(F.col(values.columns[0]).isNotNull())
+    crowded = values.sparkSession.sparkContext.broadcast(crowded_anchors(values, distance))
 
     def spread(batches):
         for batch in batches:
-            anchor, copy = anchor_copies(batch.column(0).to_numpy(), distance)
-            for i in range(0, len(anchor), 500_000):
-                yield pa.RecordBatch.from_arrays([pa.array(anchor[i:i + 500_000]), pa.array(copy[i:i + 500_000])],
-                                                 names=["anchor", "value"])
+            for start in range(0, batch.num_rows, 2_000):
+                columns = anchor_copies(batch.column(0)[start:start + 2_000].to_numpy(), distance, crowded.value)
+                yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), names=["anchor", "value", "home"])
 
     def compare(batches):
-        anchors, values, held = [], [], 0
+        held, rows = [], 0
 
-        def links(anchor, value):
-            a, b = link_at_anchors(anchor, value, distance)
+        def links(columns):
+            a, b = link_at_anchors(*columns, distance)
             return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
 
         for batch in batches:
             if not batch.num_rows:
                 continue
-            anchors.append(batch.column(0).to_numpy())
-            values.append(batch.column(1).to_numpy())
-            held += batch.num_rows
-            if held >= ROWS_AT_ONCE and anchors[0][0] != anchors[-1][-1]:
-                anchor, value = np.concatenate(anchors), np.concatenate(values)
-                cut = int(np.searchsorted(anchor, anchor[-1]))  # the last anchor may go on in the next batch
-                yield links(anchor[:cut], value[:cut])
-                anchors, values, held = [anchor[cut:]], [value[cut:]], len(anchor) - cut
-        if held:
-            yield links(np.concatenate(anchors), np.concatenate(values))
-
-    copies = values.where(F.col(name).isNotNull()).mapInArrow(spread, "anchor long, value long")
+            held.append([c.to_numpy(zero_copy_only=False) for c in batch.columns])
+            rows += batch.num_rows
+            if rows >= ROWS_AT_ONCE and held[0][0][0] != held[-1][0][-1]:
+                columns = [np.concatenate(c) for c in zip(*held)]
+                cut = int(np.searchsorted(columns[0], columns[0][-1]))  # the last anchor may go on in the next batch
+                yield links([c[:cut] for c in columns])
+                held, rows = [[c[cut:] for c in columns]], len(columns[0]) - cut
+        if rows:
+            yield links([np.concatenate(c) for c in zip(*held)])
+
+    copies = values.mapInArrow(spread, "anchor long, value long, home boolean")
     return copies.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(compare, "a long, b long")
 
 
@@ -207,11 +234,9 @@ def keep_one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     Of rows that repeat a kept id one stays. Rows without an id cannot be named by a group and all stay.
     """
-    from pyspark.sql import Window
-
     groups = near_duplicate_groups(docs, id_col, text_col, shingle, distance)
     kept = groups.where(F.col(id_col) == F.col("component_id")).select(F.col(id_col).alias("_kept")).distinct()
-    named = docs.join(kept, F.col(id_col) == F.col("_kept")).drop("_kept")
-    once = (named.withColumn("_copy", F.row_number().over(Window.partitionBy(id_col).orderBy(id_col)))
-            .where("_copy = 1").drop("_copy"))
-    return once.unionByName(docs.where(F.col(id_col).isNull()))
+    whole = docs.select(F.col(id_col).alias("_doc"), F.struct("*").alias("_row"))  # apart from columns of any name
+    once = (whole.join(kept, F.col("_doc") == F.col("_kept"))
+            .withColumn("_copy", F.row_number().over(Window.partitionBy("_doc").orderBy("_doc"))).where("_copy = 1"))
+    return once.select("_row.*").unionByName(docs.where(F.col(id_col).isNull()))

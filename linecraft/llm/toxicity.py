@@ -115,6 +115,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, categories: list[str], limi
     """Trains the chain on at most ``limit`` labelled documents, chosen by a hash of their id.
 
     ``labels`` has a 0/1 column for each category; rows with a null among them are left out.
+    Null texts are empty and repeated rows count as often as they occur. Without labelled documents the models are biases of
+    0; other columns of ``docs`` are not read.
     """
     complete = labels.select(F.col(id_col).alias("_id"), *(F.col(c).cast("int") for c in categories)).dropna()
     chosen = complete.orderBy(F.xxhash64("_id"), *categories).limit(limit)

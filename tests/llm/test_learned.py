@@ -4,7 +4,7 @@ import random
 
 import numpy as np
 
-from linecraft.llm import quality, queries, toxicity
+from linecraft.llm import personal_data, quality, queries, simhash, toxicity
 from tests.llm.rows import ODD_TEXTS, documents
 
 
@@ -79,3 +79,18 @@ def test_chain_scores_match_a_plain_loop(spark):
         first = 1 / (1 + np.exp(1.0 - sum(models[0].words.get(h, 0) for h in words)))
         second = 1 / (1 + np.exp(-(0.25 + 2 * first + sum(models[1].words.get(h, 0) for h in words))))
         assert abs(row.p_a - first) < 1e-12 and abs(row.p_b - second) < 1e-12
+
+
+def test_columns_named_like_inner_ones_and_empty_tables(spark):
+    rows = [(i, text, good, rude, "x", "y") for i, text, good, rude in made_up(60, 8)]
+    docs = spark.createDataFrame([(r[0], r[1], "a", "b", "c", "d", "e") for r in rows],
+                                 "doc_id long, text string, _id string, toxic string, quality string, _kept string, _doc string")
+    labels = spark.createDataFrame([r[:1] + r[2:4] for r in rows], "doc_id long, quality int, toxic int")
+    model = quality.fit_quality(docs, labels)
+    assert len(toxicity.fit_toxicity(docs, labels, ["quality", "toxic"])) == 2
+    for stage in (lambda d: quality.keep_good(d, model), simhash.keep_one_per_group, personal_data.sanitise):
+        assert stage(docs).columns == docs.columns and 0 < stage(docs).count() <= 60
+        assert stage(docs.limit(0)).count() == 0
+    nothing = docs.limit(0)
+    assert quality.fit_quality(nothing, labels).score("any text") == 0.5
+    assert toxicity.fit_toxicity(nothing, labels, ["toxic"])[0].words == {}

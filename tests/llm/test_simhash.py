@@ -42,8 +42,9 @@ def test_fingerprints_and_groups(spark):
     assert [rows[i].component_id for i in range(len(texts))] == brute_groups(want, 3)
 
 
-@pytest.mark.parametrize("distance", [1, 3, 5])
-def test_links_find_every_near_pair(spark, distance):
+@pytest.mark.parametrize("distance, crowded", [(1, 10_000), (3, 10_000), (5, 10_000), (1, 2), (3, 0), (3, 2), (5, 2)])
+def test_links_find_every_near_pair(spark, monkeypatch, distance, crowded):
+    monkeypatch.setattr(simhash, "CROWDED", crowded)  # with 0 every anchor is divided
     rng = random.Random(distance)
     values = [rng.getrandbits(64) for _ in range(60)]
     for v in values[:40]:  # chains of near values, some just beyond the distance
@@ -75,3 +76,12 @@ def test_one_document_of_each_group_stays(spark):
     kept = simhash.keep_one_per_group(docs)
     assert sorted((r.doc_id or -1) for r in kept.collect()) == [-1, 2, 9]
     assert kept.columns == docs.columns
+
+
+def test_a_crowded_anchor_is_divided(monkeypatch):
+    low = np.random.default_rng(4).integers(0, 1 << 31, 3000)  # equal in the upper block, so all at home at one anchor
+    anchor, _, home = simhash.anchor_copies(low, 3, np.array([1 << 40]))
+    whole = simhash.anchor_copies(low, 3, np.zeros(0, np.int64))
+    assert np.sum(whole[0] == 1 << 40) == len(low) and not np.any(anchor == 1 << 40)
+    parts, sizes = np.unique(anchor[home], return_counts=True)
+    assert sizes.max() < 20
