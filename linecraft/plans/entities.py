@@ -394,12 +394,6 @@ def resolve_nba_names(props: DataFrame, games: DataFrame, players: DataFrame, ma
     return new, filled, review
 
 
-def name_resolution(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = Tables(spark, tables_dir)
-    new, _filled, _review = resolve_nba_names(t.player_props, t.games, t.players, t.player_name_mappings)
-    return new
-
-
 def mlb_candidates(props: DataFrame, games: DataFrame) -> DataFrame:
     """Baseball prop names whose player id is null on every row of the name."""
     mlb = names.sport_props(props, games, MLB).where(F.col("player_name").isNotNull())
@@ -414,12 +408,6 @@ def resolve_mlb_names(props: DataFrame, games: DataFrame, raw: DataFrame) -> tup
     return new, filled
 
 
-def mlb_name_resolution(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = Tables(spark, tables_dir)
-    new, _filled = resolve_mlb_names(t.player_props, t.games, t.raw_api_responses)
-    return new
-
-
 # --- game linking ------------------------------------------------------------------
 
 def game_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
