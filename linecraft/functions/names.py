@@ -7,12 +7,16 @@ has no Spark built-in, so it is a vectorised pandas UDF; callers apply it to
 distinct names only.
 
 The similarity of two normal forms is ``200 * LCS / (len a + len b)`` (0 when
-both are empty), computed natively with nested higher-order functions over
-one dynamic-programming row.
+both are empty). For given pairs it is computed natively with nested
+higher-order functions over one dynamic-programming row; to find the most
+similar of many names, whole arrays of names are compared at once.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -103,6 +107,55 @@ def similarity(a: str, b: str, masks: str | None = None) -> Column:
     return F.when(total == 0, F.lit(0.0)).otherwise(F.lit(200.0) * lcs / total)
 
 
+def common_lengths(keys: list[str], names: list[str]) -> Iterator[tuple[int, np.ndarray]]:
+    """The place of each name and the length of its longest common subsequence with every key.
+
+    ``lcs_bit_parallel`` for all keys at once, in as many 64-bit words as the longest key needs. Names are taken in alphabetical
+    order, so that one continues from the state after the beginning it shares with the name before. Texts must be ASCII.
+    """
+    words = max(1, -(-max(map(len, keys)) // 64))
+    sizes = np.array([len(k) for k in keys])
+    text = np.frombuffer("".join(keys).encode("ascii"), np.uint8)
+    at = np.arange(len(text)) - np.repeat(sizes.cumsum() - sizes, sizes)
+    masks = np.zeros((128, words, len(keys)), np.uint64)
+    np.bitwise_or.at(masks, (text, at // 64, np.repeat(np.arange(len(keys)), sizes)), np.uint64(1) << (at % 64).astype(np.uint64))
+    states, before = [np.full((words, len(keys)), ~np.uint64(0))], ""
+    for place in sorted(range(len(names)), key=names.__getitem__):
+        shared = next((i for i, (x, y) in enumerate(zip(names[place], before)) if x != y), min(len(names[place]), len(before)))
+        del states[shared + 1:]
+        for c in names[place][shared:].encode("ascii"):
+            old = states[-1]
+            met = old & masks[c]
+            new = old + met
+            if words > 1:  # sums carry over from word to word
+                carry = new[0] < met[0]
+                for w in range(1, words):
+                    total = new[w] + carry
+                    carry = (new[w] < met[w]) | (total < new[w])
+                    new[w] = total
+            states.append(new | (old ^ met))
+        before = names[place]
+        yield place, 64 * words - np.bitwise_count(states[-1]).sum(0, dtype=np.int64)
+
+
+def most_similar(keys: list[str], names: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """For every key the place of the most similar name, the first of equals, and the similarity."""
+    # among names of one length the longest common subsequence wins; the place is kept in the lower half of the same number
+    best = {}
+    for place, common in common_lengths(keys, names):
+        ranked = (common << 32) - place
+        held = best.setdefault(len(names[place]), ranked)
+        np.maximum(held, ranked, out=held)
+    sizes = np.array([len(k) for k in keys])
+    places, scores = np.full(len(keys), len(names)), np.full(len(keys), -1.0)
+    for size, ranked in best.items():
+        common = -(-ranked >> 32)
+        place, score = (common << 32) - ranked, 200.0 * common / np.maximum(sizes + size, 1)
+        better = (score > scores) | ((score == scores) & (place < places))
+        places, scores = np.where(better, place, places), np.where(better, score, scores)
+    return places, scores
+
+
 def lcs_python(a: str, b: str) -> int:
     """Plain dynamic program, used to check the Spark expressions."""
     prev = [0] * (len(b) + 1)

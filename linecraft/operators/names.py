@@ -5,33 +5,28 @@ dropped letters, case, spaces). A name is mapped to the roster player whose
 normal form is most similar (``200 * LCS / (la + lb)``), when that score
 reaches 95.
 
-Matching never compares every name with every player:
-
-* Exact normal forms and near matches (score >= 95) are found with a lossless
-  segment filter: a pair at indel distance ``d`` shares, as a substring, one
-  of ``d + 1`` consecutive segments of the roster name (pigeonhole), and 95
-  bounds ``d`` by 5% of the combined length. Names are joined to segments on
-  (length, length, segment) — an equi-join — and only those candidate pairs
-  get the exact LCS.
-* The few names left without any pair at 95 still need their exact best
-  score for the review queue. A pair that shares no character scores 0, so
-  candidates are the pairs sharing at least one character (again an
-  equi-join on the character); shared character counts bound each pair's
-  LCS, and only pairs whose bound reaches the exact score of the name's best
-  few bounded pairs are scored. Names sharing no character with anyone score
-  0 against everyone, whose best player is then the lowest player id.
+Most names equal a player's normal form and are found by an equi-join. The
+best match of any other name can be any player, so those names are compared
+with the whole roster, in blocks of bounded size: one task compares some
+thousand names with some thousand players at once, and only each name's best
+player of the block leaves it. Names of very different length lie in
+different blocks, because a block costs as much as its longest name.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linecraft.functions.names import char_masks, name_key, similarity
+from linecraft.functions.names import char_masks, most_similar, name_key, similarity
 from linecraft.sports import NAME_MATCH_THRESHOLD, SportSpec
 
+# Names and players that are compared at once.
+NAMES_AT_ONCE, PLAYERS_AT_ONCE = 8192, 4096
+
 
 def normalize_names(roster: DataFrame, id_col: str = "player_id", name_col: str = "full_name") -> DataFrame:
     """Adds ``name_key`` to a roster; the fold runs once per distinct name."""
@@ -45,73 +40,24 @@ def roster_keys(roster: DataFrame, id_col: str = "player_id", name_col: str = "f
             .groupBy("name_key").agg(F.min(id_col).alias("player_id")))
 
 
-def _name_segments(keys: DataFrame) -> DataFrame:
-    """Substrings of each name key usable to find roster names within 5% indel distance."""
-    la = F.length("a")
-    with_lb = keys.where(la > 0).select(
-        "a", la.alias("la"),
-        F.explode(F.sequence(F.expr("(95 * length(a) + 104) div 105"), F.expr("(105 * length(a)) div 95")))
-        .alias("lb"))
-    k = F.expr("(5 * (la + lb)) div 100 + 1")
-    with_len = with_lb.select("a", "la", "lb", F.explode(F.array_distinct(F.array(
-        F.floor(F.col("lb") / k).cast("int"), F.ceil(F.col("lb") / k).cast("int")))).alias("seg_len"))
-    return with_len.select("a", "la", "lb", F.explode(F.expr(
-        "transform(sequence(1, la - seg_len + 1), p -> substring(a, p, seg_len))")).alias("seg")).distinct()
-
-
-def _roster_segments(roster: DataFrame) -> DataFrame:
-    lb = F.length("b")
-    with_la = roster.where(lb > 0).select(
-        "b", "player_id", lb.alias("lb"),
-        F.explode(F.sequence(F.expr("(95 * length(b) + 104) div 105"), F.expr("(105 * length(b)) div 95")))
-        .alias("la"))
-    segs = F.expr("""transform(sequence(0, ((5 * (la + lb)) div 100)),
-        i -> substring(b, (i * lb) div ((5 * (la + lb)) div 100 + 1) + 1,
-                       ((i + 1) * lb) div ((5 * (la + lb)) div 100 + 1) - (i * lb) div ((5 * (la + lb)) div 100 + 1)))""")
-    return with_la.select("b", "player_id", "la", "lb", F.explode(segs).alias("seg")).distinct()
-
-
-def _char_counts(df: DataFrame, col: str, *extra: str) -> DataFrame:
-    chars = df.select(col, *extra, F.explode(F.split(col, "")).alias("c")).where(F.col("c") != "")
-    return chars.groupBy(col, *extra, "c").agg(F.count("*").alias(f"n_{col}"))
-
-
-def _bounded_pairs(left: DataFrame, rost: DataFrame, probe: int = 3) -> DataFrame:
-    """Pairs that can still hold a leftover name's best score.
-
-    Pairs sharing no character score 0 and never appear. For the others the
-    shared character counts bound the LCS from above. The exact scores of each
-    name's ``probe`` best-bounded pairs give a floor; only pairs whose bound
-    reaches that floor can be (or tie) the best, so only they are kept.
-    """
-    ca = _char_counts(left, "a")
-    cb = _char_counts(rost, "b", "player_id")
-    overlap = (ca.join(cb, "c").groupBy("a", "b", "player_id")
-               .agg(F.sum(F.least("n_a", "n_b")).alias("overlap")))
-    total = F.length("a") + F.length("b")
-    bounded = overlap.withColumn("bound", F.lit(200.0) * F.col("overlap") / total).persist()
-    by_bound = Window.partitionBy("a").orderBy(F.col("bound").desc(), F.col("player_id"))
-    probes = bounded.withColumn("_r", F.row_number().over(by_bound)).where(F.col("_r") <= probe)
-    masks = rost.select("b", char_masks("b").alias("masks"))
-    floor = (probes.join(masks, "b").withColumn("score", similarity("a", "b", "masks"))
-             .groupBy("a").agg(F.max("score").alias("floor")))
-    return bounded.join(floor, "a").where(F.col("bound") >= F.col("floor")).select("a", "b", "player_id")
-
-
-def _best(pairs: DataFrame) -> DataFrame:
-    """Best roster player per name key: highest score, ties to the lowest id."""
-    scored = pairs.withColumn("score", similarity("a", "b", "masks"))
-    return scored.groupBy("a").agg(
-        F.max_by(F.struct("player_id", "score"), F.struct("score", -F.col("player_id"))).alias("best")
-    ).select("a", F.col("best.player_id").alias("best_player_id"), F.col("best.score").alias("score"))
-
-
-def near_matches(keys: DataFrame, roster: DataFrame, threshold: float = NAME_MATCH_THRESHOLD) -> DataFrame:
-    """Best roster match of the name keys that reach the threshold, through shared segments only."""
-    masks = roster.select("b", char_masks("b").alias("masks"))
-    near = (_name_segments(keys).join(_roster_segments(roster), ["la", "lb", "seg"])
-            .select("a", "b", "player_id").distinct().join(masks, "b"))
-    return _best(near).where(F.col("score") >= F.lit(threshold))
+def _best_in_blocks(keys: DataFrame, roster: DataFrame) -> DataFrame:
+    """The best player of each block of the roster for every name key."""
+    name_blocks, player_blocks = (max(1, -(-rows.count() // size)) for rows, size in ((keys, NAMES_AT_ONCE), (roster, PLAYERS_AT_ONCE)))
+    part = lambda key, parts: F.pmod(F.xxhash64(key), F.lit(parts)).cast("int")
+    named = (keys.groupBy(F.ceil(F.length("a") / 64).alias("words"), part("a", name_blocks).alias("part"))
+             .agg(F.collect_list("a").alias("names")).select("names", F.explode(F.sequence(F.lit(0), F.lit(player_blocks - 1))).alias("block")))
+    ranked = F.struct(F.col("player_id").isNull(), "player_id", "name_key")  # of equals the lowest id wins, and any id before none
+    players = roster.groupBy(part("name_key", player_blocks).alias("block")).agg(F.array_sort(F.collect_list(ranked)).alias("players"))
+
+    def run(batches):
+        for batch in batches:
+            for row in batch.to_pylist():
+                places, scores = most_similar(row["names"], [p["name_key"] for p in row["players"]])
+                ids = pa.array([row["players"][i]["player_id"] for i in places], pa.int64())
+                yield pa.RecordBatch.from_arrays([pa.array(row["names"]), ids, pa.array(scores)], names=["a", "player_id", "score"])
+
+    pairs = named.join(players, "block").select("names", "players").repartition(name_blocks * player_blocks)
+    return pairs.mapInArrow(run, "a string, player_id long, score double")
 
 
 def best_matches(name_keys: DataFrame, roster: DataFrame, threshold: float = NAME_MATCH_THRESHOLD) -> DataFrame:
@@ -119,21 +65,19 @@ def best_matches(name_keys: DataFrame, roster: DataFrame, threshold: float = NAM
 
     ``name_keys`` has column ``a`` (a normal form); ``roster`` has
     ``name_key`` and ``player_id`` (distinct keys). Returns ``a``,
-    ``best_player_id``, ``score`` and ``accepted``.
+    ``best_player_id``, ``score`` and ``accepted``; without a roster the score is 0.
     """
-    # distinct keys and the best near matches feed several joins below: keep them once
-    keys = name_keys.select("a").distinct().persist()
-    rost = roster.select(F.col("name_key").alias("b"), "player_id").persist()
-    masks = rost.select("b", char_masks("b").alias("masks"))
-    near_best = near_matches(keys, rost, threshold).persist()
-    left = keys.join(near_best.select("a"), "a", "left_anti")
-    far_best = _best(_bounded_pairs(left, rost).join(masks, "b"))
-    found = near_best.unionByName(far_best).persist()
-    lowest = rost.agg(F.min("player_id").alias("lowest_id")).select("lowest_id", F.lit(1).alias("_one"))
-    rest = (keys.join(found.select("a"), "a", "left_anti").withColumn("_one", F.lit(1))
-            .join(F.broadcast(lowest), "_one", "left")
-            .select("a", F.col("lowest_id").alias("best_player_id"), F.lit(0.0).alias("score")))
-    return found.unionByName(rest).withColumn("accepted", F.col("score") >= F.lit(threshold))
+    roster = roster.select("name_key", "player_id").checkpoint()
+    keys = name_keys.select("a").where(F.col("a").isNotNull()).distinct()
+    # an empty name scores 0 with everyone, an equal empty name included
+    equal = roster.where(F.col("name_key") != "").select(F.col("name_key").alias("a"), "player_id", F.lit(100.0).alias("score"))
+    keys = keys.join(equal, "a", "left").checkpoint()
+    others = keys.where(F.col("score").isNull()).select("a")
+    best = _best_in_blocks(others, roster).groupBy("a").agg(
+        F.max_by(F.struct("player_id", "score"), F.struct("score", -F.col("player_id"))).alias("best"))
+    found = others.join(best, "a", "left").select("a", "best.player_id", F.coalesce("best.score", F.lit(0.0)).alias("score"))
+    return (keys.where(F.col("score").isNotNull()).unionByName(found)
+            .select("a", F.col("player_id").alias("best_player_id"), "score", (F.col("score") >= F.lit(threshold)).alias("accepted")))
 
 
 def match_names(names: DataFrame, roster: DataFrame, name_col: str = "player_name",
@@ -141,7 +85,7 @@ def match_names(names: DataFrame, roster: DataFrame, name_col: str = "player_nam
                 roster_name: str = "full_name") -> DataFrame:
     """Best roster match and score for every distinct non-null name in ``names``."""
     distinct = names.select(name_col).where(F.col(name_col).isNotNull()).distinct()
-    keyed = distinct.withColumn("a", name_key(F.col(name_col))).persist()
+    keyed = distinct.withColumn("a", name_key(F.col(name_col))).checkpoint()
     best = best_matches(keyed, roster_keys(roster, roster_id, roster_name), threshold)
     return keyed.join(best, "a", "left").select(
         F.col(name_col).alias("player_name"), "best_player_id", "score",
@@ -161,11 +105,8 @@ def unmapped_names(props: DataFrame, games: DataFrame, mappings: DataFrame, spec
 def resolve(candidates: DataFrame, roster: DataFrame, id_name: str, created_at: dt.datetime | None = None,
             threshold: float = NAME_MATCH_THRESHOLD) -> tuple[DataFrame, DataFrame]:
     """New mappings (score >= threshold) and the review queue (below) for candidate names."""
-    # a mapping needs a near match; only the review queue looks for the best of the distant ones
-    keyed = candidates.select("player_name").dropna().distinct().withColumn("a", name_key(F.col("player_name")))
-    near = near_matches(keyed.select("a").distinct(), roster_keys(roster).withColumnRenamed("name_key", "b"), threshold)
-    best = match_names(candidates, roster, threshold=threshold)
-    new = keyed.join(near, "a").select(
+    best = match_names(candidates, roster, threshold=threshold).checkpoint()  # both results come from one search
+    new = best.where("accepted").select(
         F.col("player_name").alias("odds_api_name"), F.col("best_player_id").alias(id_name),
         F.col("score").alias("confidence"), F.lit(False).alias("verified"))
     if created_at is not None:

@@ -52,6 +52,19 @@ def test_blocked_matching_equals_brute_force(spark):
         assert abs(got[k][1] - s) < 1e-9, k
 
 
+def test_search_in_several_blocks_with_long_names(spark, monkeypatch):
+    # made-up names, some longer than a machine word, with many ties
+    monkeypatch.setattr(names, "NAMES_AT_ONCE", 20)
+    monkeypatch.setattr(names, "PLAYERS_AT_ONCE", 15)
+    rng = random.Random(5)
+    text = lambda most: "".join(rng.choice("abc") for _ in range(rng.randint(1, most)))
+    roster = [(i, text(rng.choice((6, 90)))) for i in range(80, 0, -1)]
+    keys = sorted({text(rng.choice((6, 70, 200))) for _ in range(90)} | {roster[0][1], "zz"})
+    lowest = spark.createDataFrame(roster, "player_id long, name_key string").groupBy("name_key").agg(F.min("player_id").alias("player_id"))
+    got = {r.a: (r.best_player_id, r.score) for r in names.best_matches(spark.createDataFrame([(k,) for k in keys], "a string"), lowest).collect()}
+    assert got == brute(keys, roster, {n: n for n in [*keys, *(n for _, n in roster)]})
+
+
 def test_threshold_and_empty_roster(spark):
     props = spark.createDataFrame([("Anselm Torvik",), ("Nobody Atall",)], "player_name string")
     roster = spark.createDataFrame([(4711, "Anselm Thorvik"), (5, "Someone Else")], "player_id bigint, full_name string")
