@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from linecraft.functions.boosting import Block, BoostedTrees, LocalRows, SpreadRows, grow, grow_from
+from linecraft.functions.boosting import Block, BoostedTrees, Group, LocalRows, SpreadRows, grow, grow_from
 from linecraft.operators import model as mdl
 from linecraft.plans import modeling
 from linecraft.sources.registry import ModelRegistry, promotion_candidates
@@ -54,6 +54,17 @@ def test_trees_do_not_depend_on_how_rows_are_spread(spark):
     assert spread == whole and [len(m.leaves) for m in whole] == [12, 12] and whole[0] != whole[1]
 
 
+def test_histograms_stay_in_tasks(spark):
+    # made-up rows; a histogram of these trees has 10 x 3 x 64 bins for gradients and as many for curvatures
+    codes = np.random.default_rng(2).integers(0, 20, (400, 3)).astype(np.uint8)
+    blocks = [Block(0, codes[i::4], (codes[i::4, 0] > 9).astype(float), np.ones(100), np.zeros(100)) for i in range(4)]
+    none = np.zeros((10, 0), np.int64)
+    wanted = {0: (Group(np.arange(10, dtype=np.uint64), np.ones((10, 3), bool), none, none), 0, 0.8)}
+    found = SpreadRows(spark.sparkContext.parallelize(blocks, 4)).splits(wanted)
+    assert all(np.array_equal(a, b) for a, b in zip(found[0], LocalRows(blocks).splits(wanted)[0], strict=True))
+    assert sum(a.nbytes for a in found[0]) < 1000 and (found[0][0] == 0).all() and (found[0][1] == 9).all()
+
+
 def test_fit_calibrates_and_explains(spark):
     m = mdl.fit_one(features(spark), "player_points", FEW)
     assert m.metrics["auc"] > 0.75 and (m.train_rows, m.val_rows) == (480, 120)
