@@ -71,6 +71,7 @@ def test_threshold_and_empty_roster(spark):
     new, review = names.resolve(props, roster, "mlb_player_id")
     assert [(r.odds_api_name, r.mlb_player_id) for r in new.collect()] == [("Anselm Torvik", 4711)]
     assert [r.player_name for r in review.collect()] == ["Nobody Atall"]
+    assert new.unionByName(review, allowMissingColumns=True)._jdf.queryExecution().optimizedPlan().collectLeaves().size() == 2  # one search for both
     empty = roster.where(F.lit(False))
     r = names.match_names(props, empty).orderBy("player_name").collect()
     assert all(x.best_player_id is None and x.score == 0.0 and not x.accepted for x in r)
