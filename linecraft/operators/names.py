@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linecraft.functions.names import char_masks, most_similar, name_key, similarity
+from linecraft.session import stored_copy
 from linecraft.sports import NAME_MATCH_THRESHOLD, SportSpec
 
 # Names and players that are compared at once.
@@ -105,7 +106,7 @@ def unmapped_names(props: DataFrame, games: DataFrame, mappings: DataFrame, spec
 def resolve(candidates: DataFrame, roster: DataFrame, id_name: str, created_at: dt.datetime | None = None,
             threshold: float = NAME_MATCH_THRESHOLD) -> tuple[DataFrame, DataFrame]:
     """New mappings (score >= threshold) and the review queue (below) for candidate names."""
-    best = match_names(candidates, roster, threshold=threshold).checkpoint()  # both results come from one search
+    best = stored_copy(match_names(candidates, roster, threshold=threshold), "name-matches")  # both results come from one search
     new = best.where("accepted").select(
         F.col("player_name").alias("odds_api_name"), F.col("best_player_id").alias(id_name),
         F.col("score").alias("confidence"), F.lit(False).alias("verified"))

@@ -1,7 +1,7 @@
 """Name resolution over stored props: which partitions it writes. All players and games are made up."""
 import datetime as dt
 
-from linecraft.plans import naming
+from linecraft.plans import entities, naming
 from linecraft.sources.tables import Tables
 from linecraft.sports import NBA
 from tests.test_store import files, rows
@@ -37,3 +37,12 @@ def test_only_days_with_newly_mapped_names_are_written(spark, small_tables):
     assert again.count() == changed.count() == 0
     assert rows(store.keyed("player_name_mappings")) == mappings and len(mappings) == 2
     assert files(store.path("player_props")) == after
+
+
+def test_filling_ids_does_not_shuffle_the_props(spark, small_tables, capsys):
+    t = Tables(spark, small_tables)
+    _new, filled, _review = entities.resolve_nba_names(t.player_props, t.games, t.players, t.player_name_mappings)
+    capsys.readouterr()
+    filled.explain()
+    plan = capsys.readouterr().out
+    assert "Exchange hashpartitioning" not in plan and "BroadcastHashJoin" in plan
