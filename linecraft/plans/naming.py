@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from linecraft.operators import names, payloads as pl
 from linecraft.plans.entities import mlb_candidates
-from linecraft.session import scratch_path
+from linecraft.session import scratch_path, stored_copy
 from linecraft.sources.store import Store, rewrite_partitions
 from linecraft.sources.tables import Tables
 from linecraft.sports import MLB, NBA, SportSpec
@@ -56,8 +56,7 @@ def resolve_stored_names(store: Store, spec: SportSpec, run: str, roster: DataFr
             candidates = candidates.join(stored.select(F.col("odds_api_name").alias("player_name")), "player_name", "left_anti")
     candidates = candidates.checkpoint()  # distinct names: the props are not read again for the two searches
     new, unmatched = names.resolve(candidates, roster, spec.player_id_col, created_at)
-    new = new.checkpoint()
-    mappings = (new if stored is None else stored.unionByName(new, allowMissingColumns=True)).checkpoint()
+    mappings = stored_copy(new if stored is None else stored.unionByName(new, allowMissingColumns=True), "mappings")
     store.save(run, {table: mappings}, {}, {table: unmatched})
     return new, fill_stored_props(store, games, mappings, spec)
 

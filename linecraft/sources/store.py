@@ -18,13 +18,16 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linecraft.session import ensure_checkpoint_dir
+from linecraft.session import stored_copy
 from linecraft.sources.tables import Tables, has_partitions
 
 
 def overwrite_partitions(rows: DataFrame, path: str, *columns: str) -> None:
-    """Replaces only the partitions that occur in ``rows``; no rows change nothing."""
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*columns).parquet(path))
+    """Replaces only the partitions that occur in ``rows``; no rows change nothing.
+
+    Rows of a partition are brought together first, or else every task would write a file to every partition.
+    """
+    (rows.hint("rebalance", *map(F.col, columns)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*columns).parquet(path))
 
 
 def rows_of_partitions(spark: SparkSession, path: str, columns: list[str], changed: DataFrame) -> DataFrame:
@@ -37,10 +40,9 @@ def rewrite_partitions(spark: SparkSession, path: str, columns: list[str], chang
                        update: Callable[[DataFrame], DataFrame]) -> None:
     """Applies ``update`` to the partitions named in ``changed`` and writes only those back.
 
-    The new rows are complete in the checkpoint folder before the first old file goes.
+    The new rows are complete in the scratch folder before the first old file goes.
     """
-    ensure_checkpoint_dir(spark)
-    overwrite_partitions(update(rows_of_partitions(spark, path, columns, changed)).checkpoint(), path, *columns)
+    overwrite_partitions(stored_copy(update(rows_of_partitions(spark, path, columns, changed)), "partitions"), path, *columns)
 
 
 class Store:

@@ -46,3 +46,10 @@ def test_filling_ids_does_not_shuffle_the_props(spark, small_tables, capsys):
     filled.explain()
     plan = capsys.readouterr().out
     assert "Exchange hashpartitioning" not in plan and "BroadcastHashJoin" in plan
+
+
+def test_a_day_is_written_to_few_files(spark, small_tables):
+    props = spark.range(0, 4000, 1, 16).selectExpr("id", "timestamp'2025-01-01 12:00:00' + make_dt_interval(CAST(id % 5 AS INT)) AS fetched_at")
+    store = naming.partitioned_store(spark, Tables(spark, small_tables).replace(player_props=props))
+    written = [f for f in files(store.path("player_props")) if f.endswith(".parquet")]
+    assert len(written) == 5 and store.history("player_props").count() == 4000
