@@ -27,6 +27,8 @@ from linecraft.sports import NAME_MATCH_THRESHOLD, SportSpec
 
 # Names and players that are compared at once.
 NAMES_AT_ONCE, PLAYERS_AT_ONCE = 8192, 4096
+# Rows of a lookup table that are sent to every task, some 10 MB.
+MOST_SENT = 200_000
 
 
 def normalize_names(roster: DataFrame, id_col: str = "player_id", name_col: str = "full_name") -> DataFrame:
@@ -99,7 +101,9 @@ def sport_props(props: DataFrame, games: DataFrame, spec: SportSpec) -> DataFram
 
 def unmapped_names(props: DataFrame, games: DataFrame, mappings: DataFrame, spec: SportSpec) -> DataFrame:
     """Distinct non-null prop names of a sport with no mapping (exact text)."""
-    names = sport_props(props, games, spec).select("player_name").where(F.col("player_name").isNotNull()).distinct()
+    # one row per game and name first: a game can have a large share of all props
+    named = props.select("game_id", "player_name").where(F.col("player_name").isNotNull()).distinct()
+    names = sport_props(named, games, spec).select("player_name").distinct()
     return names.join(mappings.select(F.col("odds_api_name").alias("player_name")), "player_name", "left_anti")
 
 
@@ -116,19 +120,25 @@ def resolve(candidates: DataFrame, roster: DataFrame, id_name: str, created_at:
     return new, review
 
 
+def looked_up(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Left join with a far smaller table that never sorts ``rows``, so a key with very many rows takes no more memory than others."""
+    few = table.limit(MOST_SENT + 1).count() <= MOST_SENT
+    return rows.join(F.broadcast(table) if few else table.hint("shuffle_hash"), key, "left")
+
+
 def fill_player_ids(props: DataFrame, games: DataFrame, mappings: DataFrame, spec: SportSpec,
                     map_id: str | None = None) -> DataFrame:
     """Props with null player ids filled from mappings, only on the sport's games.
 
     Existing ids never change. The mapping and games sides are dimensions; a
-    hot player name only lengthens the probe side, which adaptive skew
+    hot player name or game only lengthens the probe side, which adaptive skew
     handling splits.
     """
     id_col = spec.player_id_col
     map_id = map_id or id_col
     m = mappings.select(F.col("odds_api_name").alias("player_name"), F.col(map_id).alias("_mapped"))
     g = games.where(F.col("sport") == spec.sport_key).select("game_id", F.lit(True).alias("_sport_game"))
-    j = props.join(m, "player_name", "left").join(g, "game_id", "left")
+    j = looked_up(looked_up(props, m, "player_name"), g, "game_id")
     filled = F.when(F.col(id_col).isNull() & F.col("_sport_game"), F.col("_mapped")).otherwise(F.col(id_col))
     return j.withColumn(id_col, filled).drop("_mapped", "_sport_game").select(*props.columns)
 

@@ -396,8 +396,10 @@ def resolve_nba_names(props: DataFrame, games: DataFrame, players: DataFrame, ma
 
 def mlb_candidates(props: DataFrame, games: DataFrame) -> DataFrame:
     """Baseball prop names whose player id is null on every row of the name."""
-    mlb = names.sport_props(props, games, MLB).where(F.col("player_name").isNotNull())
-    return (mlb.groupBy("player_name").agg(F.count_if(F.col("mlb_player_id").isNotNull()).alias("ided"))
+    # one row per game and name first: a game can have a large share of all props
+    named = (props.where(F.col("player_name").isNotNull()).groupBy("game_id", "player_name")
+             .agg(F.count_if(F.col("mlb_player_id").isNotNull()).alias("ided")))
+    return (names.sport_props(named, games, MLB).groupBy("player_name").agg(F.sum("ided").alias("ided"))
             .where(F.col("ided") == 0).select("player_name"))
 
 

@@ -1,9 +1,12 @@
 """Name resolution over stored props: which partitions it writes. All players and games are made up."""
 import datetime as dt
 
+import pytest
+
+from linecraft.operators import names
 from linecraft.plans import entities, naming
 from linecraft.sources.tables import Tables
-from linecraft.sports import NBA
+from linecraft.sports import MLB, NBA
 from tests.test_store import files, rows
 
 
@@ -53,3 +56,33 @@ def test_a_day_is_written_to_few_files(spark, small_tables):
     store = naming.partitioned_store(spark, Tables(spark, small_tables).replace(player_props=props))
     written = [f for f in files(store.path("player_props")) if f.endswith(".parquet")]
     assert len(written) == 5 and store.history("player_props").count() == 4000
+
+
+@pytest.mark.parametrize("most_sent,join", [(1, "ShuffledHashJoin"), (100, "BroadcastHashJoin")])
+def test_filling_ids_never_sorts_a_game_with_most_props(spark, monkeypatch, capsys, most_sent, join):
+    monkeypatch.setattr(names, "MOST_SENT", most_sent)
+    games = spark.createDataFrame([("g1", "baseball_mlb"), ("g2", "baseball_mlb"), ("g3", "basketball_nba")], "game_id string, sport string")
+    mappings = spark.createDataFrame([("Orvin Tessel", 7), ("Second Name", 8)], "odds_api_name string, mlb_player_id long")
+    props = spark.createDataFrame([(i, "g1", "Orvin Tessel", None) for i in range(50)] + [
+        (50, "g2", "Second Name", 5), (51, "g3", "Second Name", None), (52, "g2", None, None), (53, None, "Second Name", None)],
+        "id long, game_id string, player_name string, mlb_player_id long")
+    sent = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables too large to be sent
+    try:
+        filled = names.fill_player_ids(props, games, mappings, MLB)
+        capsys.readouterr()
+        filled.explain()
+        plan = capsys.readouterr().out
+        ids = {r.id: r.mlb_player_id for r in filled.collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", sent)
+    assert join in plan and "SortMergeJoin" not in plan
+    assert ids == {**dict.fromkeys(range(50), 7), 50: 5, 51: None, 52: None, 53: None}
+
+
+def test_a_baseball_name_with_an_id_in_any_game_is_no_candidate(spark):
+    games = spark.createDataFrame([("g1", "baseball_mlb"), ("g2", "baseball_mlb"), ("g3", "basketball_nba")], "game_id string, sport string")
+    props = spark.createDataFrame([("g1", "Has One", None), ("g2", "Has One", 5), ("g1", "Has None", None), ("g1", "Has None", None),
+                                   ("g2", "Has None", None), ("g1", "Other Sport", None), ("g3", "Other Sport", 6), ("g3", "Basketball", None)],
+                                  "game_id string, player_name string, mlb_player_id long")
+    assert sorted(r.player_name for r in entities.mlb_candidates(props, games).collect()) == ["Has None", "Other Sport"]
