@@ -76,6 +76,16 @@ def test_fit_calibrates_and_explains(spark):
     assert named["rolling_avg_10g"] + named["rolling_avg_20g"] + named["rolling_avg_5g"] > 0.6
 
 
+def test_training_rows_are_read_from_files(spark, capsys):
+    # tasks over a cached table return the counters of every step that made it, tens of kilobytes each
+    train = mdl.prepare(features(spark), "player_points").side("train")
+    capsys.readouterr()
+    train.explain()
+    plan = capsys.readouterr().out
+    assert "FileScan parquet" in plan and not any(step in plan for step in ("InMemoryTableScan", "Join", "Exchange"))
+    assert train.count() == 480
+
+
 def test_unified_model_and_too_few_rows(spark):
     both = features(spark, 600).unionByName(features(spark, 600, "player_assists", 2))
     m = mdl.fit_one(both, mdl.UNIFIED, FEW)
