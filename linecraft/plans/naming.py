@@ -31,7 +31,7 @@ def fill_stored_props(store: Store, games: DataFrame, mappings: DataFrame, spec:
     path, id_col = store.path("player_props"), spec.player_id_col
     known = (mappings.where(F.col(id_col).isNotNull()).groupBy("odds_api_name").agg(F.min(id_col).alias(id_col)))
     unfilled = store.spark.read.parquet(path).where(F.col(id_col).isNull() & F.col("fetch_date").isNotNull())
-    changed = (unfilled.select(*PARTITIONS, "game_id", "player_name")
+    changed = (unfilled.select(*PARTITIONS, "game_id", "player_name").distinct()
                .join(known.select(F.col("odds_api_name").alias("player_name")), "player_name", "left_semi")
                .join(games.where(F.col("sport") == spec.sport_key).select("game_id"), "game_id", "left_semi")
                .select(*PARTITIONS).distinct().checkpoint())
